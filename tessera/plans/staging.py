@@ -36,6 +36,7 @@ MAIN = "main"
 _NAME = re.compile(r"^[a-z][a-z0-9_]*$")
 _LOADS = "tessera.loads"
 _BASE = "tessera.base"
+_ROOT = "tessera.root"
 
 
 class PublishConflict(RuntimeError):
@@ -81,8 +82,22 @@ class Warehouse:
         return self.spark.catalog.databaseExists(self.database(ref))
 
     def create_ref(self, ref: str = MAIN) -> None:
-        """Create an empty ref (``main`` for a new warehouse); no-op if it exists."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(ref)}`")
+        """Create an empty ref (``main`` for a new warehouse); no-op if it exists.
+
+        A ref's database records the storage root it belongs to, and a ref of the
+        same name under another root is refused rather than shared.
+        """
+        db = self.database(ref)
+        if self.spark.catalog.databaseExists(db):
+            self._check_root(ref)
+            return
+        self.spark.sql(f"CREATE DATABASE `{db}` WITH DBPROPERTIES ('{_ROOT}' = '{self.root}')")
+
+    def _check_root(self, ref: str) -> None:
+        rows = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database(ref)}`").collect()
+        props = " ".join(str(r[1]) for r in rows if str(r[0]).lower() == "properties")
+        if f"({_ROOT},{self.root})" not in props:
+            raise StageError(f"ref {ref!r} of namespace {self.namespace!r} belongs to another storage root")
 
     def tables(self, ref: str) -> list[str]:
         if not self.has_ref(ref):
@@ -120,6 +135,7 @@ class Warehouse:
         """Open ``ref`` from ``from_ref``'s current tables; writes in either stay apart."""
         if self.has_ref(ref):
             raise StageError(f"ref {ref!r} already exists")
+        self._check_root(from_ref)
         sources = {t: self.state(from_ref, t) for t in self.tables(from_ref)}
         self.create_ref(ref)
         for table, st in sources.items():

@@ -132,7 +132,8 @@ def csv_reader(spark: SparkSession, schema: T.StructType, multi_line: bool = Fal
     an empty field reads as null.
     """
     return (
-        spark.read.schema(schema)
+        spark.read.format("csv")
+        .schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
@@ -158,7 +159,8 @@ def read_landing_csv(
     iterable of ``(path, location)`` pairs. All files are read by one scan; each
     row's file comes from the hidden ``_metadata.file_path`` column and is mapped
     back to its listing path with a join against the file list, which the
-    planner broadcasts when its measured size allows.
+    planner broadcasts when its measured size allows. A row whose file cannot be
+    matched fails the job instead of being dropped.
     """
     pairs = file_locations(files) if isinstance(files, DataFrame) else list(files)
     if not pairs:
@@ -169,7 +171,11 @@ def read_landing_csv(
         [(loc, p) for p, loc in pairs],
         T.StructType([T.StructField("_file", T.StringType()), T.StructField(path_column, T.StringType())]),
     )
-    return rows.join(index, "_file", "inner").select(*schema.fieldNames(), path_column)
+    matched = rows.join(index, "_file", "left")
+    listed = F.coalesce(
+        F.col(path_column), F.raise_error(F.concat(F.lit("read a file missing from the file list: "), F.col("_file")))
+    )
+    return matched.select(*schema.fieldNames(), listed.alias(path_column))
 
 
 def read_landing_parquet(spark: SparkSession, locations: Sequence[str] | str) -> DataFrame:

@@ -35,3 +35,9 @@ SELECT r.path, r.table_name,
 FROM routed r LEFT JOIN loadable l ON r.path = l.path
 WHERE l.recency IS NULL OR l.recency > 1
 """
+
+# A Parquet landing object read unchanged (the product export).
+PARQUET_SCAN_SQL = "SELECT * FROM product_data"
+
+# The supplier lookup after a round trip through Arrow: unchanged.
+ARROW_ROUND_TRIP_SQL = "SELECT * FROM supplier_sku_lookup"
