@@ -192,6 +192,25 @@ class Warehouse:
         load_id = self._write_load(table, df.select(*[df[c].cast(current.schema[c].dataType) for c in current.columns]))
         self._define(ref, table, st.loads + (load_id,), st.base)
 
+    def attach_batches(self, ref: str, table: str, folder: str, schema: T.StructType) -> str:
+        """Define ``table`` in ``ref`` over a folder of per-batch loads, for streaming sinks.
+
+        The folder holds one sub-folder per micro-batch, each written with
+        :meth:`write_batch`; the table reads all of them. An empty first batch
+        gives the table its schema before any data arrives. Returns the folder.
+        """
+        _check_name("table", table)
+        location = f"{self.table_dir(table)}/{folder}"
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{location}/start")
+        base = self.state(ref, table).base if self.has_table(ref, table) else None
+        self._define(ref, table, (f"{folder}/*",), base)
+        return location
+
+    def write_batch(self, location: str, batch_id: int, df: DataFrame) -> None:
+        """Write one micro-batch's rows to its own sub-folder, replacing any earlier
+        attempt of the same batch, so a replayed batch is stored exactly once."""
+        df.write.mode("overwrite").parquet(f"{location}/batch-{batch_id:012d}")
+
     def read(self, ref: str, table: str) -> DataFrame:
         """The current rows of ``table`` in ``ref``."""
         if not self.has_table(ref, table):

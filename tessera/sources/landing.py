@@ -123,27 +123,28 @@ def file_locations(files: DataFrame) -> list[tuple[str, str]]:
     return [(r["path"], r["location"]) for r in files.select("path", loc.alias("location")).distinct().collect()]
 
 
+# Options of every landing CSV read: headed, comma-separated, quoted with ``"``
+# and doubled inner quotes, header checked against the schema by column name,
+# failing on any value that does not parse, keeping leading and trailing blanks.
+CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
 def csv_reader(spark: SparkSession, schema: T.StructType, multi_line: bool = False):
-    """A CSV reader for landing files: headed, comma-separated, ``"``-quoted with doubled
-    inner quotes, typed by ``schema``.
+    """A CSV reader for landing files typed by ``schema`` (see ``CSV_OPTIONS``).
 
-    The header of every file is checked against the schema by column name, a value
-    that does not parse fails the job, leading and trailing blanks are kept, and
-    an empty field reads as null.
+    An empty field reads as null. ``multi_line`` allows quoted line breaks at the
+    cost of reading each file in one task.
     """
-    return (
-        spark.read.format("csv")
-        .schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-    )
+    return spark.read.format("csv").schema(schema).options(**CSV_OPTIONS).option("multiLine", multi_line)
 
 
 def read_landing_csv(
