@@ -45,9 +45,12 @@ def approx_quantiles(
     estimates = df.agg(
         F.percentile_approx(F.col(column).cast("double"), list(quantiles), accuracy).alias("values")
     )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"), F.col("values"))
+    pairs = F.transform(
+        F.array(*[F.lit(float(q)) for q in quantiles]),
+        lambda q, i: F.struct(q.alias("quantile"), F.get(F.col("values"), i).alias("value")),
+    )
     return estimates.select(F.inline(pairs)).select(
-        F.col("quantile").cast("double").alias("quantile"), F.col("values").cast("double").alias("value")
+        F.col("quantile").cast("double").alias("quantile"), F.col("value").cast("double").alias("value")
     )
 
 
