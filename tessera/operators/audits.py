@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.skew import flag_hot_split
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -101,9 +103,10 @@ def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     row). Quarantined rows keep their columns plus ``reason``; clean plus
     quarantined is the input.
 
-    Repeated ids are found with a partial aggregate and joined back; the planner
-    broadcasts that id list only when it is measured small, and splits a hot id's
-    join partition otherwise.
+    Repeated ids are found with a partial aggregate and joined back. Ids holding
+    a large share of the lines are matched through a broadcast of their (few)
+    rows, so a hot id never lands in one shuffle partition; the rest is an
+    ordinary join.
     """
     repeated_ids = (
         lines.where(F.col("transaction_line_item_id").isNotNull())
@@ -112,7 +115,7 @@ def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where(F.col("id_rows") > 1)
         .select("transaction_line_item_id", F.lit(True).alias("repeated_id"))
     )
-    flagged = lines.join(repeated_ids, "transaction_line_item_id", "left").withColumn(
+    flagged = flag_hot_split(lines, repeated_ids, "transaction_line_item_id").withColumn(
         "reason",
         F.when(F.col("customer_product_id").isNull(), F.lit("null_key"))
         .when(F.col("line_total").isNull(), F.lit("null_total"))

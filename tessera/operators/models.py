@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import salted_inner_join
+
 KEY = "customer_product_id"
 PRODUCT_GROUP = ["customer_product_id", "product_name", "sku", "category_name"]
 UNITS_TYPE = "decimal(28,4)"
@@ -124,34 +126,23 @@ def top_suppliers(totals: DataFrame, lookup: DataFrame, n: int = 10) -> DataFram
 def lines_with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every (line, product row) pair of equal product key, one row per pair.
 
-    This is the one place where pairs are emitted rather than pre-aggregated.
-    A hot key makes a skewed join partition; adaptive execution splits it on the
-    line side and replicates the matching product rows.
+    Pairs cannot be pre-aggregated, so the hot product keys of the lines are
+    salted across tasks (see :mod:`tessera.operators.skew`) and the rest is an
+    ordinary join.
     """
-    l = lines.select("transaction_line_item_id", KEY, "order_quantity", "line_total").alias("l")
-    p = products.select(KEY, "product_name", "sku", "category_name").alias("p")
-    return l.join(p, F.col(f"l.{KEY}") == F.col(f"p.{KEY}"), "inner").select(
-        "l.transaction_line_item_id",
-        f"l.{KEY}",
-        "l.order_quantity",
-        "l.line_total",
-        "p.product_name",
-        "p.sku",
-        "p.category_name",
+    l = lines.select("transaction_line_item_id", KEY, "order_quantity", "line_total")
+    p = products.select(KEY, "product_name", "sku", "category_name").where(F.col(KEY).isNotNull())
+    return salted_inner_join(l, p, KEY).select(
+        "transaction_line_item_id", KEY, "order_quantity", "line_total", "product_name", "sku", "category_name"
     )
 
 
 def model_input_columns(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The six columns the product model reads from each (line, product) pair."""
-    t = lines.alias("t")
-    p = products.alias("p")
-    return t.join(p, F.col(f"t.{KEY}") == F.col(f"p.{KEY}"), "inner").select(
-        F.col(f"t.{KEY}").alias(KEY),
-        F.col("p.product_name").alias("product_name"),
-        F.col("p.sku").alias("sku"),
-        F.col("p.category_name").alias("category_name"),
-        F.col("t.order_quantity").alias("order_quantity"),
-        F.col("t.line_total").alias("line_total"),
+    l = lines.select(KEY, "order_quantity", "line_total")
+    p = products.select(KEY, "product_name", "sku", "category_name").where(F.col(KEY).isNotNull())
+    return salted_inner_join(l, p, KEY).select(
+        KEY, "product_name", "sku", "category_name", "order_quantity", "line_total"
     )
 
 
