@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import audits, graph, models, quality, sketches
 from tessera.sources import landing
 from tessera.plans.staging import MAIN, Warehouse
-from tessera.session import shared_work_dir
+from tessera.session import shared_folder
 from tessera.sources.tables import read_table
 
 
@@ -80,10 +80,11 @@ def top_selling_suppliers(spark: SparkSession, tables_dir: str, warehouse: Wareh
     """Revenue per supplier name, highest first, ties by name.
 
     The result is stored as table ``top_selling_suppliers`` in ``main`` of
-    ``warehouse`` (by default a new one under the shared checkpoint folder),
-    replacing earlier contents, and returned as read back from storage.
+    ``warehouse`` (by default the session's model warehouse under the shared
+    checkpoint folder), replacing earlier contents, and returned as read back
+    from storage.
     """
-    warehouse = warehouse or Warehouse(spark, shared_work_dir(spark, "models"), "models")
+    warehouse = warehouse or Warehouse(spark, shared_folder(spark, "models"), "models")
     warehouse.create_ref(MAIN)
     warehouse.replace(MAIN, "top_selling_suppliers", _supplier_totals(spark, tables_dir))
     return warehouse.read(MAIN, "top_selling_suppliers").orderBy(*models.supplier_order())

@@ -68,3 +68,9 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared checkpoint folder, unique to this call."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/tessera/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fixed folder under the shared checkpoint folder, the same for every call."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/tessera/{name}"
