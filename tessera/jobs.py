@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import audits, graph, models, quality, sketches
+from tessera.operators import audits, deliveries, graph, models, quality, sketches
 from tessera.sources import landing
 from tessera.plans.staging import MAIN, Warehouse
 from tessera.session import shared_folder
@@ -236,3 +236,14 @@ def arrow_interchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tessera.sources.arrow import arrow_round_trip
 
     return arrow_round_trip(_lookup(spark, tables_dir))
+
+
+# -- deliveries -------------------------------------------------------------
+def reuploaded_line_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line files whose rows repeat an earlier file exactly (uploaded twice)."""
+    return deliveries.reuploaded_files(_lines(spark, tables_dir), _listing(spark, tables_dir), "transaction_line_item")
+
+
+def late_line_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line files that arrived three or more days after their business date."""
+    return deliveries.late_files(_lines(spark, tables_dir), _listing(spark, tables_dir), "transaction_line_item")
