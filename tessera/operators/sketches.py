@@ -58,17 +58,46 @@ def approx_line_total_quantiles(lines: DataFrame) -> DataFrame:
     return approx_quantiles(lines, "line_total")
 
 
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
+# Rows sampled to find heavy-hitter candidates; tables up to this size are counted in full.
+HEAVY_HITTER_SAMPLE_ROWS = 1_000_000
+
+
+def heavy_hitters(
+    df: DataFrame, key: str, support: float = 0.01, sample_rows: int = HEAVY_HITTER_SAMPLE_ROWS, seed: int = 17
+) -> DataFrame:
     """Keys holding at least ``support`` of the rows with a non-null key, with their row counts.
 
-    Rows are counted per key with a map-side partial aggregate, so only one row
-    per key and task is shuffled however skewed the keys are; the total n is a
-    scalar subquery over the same scan.
+    Two light passes instead of a shuffle of every key:
+
+    1. a Bernoulli sample of about ``sample_rows`` rows is counted per key, and
+       keys holding at least half of ``support`` of the sample become candidates
+       (at most ``2 / support`` of them, so the list is broadcast with a proven
+       bound). A key at the support threshold is expected to hold ``support *
+       sample_rows`` sampled rows (10,000 by default), so missing it would take a
+       shortfall of about 50 standard deviations;
+    2. the rows of candidate keys are counted exactly through a broadcast
+       semi-join, one small partial aggregate per task.
+
+    Counts are exact and only keys at or above the support are returned. Tables
+    with at most ``sample_rows`` keyed rows are counted in full.
     """
     keyed = df.where(F.col(key).isNotNull()).select(key)
-    n = keyed.agg(F.count(F.lit(1))).scalar()
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-    return counts.where(F.col("lines") >= F.lit(support) * n).select(key, F.col("lines").cast("double").alias("approx_lines"))
+    n = keyed.count()
+    threshold = F.lit(support) * F.lit(n)
+    if n <= sample_rows:
+        counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+        return counts.where(F.col("lines") >= threshold).select(key, F.col("lines").cast("double").alias("approx_lines"))
+    fraction = sample_rows / n
+    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample_n = sample.agg(F.count(F.lit(1))).scalar()
+    candidates = (
+        sample.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("sampled"))
+        .where(F.col("sampled") >= F.lit(support / 2) * sample_n)
+        .select(key)
+    )
+    counts = keyed.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+    return counts.where(F.col("lines") >= threshold).select(key, F.col("lines").cast("double").alias("approx_lines"))
 
 
 def approx_top_products(lines: DataFrame, support: float = 0.01) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A join that must output one row per pair cannot pre-aggregate, and a key
 holding a third of the lines would put a third of the work into one task. The
-hot keys are found first, with a partial aggregate: a key holding at least a
-``fraction`` of the rows is hot, and at most ``1 / fraction`` keys can be, so the
-hot-key list has a proven size bound and is broadcast. Rows of cold keys are
+hot keys are found first, on a sample: a key holding at least a ``fraction`` of
+the rows is hot, and at most ``1 / fraction`` keys can be, so the hot-key list
+has a proven size bound and is broadcast. Rows of cold keys are
 joined as usual (the planner picks broadcast or sort-merge). Rows of hot keys
 get a salt from a hash of their columns, spreading each hot key over ``buckets``
 tasks, and the matching rows of the other side are copied once per salt.
@@ -14,26 +14,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A key holding at least this share of the rows is split; at most 1 / HOT_FRACTION
 # keys can qualify, which bounds the broadcast list.
 HOT_FRACTION = 0.001
 MAX_BUCKETS = 512
+# Rows sampled to judge which keys are hot; smaller tables are counted in full.
+SAMPLE_ROWS = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION) -> DataFrame:
-    """Non-null keys holding at least ``fraction`` of ``df``'s rows (at most ``1 / fraction`` keys)."""
-    keyed = df.select(key)
-    n = keyed.agg(F.count(F.lit(1))).scalar()
+def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Non-null keys holding at least ``fraction`` of the rows (at most ``1 / fraction`` keys).
+
+    Large tables are judged on a Bernoulli sample of about ``sample_rows`` rows,
+    so finding hot keys never shuffles every key. The choice only steers where
+    rows are salted; join results do not depend on it.
+    """
+    keyed = df.select(key).where(F.col(key).isNotNull())
+    n = keyed.count()
+    source = keyed if n <= sample_rows else keyed.sample(withReplacement=False, fraction=sample_rows / n, seed=29)
+    m = source.agg(F.count(F.lit(1))).scalar()
     return (
-        keyed.where(F.col(key).isNotNull())
-        .groupBy(key)
+        source.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= F.lit(fraction) * n)
+        .where(F.col("_rows") >= F.lit(fraction) * m)
         .select(key)
     )
 
 
+def _fixed_hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
+    """The hot keys computed once and held as a small literal table (at most ``1 / fraction``
+    rows), so both sides of a join see exactly the same set even if the sample
+    behind it were evaluated again."""
+    keys = [r[0] for r in hot_keys(df, key, fraction).collect()]
+    field = df.schema[key]
+    schema = T.StructType([T.StructField(key, field.dataType, True)])
+    return F.broadcast(df.sparkSession.createDataFrame([(k,) for k in keys], schema).withColumn("_hot", F.lit(True)))
+
+
 def default_buckets(df: DataFrame) -> int:
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(2, min(partitions, MAX_BUCKETS))
@@ -45,7 +64,7 @@ def salted_inner_join(
     """``big`` joined to ``small`` on equal non-null ``key``, one row per pair, with hot keys
     of ``big`` spread over ``buckets`` salted partitions."""
     buckets = buckets or default_buckets(big)
-    hot = F.broadcast(hot_keys(big, key, fraction).withColumn("_hot", F.lit(True)))
+    hot = _fixed_hot_keys(big, key, fraction)
     flagged = big.join(hot, key, "left")
     cold = flagged.where(F.col("_hot").isNull()).drop("_hot").join(small, key, "inner")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
@@ -62,7 +81,7 @@ def flag_hot_split(
 ) -> DataFrame:
     """``big`` left-joined to ``keyed`` (at most one row per key), with hot keys of ``big``
     matched through a broadcast of their few ``keyed`` rows instead of a shuffle."""
-    hot = F.broadcast(hot_keys(big, key, fraction).withColumn("_hot", F.lit(True)))
+    hot = _fixed_hot_keys(big, key, fraction)
     flagged = big.join(hot, key, "left")
     hot_matches = F.broadcast(keyed.join(hot.select(key), key, "left_semi"))
     hot_rows = flagged.where(F.col("_hot")).drop("_hot").join(hot_matches, key, "left")

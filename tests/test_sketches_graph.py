@@ -105,3 +105,17 @@ def test_components_keep_suppliers_without_skus(spark):
     got = graph.sku_supplier_components(df).orderBy("supplier_id").collect()
     assert [(r[0], r[1], r[2]) for r in got] == [("a", "a", 1), ("b", "b", 1)]
     assert graph.sku_supplier_components(df).where(F.col("component_size") > 1).count() == 0
+
+
+def test_heavy_hitters_through_the_sample(spark):
+    # 20,000 rows: one key with 30%, one with 1.5%, one with 0.9%, the rest spread thin
+    df = spark.range(20000).select(
+        F.when(F.col("id") < 6000, F.lit("hot"))
+        .when(F.col("id") < 6300, F.lit("warm"))
+        .when(F.col("id") < 6480, F.lit("cool"))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 5000).cast("string")))
+        .alias("k")
+    )
+    sampled = dict(sketches.heavy_hitters(df, "k", support=0.01, sample_rows=5000).collect())
+    full = dict(sketches.heavy_hitters(df, "k", support=0.01, sample_rows=10**9).collect())
+    assert sampled == full == {"hot": 6000.0, "warm": 300.0}
