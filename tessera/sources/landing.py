@@ -24,6 +24,9 @@ from tessera.sources.schemas import TABLE_NAMES
 
 REJECT_REASONS = ("unrouted", "unknown_table", "empty", "superseded")
 
+# Largest file list (paths plus locations, in bytes) joined to scanned rows by broadcast.
+MAX_BROADCAST_INDEX_BYTES = 64 * 1024 * 1024
+
 
 def _location(listing: DataFrame) -> Column:
     return F.col("location") if "location" in listing.columns else F.col("path")
@@ -159,9 +162,11 @@ def read_landing_csv(
     ``files`` is a DataFrame with ``path`` (and optionally ``location``) or an
     iterable of ``(path, location)`` pairs. All files are read by one scan; each
     row's file comes from the hidden ``_metadata.file_path`` column and is mapped
-    back to its listing path with a join against the file list, which the
-    planner broadcasts when its measured size allows. A row whose file cannot be
-    matched fails the job instead of being dropped.
+    back to its listing path with a join against the file list. The list is
+    already on the driver, so its size is known exactly: it is broadcast when
+    under ``MAX_BROADCAST_INDEX_BYTES`` and shuffled otherwise, never shipped
+    blind. A row whose file cannot be matched fails the job instead of being
+    dropped.
     """
     pairs = file_locations(files) if isinstance(files, DataFrame) else list(files)
     if not pairs:
@@ -172,6 +177,9 @@ def read_landing_csv(
         [(loc, p) for p, loc in pairs],
         T.StructType([T.StructField("_file", T.StringType()), T.StructField(path_column, T.StringType())]),
     )
+    index_bytes = sum(len(p.encode()) + len(loc.encode()) + 64 for p, loc in pairs)
+    if index_bytes <= MAX_BROADCAST_INDEX_BYTES:
+        index = F.broadcast(index)
     matched = rows.join(index, "_file", "left")
     listed = F.coalesce(
         F.col(path_column), F.raise_error(F.concat(F.lit("read a file missing from the file list: "), F.col("_file")))
