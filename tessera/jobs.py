@@ -153,6 +153,23 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.audit_report(_products(spark, tables_dir), _lines(spark, tables_dir))
 
 
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Order lines that fail an audit, with the first failing reason.
+
+    Clean lines are stored as ``clean_lines`` and failing ones as
+    ``quarantined_lines`` (with ``reason``) in ``main`` of ``warehouse`` (by
+    default the session's quality warehouse), replacing earlier contents; the
+    quarantined rows are returned as read back, without ``source_file``.
+    """
+    warehouse = warehouse or Warehouse(spark, shared_folder(spark, "quality"), "quality")
+    warehouse.create_ref(MAIN)
+    clean, quarantined = audits.quarantine_split(_lines(spark, tables_dir))
+    warehouse.replace(MAIN, "clean_lines", clean)
+    warehouse.replace(MAIN, "quarantined_lines", quarantined)
+    stored = warehouse.read(MAIN, "quarantined_lines")
+    return stored.select(*[c for c in stored.columns if c != "source_file"])
+
+
 def filter_is_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product keys that are null."""
     return audits.null_keys(_products(spark, tables_dir))

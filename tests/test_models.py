@@ -165,6 +165,7 @@ SQL_CHECKED = {
     jobs.orphan_line_revenue: models_sql.ORPHAN_LINE_REVENUE_SQL,
     jobs.audit_report: audits_sql.AUDIT_REPORT_SQL,
     jobs.audit_unique: audits_sql.LINE_ID_UNIQUE_SQL,
+    jobs.quarantine_bad_lines: audits_sql.QUARANTINED_LINES_SQL,
     jobs.filter_is_null: audits_sql.NULL_KEYS_SQL,
     jobs.count_non_null: audits_sql.COUNT_NON_NULL_AMONG_NULL_SQL,
     jobs.exact_duplicate_lines: audits_sql.EXACT_DUPLICATE_LINES_SQL,
