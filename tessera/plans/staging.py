@@ -193,17 +193,27 @@ class Warehouse:
         self._define(ref, table, st.loads + (load_id,), st.base)
 
     def attach_batches(self, ref: str, table: str, folder: str, schema: T.StructType) -> str:
-        """Define ``table`` in ``ref`` over a folder of per-batch loads, for streaming sinks.
+        """Add a folder of per-batch loads to ``table`` in ``ref`` (creating the table if needed).
 
-        The folder holds one sub-folder per micro-batch, each written with
-        :meth:`write_batch`; the table reads all of them. An empty first batch
-        gives the table its schema before any data arrives. Returns the folder.
+        The folder holds one sub-folder per batch, each written with
+        :meth:`write_batch`; the table reads its earlier loads plus every batch,
+        however many there are, through one glob. An empty first batch gives the
+        folder its schema before any data arrives. Used by streaming sinks and by
+        loads that append landing files in slices. Returns the folder.
         """
         _check_name("table", table)
         location = f"{self.table_dir(table)}/{folder}"
+        glob = f"{folder}/*"
+        if self.has_table(ref, table):
+            current = self.read(ref, table)
+            if [f.name for f in schema.fields] != current.columns:
+                raise StageError(f"columns {schema.fieldNames()} do not match table {table!r} columns {current.columns}")
+            st = self.state(ref, table)
+            loads, base = (st.loads if glob in st.loads else st.loads + (glob,)), st.base
+        else:
+            loads, base = (glob,), None
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{location}/start")
-        base = self.state(ref, table).base if self.has_table(ref, table) else None
-        self._define(ref, table, (f"{folder}/*",), base)
+        self._define(ref, table, loads, base)
         return location
 
     def write_batch(self, location: str, batch_id: int, df: DataFrame) -> None:

@@ -165,3 +165,12 @@ def test_sandbox_does_not_touch_main(spark, workdir, wh):
     assert out.where(F.col("supplier_name") == "Acme, Inc").count() == 1
     assert wh.tables(MAIN) == before
     assert "top_selling_products" in wh.tables("transform")
+
+
+def test_append_in_slices_loads_every_file_once(spark, workdir, wh):
+    zone = _zone(spark, workdir)
+    wh.create_ref(MAIN)
+    got = {r["table_name"]: (r["files"], r["rows"]) for r in ingest.append_landing_files(wh, MAIN, zone.listing(), files_per_load=1).collect()}
+    assert got == {"product_data": (2, 4), "supplier_sku_lookup": (1, 2), "transaction_line_item": (2, 3)}
+    again = {r["table_name"]: r["rows"] for r in ingest.append_landing_files(wh, MAIN, zone.listing(), files_per_load=1).collect()}
+    assert again == {"product_data": 4, "supplier_sku_lookup": 2, "transaction_line_item": 3}
