@@ -52,6 +52,7 @@ def line_file_stream(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     pattern: str = ROUTE_PATTERN,
     mirror: tuple[str, str] | None = None,
+    max_file_age: str = "30d",
 ) -> DataFrame:
     """Rows of landing files under ``zone`` routed to ``table``, as they arrive.
 
@@ -60,6 +61,11 @@ def line_file_stream(
     yield no rows. Rows carry their file as ``source_path``; when ``zone`` is a
     mirror of the listed objects, ``mirror = (location_prefix, path_prefix)``
     turns a file's location back into its listed path.
+
+    The source remembers the files it has taken for ``max_file_age`` behind the
+    newest one, which bounds the file log kept on the driver however long the
+    stream runs. Object stores stamp a file when it is uploaded, so a file that
+    arrives late is still new to the stream.
     """
     stream = (
         spark.readStream.format("csv")
@@ -68,7 +74,7 @@ def line_file_stream(
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", _file_glob(table))
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", max_file_age)
         .option("latestFirst", False)
         .load(zone)
     )
