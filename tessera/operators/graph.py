@@ -11,7 +11,10 @@ DataFrame joins and aggregates:
 4. labels jump to their label's label (shortcutting), which halves long chains
    each round instead of shortening them by one hop;
 
-until no label changes. Each round's labels are checkpointed to the shared
+until no label changes. A supplier or sku holding a large share of the links is
+joined through a broadcast of its few label rows (found once, before the first
+round), so it never lands in one shuffle partition. Each round's labels are
+checkpointed to the shared
 checkpoint folder, which cuts the lineage and lets a lost executor be replaced
 without recomputing earlier rounds.
 """
@@ -21,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import fixed_hot_keys, flag_hot_split
 from tessera.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
@@ -43,11 +47,19 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
         .checkpoint()
     )
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    hot_nodes = fixed_hot_keys(links, "node")
+    hot_vias = fixed_hot_keys(links, "via")
     for _ in range(max_rounds):
         via_labels = (
-            links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label"))
+            flag_hot_split(links, labels, "node", hot=hot_nodes)
+            .groupBy("via")
+            .agg(F.min("label").alias("via_label"))
+        )
+        from_links = (
+            flag_hot_split(links, via_labels, "via", hot=hot_vias)
+            .groupBy("node")
+            .agg(F.min("via_label").alias("link_label"))
         )
-        from_links = links.join(via_labels, "via").groupBy("node").agg(F.min("via_label").alias("link_label"))
         proposed = labels.join(from_links, "node", "left").select(
             "node", F.least("label", F.coalesce("link_label", "label")).alias("label")
         )

@@ -43,7 +43,7 @@ def hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION, sample_row
     )
 
 
-def _fixed_hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
+def fixed_hot_keys(df: DataFrame, key: str, fraction: float = HOT_FRACTION) -> DataFrame:
     """The hot keys computed once and held as a small literal table (at most ``1 / fraction``
     rows), so both sides of a join see exactly the same set even if the sample
     behind it were evaluated again."""
@@ -64,7 +64,7 @@ def salted_inner_join(
     """``big`` joined to ``small`` on equal non-null ``key``, one row per pair, with hot keys
     of ``big`` spread over ``buckets`` salted partitions."""
     buckets = buckets or default_buckets(big)
-    hot = _fixed_hot_keys(big, key, fraction)
+    hot = fixed_hot_keys(big, key, fraction)
     flagged = big.join(hot, key, "left")
     cold = flagged.where(F.col("_hot").isNull()).drop("_hot").join(small, key, "inner")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
@@ -77,11 +77,15 @@ def salted_inner_join(
 
 
 def flag_hot_split(
-    big: DataFrame, keyed: DataFrame, key: str, fraction: float = HOT_FRACTION
+    big: DataFrame, keyed: DataFrame, key: str, fraction: float = HOT_FRACTION, hot: DataFrame | None = None
 ) -> DataFrame:
     """``big`` left-joined to ``keyed`` (at most one row per key), with hot keys of ``big``
-    matched through a broadcast of their few ``keyed`` rows instead of a shuffle."""
-    hot = _fixed_hot_keys(big, key, fraction)
+    matched through a broadcast of their few ``keyed`` rows instead of a shuffle.
+
+    ``hot`` may pass a set from :func:`fixed_hot_keys` computed earlier, for
+    loops that join the same ``big`` side again and again.
+    """
+    hot = hot if hot is not None else fixed_hot_keys(big, key, fraction)
     flagged = big.join(hot, key, "left")
     hot_matches = F.broadcast(keyed.join(hot.select(key), key, "left_semi"))
     hot_rows = flagged.where(F.col("_hot")).drop("_hot").join(hot_matches, key, "left")
