@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.frames import union_all
 from tessera.operators import audits, models
 from tessera.plans import ingest
 from tessera.plans.staging import MAIN, Warehouse
@@ -103,7 +104,7 @@ def write_audit_publish(
     warehouse.create_ref(into)
     stage = stage or new_ref("import")
     warehouse.open_stage(stage, from_ref=into)
-    ingest.ingest_landing_files(warehouse, stage, listing, tables).collect()
+    ingest.ingest_landing_files(warehouse, stage, listing, tables)
     report = gate(warehouse, stage)
     rows = [r.asDict() for r in report.collect()]
     passed = all(r["passed"] for r in rows)
@@ -139,10 +140,7 @@ def interactive_load(
         for t in tables
         if t in latest
     ]
-    result = parts[0] if parts else spark.createDataFrame([], "table_name string, rows bigint")
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return union_all(spark, parts, "table_name string, rows bigint")
 
 
 def sandbox_transform(warehouse: Warehouse, stage: str | None = None, store_products: bool = True) -> DataFrame:
