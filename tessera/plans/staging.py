@@ -99,6 +99,20 @@ class Warehouse:
         if f"({_ROOT},{self.root})" not in props:
             raise StageError(f"ref {ref!r} of namespace {self.namespace!r} belongs to another storage root")
 
+    def refs(self) -> list[str]:
+        """The refs (``main`` and open stages) of this namespace under this storage root."""
+        suffix = f"__{self.namespace}"
+        names = [d.name for d in self.spark.catalog.listDatabases() if d.name.endswith(suffix)]
+        refs = [n[: -len(suffix)] for n in names]
+        return sorted(r for r in refs if _NAME.match(r) and self._belongs(r))
+
+    def _belongs(self, ref: str) -> bool:
+        try:
+            self._check_root(ref)
+        except StageError:
+            return False
+        return True
+
     def tables(self, ref: str) -> list[str]:
         if not self.has_ref(ref):
             raise StageError(f"no ref {ref!r} in namespace {self.namespace!r}")

@@ -97,3 +97,9 @@ def test_same_ref_under_another_root_is_refused(spark, wh, workdir):
     elsewhere = Warehouse(spark, f"{workdir}/elsewhere", wh.namespace)
     with pytest.raises(StageError):
         elsewhere.create_ref(MAIN)
+
+
+def test_refs_lists_main_and_stages(spark, wh):
+    wh.replace(MAIN, "t", _df(spark, 1))
+    wh.open_stage("dev", MAIN)
+    assert wh.refs() == ["dev", MAIN]
