@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import fixed_hot_keys, flag_hot_split
+from tessera.operators.skew import flag_hot_split, hot_key_values
 from tessera.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
@@ -47,16 +47,16 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
         .checkpoint()
     )
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    hot_nodes = fixed_hot_keys(links, "node")
-    hot_vias = fixed_hot_keys(links, "via")
+    hot_nodes = hot_key_values(links, "node")
+    hot_vias = hot_key_values(links, "via")
     for _ in range(max_rounds):
         via_labels = (
-            flag_hot_split(links, labels, "node", hot=hot_nodes)
+            flag_hot_split(links, labels, "node", hot_values=hot_nodes)
             .groupBy("via")
             .agg(F.min("label").alias("via_label"))
         )
         from_links = (
-            flag_hot_split(links, via_labels, "via", hot=hot_vias)
+            flag_hot_split(links, via_labels, "via", hot_values=hot_vias)
             .groupBy("node")
             .agg(F.min("via_label").alias("link_label"))
         )

@@ -27,13 +27,14 @@ def _skewed(spark):
 
 def test_hot_keys_are_bounded_and_exact(spark):
     big, _ = _skewed(spark)
-    assert [r["key"] for r in skew.hot_keys(big, "key", 0.2).collect()] == ["hot"]
-    assert skew.hot_keys(big, "key", 0.001).count() <= 1000
+    assert [r["key"] for r in skew.hot_keys(big, "key", 0.2, min_rows=1).collect()] == ["hot"]
+    assert skew.hot_keys(big, "key", 0.001, min_rows=1).count() <= 1000
+    assert skew.hot_keys(big, "key", 0.2).count() == 0
 
 
 def test_salted_join_equals_plain_join(spark):
     big, small = _skewed(spark)
-    got = rows_of(skew.salted_inner_join(big, small, "key", fraction=0.05, buckets=8).select("id", "key", "v", "attr"))
+    got = rows_of(skew.salted_inner_join(big, small, "key", fraction=0.05, buckets=8, min_rows=1).select("id", "key", "v", "attr"))
     want = rows_of(big.join(small, "key", "inner").select("id", "key", "v", "attr"))
     assert same_rows(got, want)
 
@@ -41,6 +42,13 @@ def test_salted_join_equals_plain_join(spark):
 def test_flag_split_equals_left_join(spark):
     big, _ = _skewed(spark)
     keyed = spark.createDataFrame([("hot", True), ("k3", True)], "key string, flag boolean")
-    got = rows_of(skew.flag_hot_split(big, keyed, "key", fraction=0.05).select("id", "key", "v", "flag"))
+    got = rows_of(skew.flag_hot_split(big, keyed, "key", fraction=0.05, min_rows=1).select("id", "key", "v", "flag"))
     want = rows_of(big.join(keyed, "key", "left").select("id", "key", "v", "flag"))
     assert same_rows(got, want)
+
+
+def test_split_paths_are_taken_with_hot_keys(spark):
+    big, small = _skewed(spark)
+    assert skew.hot_key_values(big, "key", 0.05, min_rows=1) == ["hot"]
+    plan = skew.salted_inner_join(big, small, "key", fraction=0.05, buckets=8, min_rows=1)._jdf.queryExecution().analyzed().toString()
+    assert "_salt" in plan
