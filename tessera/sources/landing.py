@@ -32,6 +32,27 @@ def _location(listing: DataFrame) -> Column:
     return F.col("location") if "location" in listing.columns else F.col("path")
 
 
+def list_zone(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """The listing of a landing folder: ``(path, size_bytes, modified_at)`` for every file
+    under ``root`` whose name matches ``glob``, found by a distributed file listing.
+
+    File contents are not read (only the listing columns are selected). Spark's
+    file listing skips zero-byte files, so empty objects do not appear; they
+    would be rejected as empty anyway.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", glob)
+        .load(root)
+    )
+    return files.select(
+        F.col("path"),
+        F.col("length").cast("bigint").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def route_files(listing: DataFrame, pattern: str = ROUTE_PATTERN) -> DataFrame:
     """``(path, table_name)`` for every listed object; null table when the name does not route."""
     return listing.select("path", route("path", pattern).alias("table_name"))

@@ -157,3 +157,15 @@ def test_loadable_files_skip_empty_and_unrouted(spark):
     got = [r["table_name"] for r in landing.loadable_files(listing).select("table_name").collect()]
     assert got == ["supplier_sku_lookup"]
     assert landing.loadable_files(listing).where(F.col("location") == F.col("path")).count() == 1
+
+
+def test_list_zone_feeds_the_loaders(spark, workdir):
+    _write(f"{workdir}/lz/a/1_demo-data-2025-01-01-transaction_line_item.csv", HEADER + "1,T,P,1,1,1,1,1\n")
+    _write(f"{workdir}/lz/b/2_demo-data-2025-01-02-transaction_line_item.csv", HEADER + "2,T,P,1,1,1,1,2\n3,T,P,1,1,1,1,3\n")
+    _write(f"{workdir}/lz/notes.txt", "not a delivery\n")
+    listing = landing.list_zone(spark, f"{workdir}/lz")
+    assert listing.count() == 3
+    files = landing.loadable_files(listing)
+    rows = landing.read_landing_csv(spark, files, TRANSACTION_LINE_ITEM)
+    assert sorted(r["transaction_line_item_id"] for r in rows.collect()) == [1, 2, 3]
+    assert {r["table_name"] for r in landing.latest_files(listing).collect()} == {"transaction_line_item"}
