@@ -105,6 +105,11 @@ def preview_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.top_suppliers(_product_totals(spark, tables_dir), _lookup(spark, tables_dir), 10)
 
 
+def supplier_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each supplier's share of credited revenue and the part from skus shared with other suppliers."""
+    return models.supplier_revenue_share(_product_totals(spark, tables_dir), _lookup(spark, tables_dir))
+
+
 def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand total of supplier revenue."""
     return models.total_revenue(_supplier_totals(spark, tables_dir))

@@ -123,6 +123,58 @@ def top_suppliers(totals: DataFrame, lookup: DataFrame, n: int = 10) -> DataFram
     return supplier_totals(totals, lookup).orderBy(*supplier_order()).limit(n)
 
 
+def supplier_revenue_share(totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each supplier name's credited revenue, its share of all credited revenue, and
+    the part of it that comes from skus other supplier ids also supply.
+
+    Columns: ``supplier_name``, ``total_supplier_revenue`` (as the supplier model),
+    ``revenue_share`` (of the sum over all names; null when that sum is 0),
+    ``shared_sku_revenue``, ``skus`` (distinct credited skus) and ``shared_skus``.
+    A sku is shared when its lookup rows name more than one distinct supplier id;
+    its full revenue is credited to each of them, which is why supplier revenue can
+    exceed line revenue. Highest revenue first, ties by name.
+
+    Lookup rows are counted per (name, sku) before the join, so the join sees one
+    row per pair, and a repeated lookup row credits the sku once per copy, as in
+    the model. The grand total is a scalar subquery over the per-name rows, so no
+    window gathers all suppliers into one task.
+    """
+    per_sku = (
+        totals.where(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(F.sum("total_revenue").alias("sku_revenue"))
+    )
+    rows = lookup.select("sku", "supplier_id", "supplier_name").where(F.col("sku").isNotNull())
+    suppliers_per_sku = rows.groupBy("sku").agg(F.countDistinct("supplier_id").alias("sku_suppliers"))
+    name_skus = rows.groupBy("supplier_name", "sku").agg(F.count(F.lit(1)).alias("copies"))
+    credited = (
+        name_skus.join(per_sku, "sku", "inner")
+        .join(suppliers_per_sku, "sku", "inner")
+        .select(
+            "supplier_name",
+            (F.col("sku_suppliers") > 1).alias("shared"),
+            (F.col("sku_revenue") * F.col("copies").cast("decimal(10,0)")).alias("credited"),
+        )
+    )
+    per_name = credited.groupBy("supplier_name").agg(
+        F.coalesce(F.sum("credited"), F.lit(0)).cast(SUPPLIER_REVENUE_TYPE).alias("total_supplier_revenue"),
+        F.coalesce(F.sum(F.when(F.col("shared"), F.col("credited"))), F.lit(0))
+        .cast(SUPPLIER_REVENUE_TYPE)
+        .alias("shared_sku_revenue"),
+        F.count(F.lit(1)).alias("skus"),
+        F.count_if(F.col("shared")).alias("shared_skus"),
+    )
+    grand_total = per_name.agg(F.sum("total_supplier_revenue").cast("double")).scalar()
+    return per_name.select(
+        "supplier_name",
+        "total_supplier_revenue",
+        F.try_divide(F.col("total_supplier_revenue").cast("double"), grand_total).alias("revenue_share"),
+        "shared_sku_revenue",
+        "skus",
+        "shared_skus",
+    ).orderBy(*supplier_order())
+
+
 def lines_with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every (line, product row) pair of equal product key, one row per pair.
 

@@ -105,3 +105,39 @@ SELECT (SELECT CAST(SUM(line_total) AS DECIMAL(28,4)) FROM transaction_line_item
        (SELECT CAST(SUM(total_supplier_revenue) AS DECIMAL(38,4)) FROM ({SUPPLIER_TOTALS_SQL}) AS st)
            AS supplier_revenue
 """
+
+# Each supplier name's credited revenue, its share of the total, and the part from
+# skus that more than one supplier id supplies.
+SUPPLIER_REVENUE_SHARE_SQL = f"""
+WITH per_sku AS (
+    SELECT sku, SUM(total_revenue) AS sku_revenue
+    FROM ({PRODUCT_TOTALS_SQL}) AS pt
+    WHERE sku IS NOT NULL
+    GROUP BY sku
+), sku_suppliers AS (
+    SELECT sku, COUNT(DISTINCT supplier_id) AS suppliers
+    FROM supplier_sku_lookup
+    WHERE sku IS NOT NULL
+    GROUP BY sku
+), credited AS (
+    SELECT s.supplier_name, s.sku, ps.sku_revenue, ss.suppliers
+    FROM supplier_sku_lookup s
+    JOIN per_sku ps ON s.sku = ps.sku
+    JOIN sku_suppliers ss ON s.sku = ss.sku
+), per_name AS (
+    SELECT supplier_name,
+           CAST(COALESCE(SUM(sku_revenue), 0) AS DECIMAL(38,4)) AS total_supplier_revenue,
+           CAST(COALESCE(SUM(CASE WHEN suppliers > 1 THEN sku_revenue END), 0) AS DECIMAL(38,4))
+               AS shared_sku_revenue,
+           COUNT(DISTINCT sku) AS skus,
+           COUNT(DISTINCT CASE WHEN suppliers > 1 THEN sku END) AS shared_skus
+    FROM credited
+    GROUP BY supplier_name
+)
+SELECT supplier_name, total_supplier_revenue,
+       CAST(total_supplier_revenue AS DOUBLE)
+           / NULLIF((SELECT CAST(SUM(total_supplier_revenue) AS DOUBLE) FROM per_name), 0) AS revenue_share,
+       shared_sku_revenue, skus, shared_skus
+FROM per_name
+ORDER BY total_supplier_revenue DESC NULLS LAST, supplier_name ASC NULLS FIRST
+"""

@@ -101,6 +101,42 @@ def test_supplier_totals_edge(edge):
     assert rev == D("82.75")
 
 
+def test_supplier_revenue_share_edge(edge):
+    lines, products, lookup = edge
+    totals = models.product_totals(lines, products)
+    got = [
+        (r["supplier_name"], r["total_supplier_revenue"], round(r["revenue_share"], 6), r["shared_sku_revenue"], r["skus"], r["shared_skus"])
+        for r in models.supplier_revenue_share(totals, lookup).collect()
+    ]
+    # K1 is supplied by S1 and S2, so its 30.25 is credited to both names; K3's
+    # revenue is all null and K6 has no sales, so Fir gets no row.
+    assert got == [
+        ("Birch", D("60.5"), round(60.5 / 82.75, 6), D("30.25"), 2, 1),
+        ("Acme, Inc", D("30.25"), round(30.25 / 82.75, 6), D("30.25"), 1, 1),
+        ("Cedar", D("0"), 0.0, D("0"), 1, 0),
+        ("Dune", D("-8"), round(-8 / 82.75, 6), D("0"), 1, 0),
+    ]
+
+
+def test_supplier_revenue_share_counts_repeated_lookup_rows(spark):
+    products = spark.createDataFrame([("P1", "Anvil", "K1", "tools")], PRODUCTS_SCHEMA)
+    lines = spark.createDataFrame([(1, "T1", "P1", D("1"), D("5"))], LINES_SCHEMA)
+    lookup = spark.createDataFrame([("S1", "Acme", "K1", None), ("S1", "Acme", "K1", None)], LOOKUP_SCHEMA)
+    totals = models.product_totals(lines, products)
+    row = models.supplier_revenue_share(totals, lookup).first()
+    model = models.supplier_totals(totals, lookup).first()
+    assert row["total_supplier_revenue"] == model["total_supplier_revenue"] == D("10")
+    assert (row["revenue_share"], row["shared_sku_revenue"], row["skus"], row["shared_skus"]) == (1.0, D("0"), 1, 0)
+
+
+def test_supplier_revenue_share_of_zero_total_is_null(spark):
+    products = spark.createDataFrame([("P1", "Anvil", "K1", "tools")], PRODUCTS_SCHEMA)
+    lines = spark.createDataFrame([(1, "T1", "P1", D("1"), None)], LINES_SCHEMA)
+    lookup = spark.createDataFrame([("S1", "Acme", "K1", None)], LOOKUP_SCHEMA)
+    row = models.supplier_revenue_share(models.product_totals(lines, products), lookup).first()
+    assert row["total_supplier_revenue"] == D("0") and row["revenue_share"] is None
+
+
 def test_supplier_total_types(edge):
     lines, products, lookup = edge
     totals = models.product_totals(lines, products)
@@ -159,6 +195,7 @@ SQL_CHECKED = {
     jobs.project_columns: models_sql.MODEL_INPUT_COLUMNS_SQL,
     jobs.join_products_suppliers: models_sql.PRODUCTS_WITH_SUPPLIERS_SQL,
     jobs.total_revenue: models_sql.TOTAL_REVENUE_SQL,
+    jobs.supplier_revenue_share: models_sql.SUPPLIER_REVENUE_SHARE_SQL,
     jobs.revenue_by_category: models_sql.REVENUE_BY_CATEGORY_SQL,
     jobs.revenue_reconciliation: models_sql.REVENUE_RECONCILIATION_SQL,
     jobs.products_without_supplier: models_sql.PRODUCTS_WITHOUT_SUPPLIER_SQL,
