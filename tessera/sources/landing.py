@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.frames import union_all
 from tessera.functions.routing import ROUTE_PATTERN, route
 from tessera.sources.schemas import TABLE_NAMES
 
@@ -194,6 +195,16 @@ def read_landing_csv(
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(path_column, T.StringType())]))
     locations = sorted({loc for _, loc in pairs})
     rows = csv_reader(spark, schema, multi_line).load(locations).withColumn("_file", F.col("_metadata.file_path"))
+    return _with_listing_paths(spark, rows, pairs, path_column).select(*schema.fieldNames(), path_column)
+
+
+def _with_listing_paths(spark: SparkSession, rows: DataFrame, pairs: list[tuple[str, str]], path_column: str) -> DataFrame:
+    """Add each scanned row's listing path, matched on the ``_file`` it was read from.
+
+    The file list is already on the driver, so its size is known exactly: it is
+    broadcast when under ``MAX_BROADCAST_INDEX_BYTES`` and shuffled otherwise. A
+    row whose file is not in the list fails the job instead of being dropped.
+    """
     index = spark.createDataFrame(
         [(loc, p) for p, loc in pairs],
         T.StructType([T.StructField("_file", T.StringType()), T.StructField(path_column, T.StringType())]),
@@ -201,11 +212,110 @@ def read_landing_csv(
     index_bytes = sum(len(p.encode()) + len(loc.encode()) + 64 for p, loc in pairs)
     if index_bytes <= MAX_BROADCAST_INDEX_BYTES:
         index = F.broadcast(index)
-    matched = rows.join(index, "_file", "left")
     listed = F.coalesce(
         F.col(path_column), F.raise_error(F.concat(F.lit("read a file missing from the file list: "), F.col("_file")))
     )
-    return matched.select(*schema.fieldNames(), listed.alias(path_column))
+    return rows.join(index, "_file", "left").withColumn(path_column, listed)
+
+
+def _value_fails(raw: Column, dtype: T.DataType) -> Column:
+    """True when a non-null CSV field would not parse as ``dtype`` under the landing options.
+
+    Mirrors the CSV reader's rules: numbers may not carry surrounding blanks, and
+    decimals may use grouping commas. (The reader also accepts non-ASCII digits
+    in whole numbers; those are counted as failures here.)
+    """
+    if isinstance(dtype, T.StringType):
+        return F.lit(False)
+    text = F.regexp_replace(raw, ",", "") if isinstance(dtype, T.DecimalType) else raw
+    padded = raw.rlike(r"^[\s\p{Cntrl}]|[\s\p{Cntrl}]$")
+    return raw.isNotNull() & (padded | text.try_cast(dtype).isNull())
+
+
+def vet_landing_files(
+    spark: SparkSession,
+    files: DataFrame,
+    schemas: dict[str, T.StructType],
+) -> DataFrame:
+    """Check loadable landing files before any table is written.
+
+    ``files`` has ``path``, ``table_name`` (a key of ``schemas``) and optionally
+    ``location``. One row per file: ``path``, ``table_name``, ``header_ok`` (the
+    first record names the table's columns in order, compared as the loader
+    compares them: exactly, or ignoring case unless ``spark.sql.caseSensitive``),
+    ``header`` (the first record's fields joined by commas), ``rows`` (records after the header),
+    ``malformed_rows`` (records with more or fewer fields than the table has),
+    ``bad_values`` (fields that would not parse as their column's type) and
+    ``loadable`` (all three checks pass, so a ``FAILFAST`` load would accept it).
+
+    Each table's files are read by one scan with every column as a string and
+    the header kept as a record. A file's header is the first record of its split
+    at offset 0, found by the lowest row id (row ids rise in reading order within
+    a task); the per-file sums run with map-side partial aggregation, and the
+    header's own counts are subtracted, so no file is gathered into one task.
+    """
+    case_sensitive = (spark.conf.get("spark.sql.caseSensitive", "false") or "false").lower() == "true"
+    reports = []
+    for table, schema in schemas.items():
+        pairs = file_locations(files.where(F.col("table_name") == table))
+        if not pairs:
+            continue
+        names = schema.fieldNames()
+        as_text = T.StructType(
+            [T.StructField(n, T.StringType()) for n in names] + [T.StructField("_malformed", T.StringType())]
+        )
+        scanned = (
+            spark.read.format("csv")
+            .schema(as_text)
+            .options(**{**CSV_OPTIONS, "header": "false", "mode": "PERMISSIVE"})
+            .option("columnNameOfCorruptRecord", "_malformed")
+            .load(sorted({loc for _, loc in pairs}))
+            .select(
+                "*",
+                F.col("_metadata.file_path").alias("_file"),
+                (F.col("_metadata.file_block_start") == 0).alias("_first_split"),
+                F.monotonically_increasing_id().alias("_row_id"),
+            )
+        )
+        bad = sum((_value_fails(F.col(f.name), f.dataType).cast("int") for f in schema.fields), F.lit(0))
+        record = scanned.select(
+            "_file",
+            F.when(F.col("_first_split"), F.col("_row_id")).alias("_header_order"),
+            F.array(*[F.col(n) for n in names]).alias("_fields"),
+            F.col("_malformed").isNotNull().cast("int").alias("_is_malformed"),
+            bad.alias("_bad"),
+        )
+        per_file = record.groupBy("_file").agg(
+            F.count(F.lit(1)).alias("_records"),
+            F.sum("_is_malformed").alias("_malformed_records"),
+            F.sum("_bad").alias("_bad_values"),
+            F.min_by(F.struct("_fields", "_is_malformed", "_bad"), "_header_order").alias("_head"),
+        )
+        expected = F.array(*[F.lit(n if case_sensitive else n.lower()) for n in names])
+        header_fields = F.col("_head._fields")
+        compared = header_fields if case_sensitive else F.transform(header_fields, lambda v: F.lower(v))
+        header_ok = (F.col("_head._is_malformed") == 0) & F.coalesce(compared == expected, F.lit(False))
+        report = _with_listing_paths(spark, per_file, pairs, "path").select(
+            "path",
+            F.lit(table).alias("table_name"),
+            header_ok.alias("header_ok"),
+            F.array_join(header_fields, ",", "").alias("header"),
+            (F.col("_records") - 1).alias("rows"),
+            (F.col("_malformed_records") - F.col("_head._is_malformed")).cast("bigint").alias("malformed_rows"),
+            (F.col("_bad_values") - F.col("_head._bad")).cast("bigint").alias("bad_values"),
+        )
+        reports.append(
+            report.withColumn(
+                "loadable", F.col("header_ok") & (F.col("malformed_rows") == 0) & (F.col("bad_values") == 0)
+            )
+        )
+    return union_all(spark, reports, VETTING_REPORT)
+
+
+VETTING_REPORT = (
+    "path string, table_name string, header_ok boolean, header string, "
+    "rows bigint, malformed_rows bigint, bad_values bigint, loadable boolean"
+)
 
 
 def read_landing_parquet(spark: SparkSession, locations: Sequence[str] | str) -> DataFrame:

@@ -13,7 +13,7 @@ from tessera import jobs
 from tessera.functions.routing import route
 from tessera.sources import landing, landing_sql
 from tessera.sources.arrow import arrow_round_trip
-from tessera.sources.schemas import LANDING_LISTING, PRODUCT_DATA, TRANSACTION_LINE_ITEM
+from tessera.sources.schemas import FILE_SCHEMAS, LANDING_LISTING, PRODUCT_DATA, TRANSACTION_LINE_ITEM
 from tests.helpers import duck, rows_of, same_rows, sql_rows
 
 ROUTES = [
@@ -169,3 +169,72 @@ def test_list_zone_feeds_the_loaders(spark, workdir):
     rows = landing.read_landing_csv(spark, files, TRANSACTION_LINE_ITEM)
     assert sorted(r["transaction_line_item_id"] for r in rows.collect()) == [1, 2, 3]
     assert {r["table_name"] for r in landing.latest_files(listing).collect()} == {"transaction_line_item"}
+
+
+def _vet(spark, workdir, files):
+    listing = spark.createDataFrame(
+        [(f"s3://zone/{name}", _write(f"{workdir}/vet/{name}", text), table) for name, text, table in files],
+        "path string, location string, table_name string",
+    )
+    report = landing.vet_landing_files(spark, listing, FILE_SCHEMAS)
+    return {r["path"].split("/")[-1]: r for r in report.collect()}
+
+
+def test_vetting_flags_headers_values_and_field_counts(spark, workdir):
+    lines_ok = HEADER + "1,T,P,1.5,1,1,1,2.25\n2,T,P,,,,,\n"
+    reordered = HEADER.replace("unit_cost,unit_price", "unit_price,unit_cost") + "1,T,P,1,1,1,1,1\n"
+    upper = HEADER.upper() + "1,T,P,1,1,1,1,1\n"
+    # a padded number, an id with letters, a decimal with grouping commas (accepted),
+    # one that overflows decimal(18,4), and a short row
+    bad = HEADER + '1,T,P, 1,1,1,1,1\nx9,T,P,1,1,1,1,1\n3,T,P,"1,000.5",1,1,1,1\n4,T,P,99999999999999999999,1,1,1,1\n5,T,P,1\n'
+    products = "customer_product_id,product_name,sku,category_name\n" + 'P1,"Anvil, large",K1,tools\n'
+    got = _vet(
+        spark,
+        workdir,
+        [
+            ("a_demo-data-2025-01-01-transaction_line_item.csv", lines_ok, "transaction_line_item"),
+            ("b_demo-data-2025-01-02-transaction_line_item.csv", reordered, "transaction_line_item"),
+            ("c_demo-data-2025-01-03-transaction_line_item.csv", upper, "transaction_line_item"),
+            ("d_demo-data-2025-01-04-transaction_line_item.csv", bad, "transaction_line_item"),
+            ("e_demo-data-2025-01-05-transaction_line_item.csv", HEADER, "transaction_line_item"),
+            ("f_demo-data-2025-01-05-product_data.csv", products, "product_data"),
+        ],
+    )
+
+    def summary(name):
+        r = got[name]
+        return (r["header_ok"], r["rows"], r["malformed_rows"], r["bad_values"], r["loadable"])
+
+    assert summary("a_demo-data-2025-01-01-transaction_line_item.csv") == (True, 2, 0, 0, True)
+    assert summary("b_demo-data-2025-01-02-transaction_line_item.csv") == (False, 1, 0, 0, False)
+    # the loader compares header names ignoring case unless the session is case-sensitive
+    assert summary("c_demo-data-2025-01-03-transaction_line_item.csv") == (True, 1, 0, 0, True)
+    assert summary("d_demo-data-2025-01-04-transaction_line_item.csv") == (True, 5, 1, 3, False)
+    assert summary("e_demo-data-2025-01-05-transaction_line_item.csv") == (True, 0, 0, 0, True)
+    assert summary("f_demo-data-2025-01-05-product_data.csv") == (True, 1, 0, 0, True)
+    assert got["b_demo-data-2025-01-02-transaction_line_item.csv"]["header"].split(",")[4] == "unit_price"
+    assert got["a_demo-data-2025-01-01-transaction_line_item.csv"]["table_name"] == "transaction_line_item"
+
+
+def test_vetting_agrees_with_the_loader(spark, workdir):
+    good = HEADER + '1,T,P,"1,000.5",1,1,1,1\n2,T,P,-0.5,,,,-3\n'
+    files = [("g_demo-data-2025-01-06-transaction_line_item.csv", good, "transaction_line_item")]
+    assert _vet(spark, workdir, files)["g_demo-data-2025-01-06-transaction_line_item.csv"]["loadable"] is True
+    rows = landing.read_landing_csv(spark, [("g", "file:" + f"{workdir}/vet/{files[0][0]}")], TRANSACTION_LINE_ITEM)
+    assert rows.count() == 2
+    bad = HEADER + "1,T,P, 1,1,1,1,1\n"
+    files = [("h_demo-data-2025-01-07-transaction_line_item.csv", bad, "transaction_line_item")]
+    assert _vet(spark, workdir, files)["h_demo-data-2025-01-07-transaction_line_item.csv"]["loadable"] is False
+    with pytest.raises(Exception):
+        landing.read_landing_csv(spark, [("h", "file:" + f"{workdir}/vet/{files[0][0]}")], TRANSACTION_LINE_ITEM).collect()
+
+
+def test_vetting_reads_the_header_of_files_split_across_tasks(spark, workdir):
+    body = "".join(f"{i},T{i:08d},P{i % 7},1.0000,2.0000,3.0000,4.0000,{i}.5000\n" for i in range(40000))
+    files = [("i_demo-data-2025-01-08-transaction_line_item.csv", HEADER + body, "transaction_line_item")]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 256 * 1024)
+    try:
+        r = _vet(spark, workdir, files)["i_demo-data-2025-01-08-transaction_line_item.csv"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (r["header_ok"], r["rows"], r["malformed_rows"], r["bad_values"]) == (True, 40000, 0, 0)
