@@ -10,6 +10,7 @@ checkpoint ends as if every file had been read exactly once.
 * :func:`start_product_revenue` keeps product units and revenue up to date.
 * :func:`start_supplier_revenue` keeps supplier revenue up to date.
 * :func:`start_line_audit` keeps the null-revenue and repeated-id audits up to date.
+* :func:`start_orphan_lines` counts lines whose product key matches no product.
 
 The running totals are streaming aggregations in update mode: state holds one
 row per group in the state store, each micro-batch emits only the groups it
@@ -199,6 +200,44 @@ def supplier_revenue(warehouse: Warehouse, ref: str, table: str = "supplier_reve
     )
 
 
+ORPHAN_VALUES = ["line_count", "revenue"]
+
+
+def start_orphan_lines(
+    lines: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    ref: str,
+    checkpoint: str,
+    table: str = "orphan_line_updates",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Running counts and revenue per product key of streamed lines that match no product
+    row (null keys included), so catalogue gaps show before the next model run. Read
+    them with :func:`orphan_lines`.
+
+    Each batch's lines are anti-joined to the fixed product keys (broadcast or
+    shuffled as the planner measures them), and state holds one row per orphan
+    key, so a key holding many lines costs one state row.
+    """
+    known = products.select(models.KEY).where(F.col(models.KEY).isNotNull())
+    orphans = lines.select(models.KEY, "line_total").join(known, models.KEY, "left_anti")
+    per_key = orphans.groupBy(models.KEY).agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("line_total").alias("revenue")
+    )
+    return _start_updates(per_key, warehouse, ref, table, checkpoint, trigger)
+
+
+def orphan_lines(warehouse: Warehouse, ref: str, table: str = "orphan_line_updates") -> DataFrame:
+    """Orphan line counts and revenue per key kept by :func:`start_orphan_lines`."""
+    current = latest_versions(warehouse.read(ref, table), [models.KEY], ORPHAN_VALUES)
+    return current.select(
+        models.KEY,
+        F.col("line_count").cast("bigint").alias("line_count"),
+        F.col("revenue").cast(models.UNITS_TYPE).alias("total_revenue"),
+    )
+
+
 def start_line_audit(
     lines: DataFrame,
     warehouse: Warehouse,

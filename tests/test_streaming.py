@@ -96,3 +96,29 @@ def test_streaming_audit_counts_ids_across_batches(spark, workdir):
     wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_line_audit(s, wh, MAIN, cp))
     got = {r["check_name"]: (r["violations"], r["passed"]) for r in streams.line_audit(wh, MAIN).collect()}
     assert got == {"not_null": (1, False), "unique": (1, False)}
+
+
+def test_running_orphan_lines_equal_batch_report(spark, workdir):
+    products = _products(spark)
+    rounds = [
+        ROUNDS[0],
+        {
+            **ROUNDS[1],
+            "g_demo-data-2025-01-05-transaction_line_item.csv": [
+                "5,T5,,1.0000,1,1,1,2.0000",
+                "6,T5,p1,1.0000,1,1,1,",
+                "7,T6,PX,1.0000,1,1,1,3.5000",
+            ],
+        },
+    ]
+    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_orphan_lines(s, products, wh, MAIN, cp), rounds)
+    got = {r["customer_product_id"]: (r["line_count"], r["total_revenue"]) for r in streams.orphan_lines(wh, MAIN).collect()}
+    assert got == {"PX": (2, Decimal("4.5")), None: (1, Decimal("2")), "p1": (1, None)}
+    batch_lines = spark.createDataFrame(
+        [(k, Decimal(t) if t else None) for k, t in
+         [("P1", "10"), ("P2", None), ("P1", "5"), ("P2", "7"), ("PX", "1"), (None, "2"), ("p1", None), ("PX", "3.5")]],
+        "customer_product_id string, line_total decimal(18,4)",
+    )
+    batch = models.orphan_line_revenue(batch_lines, products)
+    assert batch.columns == streams.orphan_lines(wh, MAIN).columns
+    assert same_rows(rows_of(streams.orphan_lines(wh, MAIN)), rows_of(batch))
