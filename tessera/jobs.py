@@ -138,6 +138,11 @@ def orphan_line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- audits -----------------------------------------------------------------
+def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line keys that match a product only after trimming blanks and folding case."""
+    return models.near_miss_keys(_lines(spark, tables_dir), _products(spark, tables_dir))
+
+
 def audit_key_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load gate: product keys are never null."""
     return audits.not_null(_products(spark, tables_dir), "product_data", "customer_product_id")

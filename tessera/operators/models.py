@@ -246,6 +246,34 @@ def orphan_line_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     return per_key.join(known, KEY, "left_anti")
 
 
+def folded_key(column: str) -> Column:
+    """A product key with surrounding blanks removed and letters lower-cased."""
+    return F.lower(F.trim(F.col(column)))
+
+
+def near_miss_keys(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Line keys that match no product exactly but match one after trimming blanks and
+    folding case, with the product key they would match (``product_match``; one row
+    per candidate), the lines they hold and the revenue the product model drops.
+
+    Lines are counted per key before anything else, and the anti-join and the join
+    on the folded key both compare one row per distinct key, so a key holding a
+    third of all lines is a single row by the time it is joined.
+    """
+    per_key = lines.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("line_total").cast(UNITS_TYPE).alias("total_revenue"),
+    )
+    product_keys = products.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    orphans = per_key.join(product_keys, KEY, "left_anti").withColumn("_folded", folded_key(KEY))
+    candidates = product_keys.select(F.col(KEY).alias("product_match"), folded_key(KEY).alias("_folded"))
+    return (
+        orphans.join(candidates, "_folded", "inner")
+        .select(KEY, "product_match", "line_count", "total_revenue")
+        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col(KEY), F.col("product_match"))
+    )
+
+
 def revenue_reconciliation(lines: DataFrame, products: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row: recorded line revenue, revenue kept by product totals and revenue
     credited to suppliers. The gaps are orphan lines (dropped), repeated product

@@ -98,6 +98,24 @@ WHERE t.customer_product_id IS NULL
 GROUP BY t.customer_product_id
 """
 
+# Orphan line keys that match a product key after trimming blanks and folding case.
+NEAR_MISS_KEYS_SQL = """
+WITH product_keys AS (
+    SELECT DISTINCT customer_product_id FROM product_data WHERE customer_product_id IS NOT NULL
+), orphans AS (
+    SELECT t.customer_product_id, COUNT(*) AS line_count,
+           CAST(SUM(t.line_total) AS DECIMAL(28,4)) AS total_revenue
+    FROM transaction_line_item t
+    WHERE t.customer_product_id IS NOT NULL
+      AND t.customer_product_id NOT IN (SELECT customer_product_id FROM product_keys)
+    GROUP BY t.customer_product_id
+)
+SELECT o.customer_product_id, p.customer_product_id AS product_match, o.line_count, o.total_revenue
+FROM orphans o
+JOIN product_keys p ON lower(trim(o.customer_product_id)) = lower(trim(p.customer_product_id))
+ORDER BY o.total_revenue DESC NULLS LAST, o.customer_product_id, p.customer_product_id
+"""
+
 # Recorded line revenue against the revenue each model keeps.
 REVENUE_RECONCILIATION_SQL = f"""
 SELECT (SELECT CAST(SUM(line_total) AS DECIMAL(28,4)) FROM transaction_line_item) AS line_revenue,

@@ -179,6 +179,27 @@ def test_orphans_and_unsupplied(edge):
     assert unsupplied == {"P5"}
 
 
+def test_near_miss_keys(spark):
+    products = spark.createDataFrame(
+        [("Ab-1", "x", "K", "c"), ("Ab-1", "x", "K", "c"), ("AB-1", "y", "K", "c"), ("Cd-2", "z", "K", "c"), (None, "n", "K", "c")],
+        PRODUCTS_SCHEMA,
+    )
+    lines = spark.createDataFrame(
+        [
+            (1, "T", "ab-1", D("1"), D("5")),
+            (2, "T", "ab-1", D("1"), D("6")),
+            (3, "T", "Cd-2 ", D("1"), None),
+            (4, "T", "Ab-1", D("1"), D("1")),
+            (5, "T", "Zz-9", D("1"), D("2")),
+            (6, "T", None, D("1"), D("2")),
+        ],
+        LINES_SCHEMA,
+    )
+    got = [tuple(r) for r in models.near_miss_keys(lines, products).collect()]
+    # "ab-1" folds onto two product keys; exact matches, unknown keys and null keys are not near misses
+    assert got == [("ab-1", "AB-1", 2, D("11")), ("ab-1", "Ab-1", 2, D("11")), ("Cd-2 ", "Cd-2", 1, None)]
+
+
 def test_results_do_not_depend_on_partitioning(edge):
     lines, products, lookup = edge
     one = rows_of(models.supplier_totals(models.product_totals(lines.coalesce(1), products), lookup))
@@ -200,6 +221,7 @@ SQL_CHECKED = {
     jobs.revenue_reconciliation: models_sql.REVENUE_RECONCILIATION_SQL,
     jobs.products_without_supplier: models_sql.PRODUCTS_WITHOUT_SUPPLIER_SQL,
     jobs.orphan_line_revenue: models_sql.ORPHAN_LINE_REVENUE_SQL,
+    jobs.near_miss_keys: models_sql.NEAR_MISS_KEYS_SQL,
     jobs.audit_report: audits_sql.AUDIT_REPORT_SQL,
     jobs.audit_unique: audits_sql.LINE_ID_UNIQUE_SQL,
     jobs.quarantine_bad_lines: audits_sql.QUARANTINED_LINES_SQL,
