@@ -120,6 +120,11 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.revenue_by_category(_product_totals(spark, tables_dir))
 
 
+def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category names that differ only by blanks or case, with their combined revenue."""
+    return models.category_variants(_product_totals(spark, tables_dir))
+
+
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded, product-model and supplier-model revenue side by side."""
     return models.revenue_reconciliation(

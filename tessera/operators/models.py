@@ -226,6 +226,33 @@ def revenue_by_category(totals: DataFrame) -> DataFrame:
     )
 
 
+def category_variants(totals: DataFrame) -> DataFrame:
+    """Category names that differ only by surrounding blanks or letter case, which split
+    one category's revenue across several rows of :func:`revenue_by_category`.
+
+    One row per folded name (``category_key``) with more than one spelling: the
+    number of spellings, the spellings in byte order joined by ``" | "``, and the
+    products and revenue of all of them together. Product totals are summed per
+    exact name first, so the folding sees one row per spelling.
+    """
+    per_name = (
+        totals.where(F.col("category_name").isNotNull())
+        .groupBy("category_name")
+        .agg(F.count(F.lit(1)).alias("products"), F.sum("total_revenue").alias("revenue"))
+    )
+    return (
+        per_name.groupBy(F.lower(F.trim(F.col("category_name"))).alias("category_key"))
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.array_join(F.array_sort(F.collect_list("category_name")), " | ").alias("category_names"),
+            F.sum("products").cast("bigint").alias("products"),
+            F.sum("revenue").cast(SUPPLIER_REVENUE_TYPE).alias("total_revenue"),
+        )
+        .where(F.col("spellings") > 1)
+        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category_key"))
+    )
+
+
 def products_without_supplier(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """Product totals whose sku is null or has no lookup row, so their revenue reaches no supplier."""
     skus = lookup.select("sku").where(F.col("sku").isNotNull())

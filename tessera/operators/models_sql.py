@@ -81,6 +81,23 @@ GROUP BY category_name
 ORDER BY total_revenue DESC NULLS LAST, category_name ASC NULLS FIRST
 """
 
+# Category names that fold together after trimming blanks and lower-casing.
+CATEGORY_VARIANTS_SQL = f"""
+WITH per_name AS (
+    SELECT category_name, COUNT(*) AS products, SUM(total_revenue) AS revenue
+    FROM ({PRODUCT_TOTALS_SQL}) AS pt
+    WHERE category_name IS NOT NULL
+    GROUP BY category_name
+)
+SELECT lower(trim(category_name)) AS category_key, COUNT(*) AS spellings,
+       string_agg(category_name, ' | ' ORDER BY category_name) AS category_names,
+       SUM(products) AS products, CAST(SUM(revenue) AS DECIMAL(38,4)) AS total_revenue
+FROM per_name
+GROUP BY lower(trim(category_name))
+HAVING COUNT(*) > 1
+ORDER BY total_revenue DESC NULLS LAST, category_key
+"""
+
 # Product totals whose sku is null or absent from the lookup.
 PRODUCTS_WITHOUT_SUPPLIER_SQL = f"""
 SELECT * FROM ({PRODUCT_TOTALS_SQL}) AS pt

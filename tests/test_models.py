@@ -200,6 +200,21 @@ def test_near_miss_keys(spark):
     assert got == [("ab-1", "AB-1", 2, D("11")), ("ab-1", "Ab-1", 2, D("11")), ("Cd-2 ", "Cd-2", 1, None)]
 
 
+def test_category_variants(spark):
+    products = spark.createDataFrame(
+        [("P1", "a", "K", "Tools"), ("P2", "b", "K", "tools "), ("P3", "c", "K", "TOOLS"), ("P4", "d", "K", "Art"),
+         ("P5", "e", "K", None), ("P6", "f", "K", "Art")],
+        PRODUCTS_SCHEMA,
+    )
+    lines = spark.createDataFrame(
+        [(i, "T", f"P{i}", D("1"), D(str(i))) for i in range(1, 7)] + [(7, "T", "P2", D("1"), None)],
+        LINES_SCHEMA,
+    )
+    got = [tuple(r) for r in models.category_variants(models.product_totals(lines, products)).collect()]
+    # "Art" has one spelling and null is no category, so only the three tools spellings fold together
+    assert got == [("tools", 3, "TOOLS | Tools | tools ", 3, D("6"))]
+
+
 def test_results_do_not_depend_on_partitioning(edge):
     lines, products, lookup = edge
     one = rows_of(models.supplier_totals(models.product_totals(lines.coalesce(1), products), lookup))
@@ -218,6 +233,7 @@ SQL_CHECKED = {
     jobs.total_revenue: models_sql.TOTAL_REVENUE_SQL,
     jobs.supplier_revenue_share: models_sql.SUPPLIER_REVENUE_SHARE_SQL,
     jobs.revenue_by_category: models_sql.REVENUE_BY_CATEGORY_SQL,
+    jobs.category_variants: models_sql.CATEGORY_VARIANTS_SQL,
     jobs.revenue_reconciliation: models_sql.REVENUE_RECONCILIATION_SQL,
     jobs.products_without_supplier: models_sql.PRODUCTS_WITHOUT_SUPPLIER_SQL,
     jobs.orphan_line_revenue: models_sql.ORPHAN_LINE_REVENUE_SQL,
