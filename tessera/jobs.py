@@ -125,6 +125,11 @@ def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.category_variants(_product_totals(spark, tables_dir))
 
 
+def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units and refunded revenue per product key, against its gross sales."""
+    return models.returns_by_product(_lines(spark, tables_dir))
+
+
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded, product-model and supplier-model revenue side by side."""
     return models.revenue_reconciliation(

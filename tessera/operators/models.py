@@ -253,6 +253,33 @@ def category_variants(totals: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_product(lines: DataFrame) -> DataFrame:
+    """Returns per product key: lines with negative recorded revenue.
+
+    One row per key (null is one key) with at least one return: ``return_lines``,
+    ``units_returned`` and ``refunded_revenue`` (both as positive amounts),
+    ``gross_revenue`` (the sum of positive line totals) and ``refund_share``
+    (refunded over gross; null when nothing was sold). Most refunded first, ties
+    by key. One aggregation with a map-side partial step, so a key holding a third
+    of all lines is one row per task before the shuffle.
+    """
+    is_return = F.col("line_total") < 0
+    per_key = lines.groupBy(KEY).agg(
+        F.count_if(is_return).alias("return_lines"),
+        F.sum(F.when(is_return, -F.col("order_quantity"))).cast(UNITS_TYPE).alias("units_returned"),
+        F.coalesce(F.sum(F.when(is_return, -F.col("line_total"))), F.lit(0)).cast(UNITS_TYPE).alias("refunded_revenue"),
+        F.coalesce(F.sum(F.when(F.col("line_total") > 0, F.col("line_total"))), F.lit(0))
+        .cast(UNITS_TYPE)
+        .alias("gross_revenue"),
+    )
+    share = F.try_divide(F.col("refunded_revenue").cast("double"), F.col("gross_revenue").cast("double"))
+    return (
+        per_key.where(F.col("return_lines") > 0)
+        .withColumn("refund_share", share)
+        .orderBy(F.col("refunded_revenue").desc(), F.col(KEY).asc_nulls_first())
+    )
+
+
 def products_without_supplier(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """Product totals whose sku is null or has no lookup row, so their revenue reaches no supplier."""
     skus = lookup.select("sku").where(F.col("sku").isNotNull())

@@ -98,6 +98,23 @@ HAVING COUNT(*) > 1
 ORDER BY total_revenue DESC NULLS LAST, category_key
 """
 
+# Returned lines (negative recorded revenue) per product key.
+RETURNS_BY_PRODUCT_SQL = """
+WITH per_key AS (
+    SELECT customer_product_id,
+           COUNT(*) FILTER (WHERE line_total < 0) AS return_lines,
+           CAST(SUM(CASE WHEN line_total < 0 THEN -order_quantity END) AS DECIMAL(28,4)) AS units_returned,
+           CAST(COALESCE(SUM(CASE WHEN line_total < 0 THEN -line_total END), 0) AS DECIMAL(28,4)) AS refunded_revenue,
+           CAST(COALESCE(SUM(CASE WHEN line_total > 0 THEN line_total END), 0) AS DECIMAL(28,4)) AS gross_revenue
+    FROM transaction_line_item
+    GROUP BY customer_product_id
+)
+SELECT *, CAST(refunded_revenue AS DOUBLE) / NULLIF(CAST(gross_revenue AS DOUBLE), 0) AS refund_share
+FROM per_key
+WHERE return_lines > 0
+ORDER BY refunded_revenue DESC, customer_product_id ASC NULLS FIRST
+"""
+
 # Product totals whose sku is null or absent from the lookup.
 PRODUCTS_WITHOUT_SUPPLIER_SQL = f"""
 SELECT * FROM ({PRODUCT_TOTALS_SQL}) AS pt

@@ -215,6 +215,28 @@ def test_category_variants(spark):
     assert got == [("tools", 3, "TOOLS | Tools | tools ", 3, D("6"))]
 
 
+def test_returns_by_product(spark):
+    lines = spark.createDataFrame(
+        [
+            (1, "T", "P1", D("2"), D("20")),
+            (2, "T", "P1", D("-1"), D("-10")),
+            (3, "T", "P1", None, D("-2.5")),
+            (4, "T", "P2", D("1"), D("5")),
+            (5, "T", "P3", D("-1"), D("-4")),
+            (6, "T", None, D("-1"), D("-1")),
+            (7, "T", "P4", D("-1"), None),
+        ],
+        LINES_SCHEMA,
+    )
+    got = [tuple(r) for r in models.returns_by_product(lines).collect()]
+    # P2 has no return and P4's only line has no recorded revenue; P3 sold nothing, so its share is null
+    assert got == [
+        ("P1", 2, D("1"), D("12.5"), D("20"), 0.625),
+        ("P3", 1, D("1"), D("4"), D("0"), None),
+        (None, 1, D("1"), D("1"), D("0"), None),
+    ]
+
+
 def test_results_do_not_depend_on_partitioning(edge):
     lines, products, lookup = edge
     one = rows_of(models.supplier_totals(models.product_totals(lines.coalesce(1), products), lookup))
@@ -234,6 +256,7 @@ SQL_CHECKED = {
     jobs.supplier_revenue_share: models_sql.SUPPLIER_REVENUE_SHARE_SQL,
     jobs.revenue_by_category: models_sql.REVENUE_BY_CATEGORY_SQL,
     jobs.category_variants: models_sql.CATEGORY_VARIANTS_SQL,
+    jobs.returns_by_product: models_sql.RETURNS_BY_PRODUCT_SQL,
     jobs.revenue_reconciliation: models_sql.REVENUE_RECONCILIATION_SQL,
     jobs.products_without_supplier: models_sql.PRODUCTS_WITHOUT_SUPPLIER_SQL,
     jobs.orphan_line_revenue: models_sql.ORPHAN_LINE_REVENUE_SQL,
