@@ -91,18 +91,29 @@ def supplier_totals(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """Revenue per supplier name from product totals and the supplier lookup.
 
     Unordered; see :func:`top_selling_suppliers` for the ranked model.
+
+    Lookup rows are counted per (sku, name) with a map-side partial aggregate
+    before the join, so repeated lookup rows and a sku listed by many rows reach
+    the join as one row per pair; each pair credits the sku once per copy, as the
+    row-by-row join would.
     """
     per_sku = (
         totals.where(F.col("sku").isNotNull())
         .groupBy("sku")
         .agg(F.sum("total_revenue").alias("sku_revenue"))
     )
-    suppliers = lookup.select("sku", "supplier_name").where(F.col("sku").isNotNull())
+    name_skus = (
+        lookup.select("sku", "supplier_name")
+        .where(F.col("sku").isNotNull())
+        .groupBy("sku", "supplier_name")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    credited = F.col("sku_revenue") * F.col("copies").cast("decimal(10,0)")
     return (
-        per_sku.join(suppliers, "sku", "inner")
+        per_sku.join(name_skus, "sku", "inner")
         .groupBy("supplier_name")
         .agg(
-            F.coalesce(F.sum("sku_revenue"), F.lit(0))
+            F.coalesce(F.sum(credited), F.lit(0))
             .cast(SUPPLIER_REVENUE_TYPE)
             .alias("total_supplier_revenue")
         )
