@@ -151,6 +151,22 @@ def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     )
 
 
+def without_common_lines(documents: DataFrame) -> DataFrame:
+    """The documents with all their columns and their common lines dropped.
+
+    Documents without such lines stay as they are; of the others, ``n_chars``, if there, is
+    counted anew.
+    """
+    changed = F.col("n_dropped") > 0
+    new = {"text": F.col("kept"), "n_chars": F.length("kept")}
+    columns = []
+    for field in documents.schema:
+        old = F.col("document").getField(field.name)
+        value = F.when(changed, new[field.name].cast(field.dataType)).otherwise(old) if field.name in new else old
+        columns.append(value.alias(field.name))
+    return drop_common_lines(documents).select(columns)
+
+
 def line_digests(documents: DataFrame) -> DataFrame:
     """Per document: ``doc_id, n_lines`` (before dropping), ``n_dropped, kept_sha256``."""
     return drop_common_lines(documents.select("doc_id", "text")).select(

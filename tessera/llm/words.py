@@ -132,3 +132,40 @@ def shingles(text: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarra
         total += hashes[k : k + n]
     first = np.flatnonzero(text[:n] == text[size - 1 :])
     return first, mixed(total[first])
+
+
+class Encoder:
+    """Ids of many spans at once; equal spans are encoded once.
+
+    ``encode`` takes the strings of new spans and gives a list of ids for each.
+    """
+
+    def __init__(self, encode, remembered: int = 500_000):
+        self.encode, self.remembered, self.known = encode, remembered, {}
+
+    def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all spans in order, and how many each has."""
+        hashes, first, place = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        keys, raw = hashes.tolist(), data.tobytes()
+        new = [k for k, key in enumerate(keys) if key not in self.known]
+        if new:
+            begins, ends = start[first[new]].tolist(), end[first[new]].tolist()
+            made = self.encode([raw[a:b].decode() for a, b in zip(begins, ends)])
+            self.known.update((keys[k], np.array(ids, np.uint32).tobytes()) for k, ids in zip(new, made))
+        parts = [self.known[key] for key in keys]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        return gathered(np.frombuffer(b"".join(parts), np.uint32), sizes, place)
+
+
+def gathered(values: np.ndarray, sizes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of groups of ``sizes`` that stand side by side in ``values``, those at ``place``; and their sizes."""
+    n = sizes[place]
+    begin = (np.cumsum(sizes) - sizes)[place] - (np.cumsum(n) - n)
+    return values[np.repeat(begin, n) + np.arange(n.sum())], n
+
+
+def per_text(text: np.ndarray, sizes: np.ndarray, n_texts: int) -> np.ndarray:
+    """The summed sizes of each text's spans."""
+    return np.bincount(text, sizes, n_texts).astype(np.int64)
