@@ -1,22 +1,12 @@
-"""Connected components of suppliers linked through shared skus.
+"""Connected components, and suppliers grouped by the skus they share.
 
-Two supplier ids are linked when both supply the same non-null sku. Components
-are found by min-label propagation over the bipartite supplier-sku graph, all in
-DataFrame joins and aggregates:
-
-1. every supplier starts with its own id as label;
-2. each sku takes the smallest label of its suppliers (a partial aggregate, so a
-   sku with many suppliers is not gathered into one task);
-3. each supplier takes the smallest label among its skus and its own;
-4. labels jump to their label's label (shortcutting), which halves long chains
-   each round instead of shortening them by one hop;
-
-until no label changes. A supplier or sku holding a large share of the links is
-joined through a broadcast of its few label rows (found once, before the first
-round), so it never lands in one shuffle partition. Each round's labels are
-checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor be replaced
-without recomputing earlier rounds.
+Components are found by alternating two steps over the links until they stop changing. First
+every node tells its larger neighbours of the smallest node it knows, then its smaller ones.
+Each component ends as a star around its smallest node. The rounds grow with the logarithm of
+the longest chain, not with its length, and no group of nodes is ever gathered in one task: a
+step is an aggregate, which is combined before its shuffle, and a join, whose large partitions
+adaptive execution splits. Each round's links are checkpointed to the shared checkpoint folder,
+which cuts the lineage and lets a lost executor be replaced without repeating earlier rounds.
 """
 
 from __future__ import annotations
@@ -24,67 +14,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import flag_hot_split, hot_key_values
 from tessera.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
 
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """``larger, smaller`` links with each node's neighbours moved to the smallest node it knows."""
+    both = links.select(F.col("larger").alias("node"), F.col("smaller").alias("other")).unionByName(
+        links.select(F.col("smaller").alias("node"), F.col("larger").alias("other"))
+    )
+    known = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    upward = (
+        both.join(known, "node")
+        .where("other > node")
+        .select(F.col("other").alias("larger"), F.col("least").alias("smaller"))
+        .distinct()
+    )
+    least = upward.groupBy("larger").agg(F.min("smaller").alias("least"))
+    downward = upward.join(least, "larger").where("smaller > least").select(F.col("smaller").alias("larger"), "least")
+    return downward.unionByName(least).distinct().withColumnRenamed("least", "smaller")
 
-def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Components of the ``node`` values linked through shared non-null ``via`` values.
 
-    Returns ``(node, component, component_size)`` with ``component`` the smallest
-    node of the group in binary string order. Nodes with no shared link are
-    groups of one.
+def components(links: DataFrame) -> DataFrame:
+    """The component, named by its smallest node, of every node that ``links`` joins to another.
+
+    ``links`` has two columns of one ordered type. Links with null or from a node to itself
+    say nothing, so their nodes may be missing from the result ``node, component``.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = edges.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
+    ensure_checkpoint_dir(links.sparkSession)
+    one, other = (F.col(f"`{name}`") for name in links.columns)
     links = (
-        edges.where(F.col(node).isNotNull() & F.col(via).isNotNull())
-        .select(F.col(node).alias("node"), F.col(via).alias("via"))
+        links.where(one != other)
+        .select(F.greatest(one, other).alias("larger"), F.least(one, other).alias("smaller"))
         .distinct()
         .checkpoint()
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    hot_nodes = hot_key_values(links, "node")
-    hot_vias = hot_key_values(links, "via")
-    for _ in range(max_rounds):
-        via_labels = (
-            flag_hot_split(links, labels, "node", hot_values=hot_nodes)
-            .groupBy("via")
-            .agg(F.min("label").alias("via_label"))
-        )
-        from_links = (
-            flag_hot_split(links, via_labels, "via", hot_values=hot_vias)
-            .groupBy("node")
-            .agg(F.min("via_label").alias("link_label"))
-        )
-        proposed = labels.join(from_links, "node", "left").select(
-            "node", F.least("label", F.coalesce("link_label", "label")).alias("label")
-        )
-        parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        updated = (
-            proposed.join(parent, "label", "left")
-            .select("node", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("o"), "node")
-            .where(F.col("u.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("larger", "smaller"))).first()
+        if state == before or not state[0]:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias(node), F.col("label").alias("component"), "component_size"
+        before = state
+        links = _to_smallest(links).checkpoint()
+    stars = links.select(F.col("larger").alias("node"), F.col("smaller").alias("component"))
+    return stars.unionByName(links.select(F.col("smaller").alias("node"), F.col("smaller").alias("component")).distinct())
+
+
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
+    """Components of the ``node`` values linked through shared non-null ``via`` values.
+
+    Returns ``(node, component, component_size)`` with ``component`` the smallest
+    node of the group in binary string order. Nodes with no shared link are
+    groups of one.
+    """
+    pairs = edges.where(F.col(node).isNotNull()).select(F.col(node).alias("node"), F.col(via).alias("via")).distinct()
+    first = pairs.where(F.col("via").isNotNull()).groupBy("via").agg(F.min("node").alias("first"))
+    found = components(pairs.join(first, "via").select("node", "first"))
+    labels = (
+        pairs.select("node").distinct().join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(node), "component", "component_size")
 
 
 def sku_supplier_components(lookup: DataFrame) -> DataFrame:
