@@ -36,16 +36,34 @@ TOXIC_FROM = 0.3
 HELD_OUT = 2  # of four folds by document id
 
 
+class Table(NamedTuple):
+    """Log-likelihood ratios by place; a key that isn't the one that has its place has none."""
+
+    tags: np.ndarray
+    ratios: np.ndarray
+
+    def get(self, keys: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
+        tag, place = np.divmod(keys, PLACES)
+        return np.where(self.tags[place] == tag, self.ratios[place], missing)
+
+
 class Model(NamedTuple):
-    """Log-likelihood ratios by place of a run, and of a run not seen by place of its context."""
+    """Keys and ratios of the runs that have a place, and of contexts for runs that don't; and the curve."""
 
-    run_tags: np.ndarray
-    run_ratios: np.ndarray
-    context_tags: np.ndarray
-    context_ratios: np.ndarray
+    runs: tuple[np.ndarray, np.ndarray]
+    contexts: tuple[np.ndarray, np.ndarray]
     slope: float = 1.0
     middle: float = 0.0
 
+    def tables(self) -> tuple[Table, Table]:
+        """Both as tables. They are mostly empty, so every task makes its own."""
+        made = []
+        for keys, ratios in (self.runs, self.contexts):
+            table = Table(np.full(PLACES, -1, np.int32), np.zeros(PLACES, np.float32))
+            table.tags[keys % PLACES], table.ratios[keys % PLACES] = keys // PLACES, ratios
+            made.append(table)
+        return made[0], made[1]
+
 
 def fold(doc_id: Column) -> Column:
     """0 to 3, by a checksum of the id as text."""
@@ -86,14 +104,11 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("run", "part").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def _table(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-    """``key, ratio, n`` as arrays by place; a place's tag is the key without what the place says of it."""
+def _placed(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and ratios of ``key, ratio, n``, at most one for each place."""
     best = F.max_by(F.struct(key, "ratio"), F.struct("n", key))
     found = rows.groupBy(F.col(key) % PLACES).agg(best.alias("best")).select(f"best.{key}", "best.ratio").toPandas()
-    tags, ratios = np.full(PLACES, -1, np.int64), np.zeros(PLACES, np.float32)
-    keys = found[key].to_numpy(np.int64)
-    tags[keys % PLACES], ratios[keys % PLACES] = keys // PLACES, found["ratio"]
-    return tags, ratios
+    return found[key].to_numpy(np.int64), found["ratio"].to_numpy(np.float32)
 
 
 def learn_models(counts: DataFrame) -> Model:
@@ -119,22 +134,20 @@ def learn_models(counts: DataFrame) -> Model:
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{c}_total"), F.lit(1))
         return own + left_over(c) * F.col("shared")
 
-    runs = counts.join(contexts, "context").join(shared, "ending")
+    joined = counts.join(contexts, "context").join(shared, "ending")
     ratio = F.log(likelihood("toxic") / likelihood("ordinary")).cast("float")
-    run_table = _table(runs.select("run", ratio.alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("n")), "run")
+    runs = _placed(joined.select("run", ratio.alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("n")), "run")
     ratio = F.log(left_over("toxic") / left_over("ordinary")).cast("float")
     n = F.col("toxic_total") + F.col("ordinary_total")
-    return Model(*run_table, *_table(contexts.select("context", ratio.alias("ratio"), n.alias("n")), "context"))
+    return Model(runs, _placed(contexts.select("context", ratio.alias("ratio"), n.alias("n")), "context"))
 
 
-def evidence(texts: Texts, model: Model) -> np.ndarray:
+def evidence(texts: Texts, seen: Table, contexts: Table) -> np.ndarray:
     """The highest mean ratio over any stretch of each text; 0 for a text shorter than a run."""
     runs, whole = runs_of(texts)
-    tag, place = np.divmod(runs, PLACES)
-    ratios = np.where(model.run_tags[place] == tag, model.run_ratios[place], np.float32(np.nan))
+    ratios = seen.get(runs, np.float32(np.nan))
     unseen = np.flatnonzero(np.isnan(ratios))
-    tag, place = np.divmod(runs[unseen] >> 8, PLACES)
-    ratios[unseen] = np.where(model.context_tags[place] == tag, model.context_ratios[place], 0)
+    ratios[unseen] = contexts.get(runs[unseen] >> 8, 0)
     ratios[~whole] = 0
     # Said again within a stretch, a run is no new evidence.
     strong = np.flatnonzero(ratios > STRONG)
@@ -159,8 +172,9 @@ def score_texts(rows: DataFrame, model: Model) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        tables = model.tables()
         for batch in batches:
-            found = np.concatenate([evidence(texts, model) for texts in slices(batch.column("text"))] or [np.zeros(0)])
+            found = np.concatenate([evidence(texts, *tables) for texts in slices(batch.column("text"))] or [np.zeros(0)])
             score = 1 / (1 + np.exp(-np.clip(model.slope * (found - model.middle), -500, 500)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(found), pa.array(score)], names=["row", "evidence", "score"]
