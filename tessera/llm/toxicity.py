@@ -32,6 +32,8 @@ PLACES = 4_194_301
 #: At most so many labelled texts, chosen by a hash of their id, set the curve.
 MAX_CURVE_ROWS = 20_000
 TOXIC_FROM = 0.3
+#: Up to so many labels (some 50 MB) go to every task; with more, texts and labels are shuffled.
+MAX_SENT_LABELS = 2_000_000
 
 HELD_OUT = 2  # of four folds by document id
 
@@ -215,7 +217,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
         .select("doc_id", F.col("toxic").cast("long"), (part > HELD_OUT).cast("long").alias("part"))
     )
     texts = documents.select("doc_id", "text")
-    counts = stored(count_runs(texts.join(labels, "doc_id")), "character-runs")
+    sent = F.broadcast(labels) if labels.count() <= MAX_SENT_LABELS else labels
+    counts = stored(count_runs(texts.join(sent, "doc_id")), "character-runs")
     chosen = labels.where("part = 1").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MAX_CURVE_ROWS)
     rows = texts.join(F.broadcast(chosen), "doc_id").select(F.struct("toxic").alias("row"), "text")
     seen = score_texts(rows, learn_models(counts.where("part = 0"))).select("row.toxic", "evidence").toPandas()
