@@ -1,6 +1,6 @@
 """SentencePiece ids of texts, and texts of ids.
 
-A text is cut into words that carry a mark for the blank before them. The distinct new words of
+A text is cut into words, which carry a mark for the blank before them. The distinct new words of
 a batch are sorted, so that they form a trie when read in order, and every prefix is solved once:
 going down the trie, the best way to each place is kept, and the next word goes on from what it
 shares with the last. Models of the BPE kind have no scores that add up along a path. There a
@@ -40,6 +40,12 @@ class Pieces:
         self.surface = [b"" if s else name.replace(MARK, " ").encode() for name, s in zip(names, special)]
         for byte, k in self.bytes.items():
             self.surface[k] = bytes([byte])
+        #: Pairs of bytes that stand side by side in a piece, the first byte times 256 plus the second.
+        self.joined = np.zeros(1 << 16, bool)
+        for form in (MARK, " "):
+            for name in self.rank:
+                data = np.frombuffer(name.replace(MARK, form).encode(), np.uint8).astype(int)
+                self.joined[data[:-1] * 256 + data[1:]] = True
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
@@ -89,7 +95,7 @@ class Pieces:
         """The ids of each marked word."""
         out: list[list[int]] = [[] for _ in words]
         path: list[str] = [""]  # the last piece on the way to each place of the current word
-        before, endings, apart = "", self.endings, self.apart
+        before, ending, known = "", self.endings.get, self.apart.get
         for k in sorted(range(len(words)), key=words.__getitem__):
             word = words[k]
             shared = 0
@@ -101,13 +107,14 @@ class Pieces:
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, -1, -1):
                     piece = word[start:end]
-                    whole = endings.get(piece)
+                    whole = ending(piece)
                     if whole is None:  # no piece ends like this: a character that stands for its bytes
                         piece = word[end - 1]
                         break
                     if whole:
-                        pair = (path[start], piece)
-                        if apart[pair] if pair in apart else self.stay_apart(*pair):
+                        pair = path[start], piece
+                        fits = known(pair)
+                        if self.stay_apart(*pair) if fits is None else fits:
                             break
                 path.append(piece)
             ids, end = [], len(word)
@@ -119,16 +126,18 @@ class Pieces:
         return out
 
 
-def encode_slice(texts: Texts, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of a slice's texts, side by side, and how many each text has."""
+def encode_slice(texts: Texts, encoder: Encoder, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a slice's texts, side by side, and how many each text has.
+
+    Words end where no piece has the two characters side by side (see :attr:`Pieces.joined`).
+    """
     sizes = np.diff(texts.offsets)
     filled = np.flatnonzero(sizes)
     begins = texts.offsets[filled]
     data = np.insert(texts.data, begins, 0x20)  # a text starts like a word after a blank
     begins = begins + np.arange(len(filled))
-    blank = data == 0x20
-    starts = blank.copy()
-    starts[1:] &= ~blank[:-1]
+    starts = data & 0xC0 != 0x80
+    starts[1:] &= ~joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
     starts[begins] = True
     start = np.flatnonzero(starts)
     ids, n = encoder(data, start, np.append(start[1:], len(data)))
@@ -160,7 +169,7 @@ def encode_texts(documents: DataFrame, model_file: str | Path) -> DataFrame:
         encoder = Encoder(lambda words: pieces.encode_words([w.replace(" ", MARK) for w in words]))
         for batch in batches:
             for texts in slices(batch.column("text")):
-                ids, sizes = encode_slice(texts, encoder)
+                ids, sizes = encode_slice(texts, encoder, pieces.joined)
                 ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
                 columns = [
                     batch.column("doc_id").slice(texts.first, len(sizes)),

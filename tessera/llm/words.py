@@ -9,6 +9,7 @@ taken in slices of a few MB, which bounds memory whatever the batch holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -153,7 +154,9 @@ class Encoder:
         if new:
             begins, ends = start[first[new]].tolist(), end[first[new]].tolist()
             made = self.encode([raw[a:b].decode() for a, b in zip(begins, ends)])
-            self.known.update((keys[k], np.array(ids, np.uint32).tobytes()) for k, ids in zip(new, made))
+            flat = np.fromiter(chain.from_iterable(made), np.uint32).tobytes()
+            ends = [0, *accumulate(4 * len(ids) for ids in made)]
+            self.known.update((keys[k], flat[a:b]) for k, a, b in zip(new, ends, ends[1:]))
         parts = [self.known[key] for key in keys]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         return gathered(np.frombuffer(b"".join(parts), np.uint32), sizes, place)
