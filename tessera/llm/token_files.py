@@ -61,11 +61,11 @@ class _Coder:
             self.value = self.value << _ID_BITS | self.words[:, self.at[0]]
             self.at += 1
 
-    def place(self, blocks: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def place(self, blocks: np.ndarray | slice, total: np.ndarray) -> np.ndarray:
         """Where in ``total`` the next symbol of each block lies."""
         return np.minimum(self.value[blocks] // (self.range[blocks] // total), total - np.uint64(1))
 
-    def code(self, blocks: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
+    def code(self, blocks: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
         """Narrows each block's range to ``size`` parts of ``total`` from ``start`` on."""
         part = self.range[blocks] // total
         value, width = self.value[blocks], part * size
@@ -74,11 +74,13 @@ class _Coder:
         else:
             value = value + start * part
             over = np.flatnonzero(value >> np.uint64(48))
-            self.words[blocks[over], self.at[blocks[over]] - 1] += 1  # carried on when the block is done
-            value[over] &= np.uint64((1 << 48) - 1)
+            if len(over):
+                own = over if isinstance(blocks, slice) else blocks[over]
+                self.words[own, self.at[own] - 1] += 1  # carried on when the block is done
+                value[over] &= np.uint64((1 << 48) - 1)
         short = np.flatnonzero(width <= _LOW)
         if len(short):
-            own = blocks[short]
+            own = short if isinstance(blocks, slice) else blocks[short]
             if self.reads:
                 value[short] = value[short] << _ID_BITS | self.words[own, self.at[own]]
             else:
@@ -103,65 +105,74 @@ class _Coder:
 def _run(coder: _Coder, ids: np.ndarray, sizes: np.ndarray) -> None:
     """Codes ``ids``, a row for each block, or fills them in; longer blocks come first."""
     blocks = len(sizes)
-    after_one = np.full((blocks, _SLOTS), _NONE, np.uint16)
-    after_two = np.full((blocks, _SLOTS), _NONE, np.uint16)
-    trust = np.zeros((blocks, _SLOTS), np.int8)  # in what follows two ids: how often it was right, up to 3
-    weights = np.ones((blocks, 5, 4), np.int64) * [6, 3, 6, 3]
-    first_seen = np.zeros((blocks, _NONE), np.uint16)  # where an id's run begins in ``seen``
-    seen = run_end = np.zeros((blocks, 0), np.uint16)
+    # Tables lie flat, a stretch for each block, as single places are found faster so.
+    after_one = np.full(blocks * _SLOTS, _NONE, np.int32)
+    after_two = np.full(blocks * _SLOTS, _NONE, np.int32)  # and, from bit 16 on, how often it was right, up to 3
+    weights = np.tile(np.array([6, 3, 6, 3]), blocks * 5)
+    first_seen = np.zeros(blocks * _NONE, np.uint16)  # where an id's run begins in ``seen``
+    seen = run_end = np.zeros(0, np.uint16)
+    n_seen = 0
+    block = np.arange(blocks)
     one, two = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-    everyone = np.arange(blocks)
     for at in range(int(sizes.max(initial=0))):
-        rows = everyone[: np.searchsorted(-sizes, -at, "left")]
-        n = len(rows)
+        n = int(np.searchsorted(-sizes, -at, "left"))
+        every = slice(0, n)
         if at and (at % _COUNTED == 0 or at in (64, 256)):
-            seen = np.sort(ids[:, :at], axis=1)
-            new = np.ones(seen.shape, bool)
-            new[:, 1:] = seen[:, 1:] != seen[:, :-1]
-            row, begin = np.nonzero(new)
-            first_seen[row, seen[row, begin]] = begin
-            run_end = np.zeros(seen.shape, np.uint16)
-            run_end[row, begin] = np.append(np.where(row[1:] == row[:-1], begin[1:], at), at) if len(row) else 0
-        one, two = one[:n], two[:n]
-        slot_one, slot_two = one % _SLOTS, (one * 40503 + two * 30011 >> 4) % _SLOTS
-        guess_two, guess_one = after_two[rows, slot_two], after_one[rows, slot_one]
-        state = np.where(guess_two == _NONE, 4, trust[rows, slot_two])
-        weight = weights[rows, state]
-        ends = weight.cumsum(1)
-        total = ends[:, 3].astype(np.uint64)
+            ordered, n_seen = np.sort(ids[:, :at], axis=1), at
+            new = np.ones(ordered.shape, bool)
+            new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+            seen, begin = ordered.reshape(-1), np.flatnonzero(new)
+            first_seen[begin // at * _NONE + seen[begin]] = begin % at
+            run_end = np.zeros(len(seen), np.uint16)
+            run_end[begin] = (np.append(begin[1:], len(seen)) - 1) % at + 1
+        if n < len(block):
+            block, one, two = block[:n], one[:n], two[:n]
+        slot_one = block * _SLOTS + one % _SLOTS
+        slot_two = block * _SLOTS + (one * 40503 + two * 30011 >> 4) % _SLOTS
+        guess_one, known_two = after_one.take(slot_one), after_two.take(slot_two)
+        guess_two, trust = known_two & _NONE, known_two >> 16
+        state = np.where(guess_two == _NONE, 4, trust)
+        weight = (block * 5 + state) * 4
+        first = weights.take(weight)
+        second = first + weights.take(weight + 1)
+        third = second + weights.take(weight + 2)
+        total = third + weights.take(weight + 3)
         if coder.reads:
-            way = (coder.place(rows, total)[:, None].astype(np.int64) >= ends).sum(1)
+            place = coder.place(every, total.view(np.uint64)).view(np.int64)
+            way = (place >= first).astype(np.int64) + (place >= second) + (place >= third)
             now = np.where(way == FIRST, guess_two, guess_one)
         else:
-            now = ids[:n, at]
-            begin = first_seen[rows, now].astype(np.int64)
-            known = seen[rows, np.minimum(begin, seen.shape[1] - 1)] == now if seen.shape[1] else np.zeros(n, bool)
-            way = np.where(known, SEEN, NEW)
+            now = ids[:n, at].astype(np.int32)
+            way = np.full(n, NEW)
+            if n_seen:
+                begin = first_seen.take(block * _NONE + now)
+                way[seen.take(block * n_seen + np.minimum(begin, n_seen - 1)) == now] = SEEN
             way[guess_one == now] = SECOND
             way[guess_two == now] = FIRST
-        size = weight[rows, way]
-        coder.code(rows, (ends[rows, way] - size).astype(np.uint64), size.astype(np.uint64), total)
+        size = weights.take(weight + way)
+        start = np.choose(way, (first, second, third, total)) - size
+        coder.code(every, start.view(np.uint64), size.view(np.uint64), total.view(np.uint64))
         for kind in (SEEN, NEW):
-            own = rows[way == kind]
+            own = np.flatnonzero(way == kind)
             if not len(own):
                 continue
-            total = np.full(len(own), seen.shape[1] if kind == SEEN else _NONE, np.uint64)
+            whole = np.uint64(n_seen if kind == SEEN else _NONE)
             if coder.reads:
-                place = coder.place(own, total).astype(np.int64)
-                now[own] = seen[own, place] if kind == SEEN else place
-            start, size = now[own].astype(np.int64), 1
+                place = coder.place(own, whole).view(np.int64)
+                now[own] = seen.take(own * n_seen + place) if kind == SEEN else place
+            start, size = now[own].astype(np.int64), np.uint64(1)
             if kind == SEEN:
-                start = first_seen[own, start].astype(np.int64)
-                size = run_end[own, start] - start
-            coder.code(own, start.astype(np.uint64), np.asarray(size, np.uint64) + np.zeros(len(own), np.uint64), total)
+                start = first_seen.take(own * _NONE + start).astype(np.int64)
+                size = (run_end.take(own * n_seen + start) - start).view(np.uint64)
+            coder.code(own, start.view(np.uint64), size, whole)
         if coder.reads:
             ids[:n, at] = now
-        weights[rows, state, way] += 24
-        full = np.flatnonzero(weights[rows, state, way] > 6000)
-        weights[full, state[full]] = weights[full, state[full]] // 2 + 1
-        right = guess_two == now
-        trust[rows, slot_two] = np.where(right, np.minimum(trust[rows, slot_two] + 1, 3), 0)
-        after_two[rows, slot_two], after_one[rows, slot_one] = now, now
+        grown = weights.take(weight + way) + 24
+        weights[weight + way] = grown
+        for full in weight[grown > 6000]:
+            weights[full : full + 4] = weights[full : full + 4] // 2 + 1
+        after_two[slot_two] = np.where(guess_two == now, now | np.minimum(trust + 1, 3) << 16, now)
+        after_one[slot_one] = now
         one, two = now.astype(np.int64), one
 
 
