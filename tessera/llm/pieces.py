@@ -24,6 +24,7 @@ from tessera.llm.words import Encoder, Texts, gathered, per_text, slices
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+REMEMBERED_PAIRS = 300_000
 
 
 class Pieces:
@@ -83,6 +84,8 @@ class Pieces:
         """
         pair = (left, right)
         if pair not in self.apart:
+            if len(self.apart) >= REMEMBERED_PAIRS:
+                self.apart.clear()
             # Merges go by rank, of equal ones the first in the text.
             self.apart[pair] = left not in self.rank or not any(
                 (rank := self.rank.get(a + b, np.inf)) < until_a and rank <= until_b and rank < np.inf

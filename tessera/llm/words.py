@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -141,7 +141,7 @@ class Encoder:
     ``encode`` takes the strings of new spans and gives a list of ids for each.
     """
 
-    def __init__(self, encode, remembered: int = 500_000):
+    def __init__(self, encode, remembered: int = 350_000):
         self.encode, self.remembered, self.known = encode, remembered, {}
 
     def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
