@@ -150,12 +150,25 @@ class Warehouse:
         if self.has_ref(ref):
             raise StageError(f"ref {ref!r} already exists")
         self._check_root(from_ref)
-        sources = {t: self.state(from_ref, t) for t in self.tables(from_ref)}
+        sources = {t: self._present(t, self.state(from_ref, t).loads) for t in self.tables(from_ref)}
         self.create_ref(ref)
-        for table, st in sources.items():
-            self._define(ref, table, st.loads, st.loads)
+        for table, loads in sources.items():
+            self._define(ref, table, loads, loads)
         return ref
 
+    def _present(self, table: str, loads: tuple[str, ...]) -> tuple[str, ...]:
+        """``loads`` with each folder of batches replaced by the batches that are in it now, so
+        that what a stage sees stays as it was when streams go on."""
+        found: list[str] = []
+        for load in loads:
+            if not load.endswith("/*"):
+                found.append(load)
+                continue
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir(table)}/{load}")
+            files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+            found += sorted(f"{load[:-2]}/{status.getPath().getName()}" for status in files.globStatus(path))
+        return tuple(found)
+
     def publish(self, ref: str, into: str = MAIN) -> list[str]:
         """Make ``ref``'s changed tables current in ``into``; returns the tables published.
 
@@ -168,7 +181,7 @@ class Warehouse:
             if st.loads != st.base:
                 changed[table] = st
         for table, st in changed.items():
-            current = self.state(into, table).loads if self.has_table(into, table) else None
+            current = self._present(table, self.state(into, table).loads) if self.has_table(into, table) else None
             if current != st.base:
                 raise PublishConflict(
                     f"{into!r} changed table {table!r} after stage {ref!r} was opened; publish refused"
@@ -206,14 +219,15 @@ class Warehouse:
         load_id = self._write_load(table, df.select(*[df[c].cast(current.schema[c].dataType) for c in current.columns]))
         self._define(ref, table, st.loads + (load_id,), st.base)
 
-    def attach_batches(self, ref: str, table: str, folder: str, schema: T.StructType) -> str:
+    def attach_batches(self, ref: str, table: str, folder: str, schema: T.StructType, replace: bool = False) -> str:
         """Add a folder of per-batch loads to ``table`` in ``ref`` (creating the table if needed).
 
         The folder holds one sub-folder per batch, each written with
         :meth:`write_batch`; the table reads its earlier loads plus every batch,
         however many there are, through one glob. An empty first batch gives the
         folder its schema before any data arrives. Used by streaming sinks and by
-        loads that append landing files in slices. Returns the folder.
+        loads that append landing files in slices. With ``replace``, a new folder takes the
+        place of all earlier loads. Returns the folder.
         """
         _check_name("table", table)
         location = f"{self.table_dir(table)}/{folder}"
@@ -223,7 +237,8 @@ class Warehouse:
             if [f.name for f in schema.fields] != current.columns:
                 raise StageError(f"columns {schema.fieldNames()} do not match table {table!r} columns {current.columns}")
             st = self.state(ref, table)
-            loads, base = (st.loads if glob in st.loads else st.loads + (glob,)), st.base
+            earlier = () if replace else st.loads
+            loads, base = (st.loads if glob in st.loads else earlier + (glob,)), st.base
         else:
             loads, base = (glob,), None
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{location}/start")

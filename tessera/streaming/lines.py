@@ -21,6 +21,7 @@ one batch costs in proportion to what arrived, not to the table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def line_file_stream(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     pattern: str = ROUTE_PATTERN,
     mirror: tuple[str, str] | None = None,
-    max_file_age: str = "30d",
+    max_file_age: str = "36500d",
 ) -> DataFrame:
     """Rows of landing files under ``zone`` routed to ``table``, as they arrive.
 
@@ -63,10 +64,8 @@ def line_file_stream(
     mirror of the listed objects, ``mirror = (location_prefix, path_prefix)``
     turns a file's location back into its listed path.
 
-    The source remembers the files it has taken for ``max_file_age`` behind the
-    newest one, which bounds the file log kept on the driver however long the
-    stream runs. Object stores stamp a file when it is uploaded, so a file that
-    arrives late is still new to the stream.
+    Files of any age are taken. Only a smaller ``max_file_age`` leaves out files whose
+    time lies that far behind the newest one; it bounds the log of files already taken.
     """
     stream = (
         spark.readStream.format("csv")
@@ -95,6 +94,12 @@ def _run(query, trigger: dict | None) -> StreamingQuery:
     return query.trigger(**trigger).start()
 
 
+def _batch_folder(kind: str, ref: str, checkpoint: str) -> str:
+    """The folder of one query's batches: a query that goes on from its checkpoint finds it again,
+    and no other query writes there."""
+    return f"{kind}-{ref}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+
+
 def start_line_ingest(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -105,7 +110,7 @@ def start_line_ingest(
 ) -> StreamingQuery:
     """Append streamed line rows (with ``source_path``) to ``table`` in ``ref``, one load per batch."""
     schema = T.StructType(lines.schema.fields)
-    location = warehouse.attach_batches(ref, table, "stream", schema)
+    location = warehouse.attach_batches(ref, table, _batch_folder("stream", ref, checkpoint), schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         warehouse.write_batch(location, batch_id, batch)
@@ -123,7 +128,7 @@ def _start_updates(
     updates: DataFrame, warehouse: Warehouse, ref: str, table: str, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
     schema = T.StructType(updates.schema.fields + [T.StructField("batch_id", T.LongType())])
-    location = warehouse.attach_batches(ref, table, "updates", schema)
+    location = warehouse.attach_batches(ref, table, _batch_folder("updates", ref, checkpoint), schema, replace=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         warehouse.write_batch(location, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import uuid
 from decimal import Decimal
@@ -122,3 +124,32 @@ def test_running_orphan_lines_equal_batch_report(spark, workdir):
     batch = models.orphan_line_revenue(batch_lines, products)
     assert batch.columns == streams.orphan_lines(wh, MAIN).columns
     assert same_rows(rows_of(streams.orphan_lines(wh, MAIN)), rows_of(batch))
+
+
+def test_streams_of_two_refs_and_stages_stay_apart(spark, workdir):
+    from pyspark.sql import types as T
+
+    from tessera.plans.staging import PublishConflict, Warehouse
+    from tessera.streaming.lines import _batch_folder
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    warehouse = Warehouse(spark, f"{workdir}/warehouse", "apart")
+
+    def add(ref, checkpoint, batch, value):
+        folder = warehouse.attach_batches(ref, "lines", _batch_folder("stream", ref, checkpoint), schema)
+        warehouse.write_batch(folder, batch, spark.createDataFrame([(value,)], schema))
+
+    def ids(ref):
+        spark.catalog.refreshTable(warehouse.qualified(ref, "lines"))
+        return sorted(r.id for r in warehouse.read(ref, "lines").collect())
+
+    warehouse.create_ref("main")
+    add("main", "a", 0, 1)
+    warehouse.open_stage("dev")
+    add("main", "a", 1, 2)
+    add("dev", "a", 0, 9)
+    add("main", "b", 0, 3)  # a new checkpoint keeps what the old one wrote
+    assert (ids("main"), ids("dev")) == ([1, 2, 3], [1, 9])
+    with pytest.raises(PublishConflict):
+        warehouse.publish("dev")
+    assert ids("main") == [1, 2, 3]
