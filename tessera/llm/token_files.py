@@ -42,6 +42,10 @@ _LOW = np.uint64((1 << 32) - 1)
 
 FIRST, SECOND, SEEN, NEW = range(4)
 
+_LETTER, _SIGN = (np.isin(np.arange(256), np.frombuffer(x, np.uint8)) for x in (
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~",
+))
+
 
 class _Coder:
     """Range coding of one symbol for many blocks at once: 48 bits at a time, 16 go out or come in."""
@@ -206,7 +210,8 @@ def decompress(blocks: list[bytes], n_ids: int) -> np.ndarray:
 def _word_starts(texts: Texts) -> np.ndarray:
     """First bytes of stretches that the tokenizer splits as it splits the whole text.
 
-    It always starts anew at a single blank between two characters that aren't blank.
+    It always starts anew at a single blank between two characters that aren't blank, after a
+    single line break, and at a sign after a letter, but for an apostrophe.
     """
     data = texts.data
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D)) | ((data >= 0x1C) & (data <= 0x1F))
@@ -217,6 +222,9 @@ def _word_starts(texts: Texts) -> np.ndarray:
     cut[:-1] &= ~(blank | lead)[1:]
     cut[2:] &= ~(lead[:-2] & (data[1:-1] >= 0x80))
     cut[3:] &= ~(lead[:-3] & (data[1:-2] >= 0x80) & (data[2:-1] >= 0x80))
+    solid = ~blank & (data < 0x80)
+    cut[2:] |= (data[1:-1] == 0x0A) & solid[:-2] & solid[2:]
+    cut[1:] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
     cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
     return np.flatnonzero(cut)
 
