@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # so ``x.csv.bak`` routes to ``x`` and ``x.v2.csv`` to ``x.v2``.
 ROUTE_PATTERN = r"demo-data-\d{4}-\d{2}-\d{2}-(.*?)\.csv"
 
+# The same for deliveries that may come in either format; the second capture is the format.
+DELIVERY_PATTERN = r"demo-data-\d{4}-\d{2}-\d{2}-(.*?)\.(csv|parquet)"
+
 
 def route(path: Column | str, pattern: str = ROUTE_PATTERN) -> Column:
     """Table name captured from a landing path, or null when nothing (or nothing but

@@ -14,19 +14,20 @@ Storage is plain Parquet in write-once load folders; the catalog is Spark's own.
   either side stay invisible to the other.
 * Publishing checks that ``main`` still has, for every table the stage changed,
   the loads the stage started from, and only then repoints ``main``'s views.
-  No data is copied.
+  No data is copied. If repointing breaks off partway, the views already changed
+  are put back.
 
-Limits: publishing repoints one view per table, so it is not atomic across
-tables (all writes and audits finish before the first repoint, and a conflict is
-detected before any); the conflict check assumes one publisher at a time; views
-outlive the application only with a persistent metastore; superseded load
-folders are not reclaimed.
+Limits: a reader may see some tables repointed before others while a publish
+runs; a driver that dies between two views leaves both states; the conflict check
+assumes one publisher at a time; views outlive the application only with a
+persistent metastore; superseded load folders are not reclaimed.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ class PublishConflict(RuntimeError):
     """Raised when ``main`` changed a table after the stage being published was opened."""
 
 
+class PublishFailed(RuntimeError):
+    """Raised when publishing broke off partway; every table is as it was before. The cause is chained."""
+
+
 class StageError(RuntimeError):
     """Raised for a missing stage or table, or an invalid name."""
 
@@ -144,6 +149,21 @@ class Warehouse:
             f"AS SELECT * FROM parquet.`{self.table_dir(table)}/{source}`"
         )
 
+    def _repoint(self, targets: Mapping[tuple[str, str], TableState]) -> None:
+        """Give each ``(ref, table)`` its new state; if one fails, all get back what they had."""
+        before: dict[tuple[str, str], TableState | None] = {}
+        try:
+            for (ref, table), new in targets.items():
+                before[ref, table] = self.state(ref, table) if self.has_table(ref, table) else None
+                self._define(ref, table, new.loads, new.base)
+        except Exception:
+            for (ref, table), old in reversed(before.items()):
+                if old is None:
+                    self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(ref, table)}")
+                else:
+                    self._define(ref, table, old.loads, old.base)
+            raise
+
     # -- stages ------------------------------------------------------------
     def open_stage(self, ref: str, from_ref: str = MAIN) -> str:
         """Open ``ref`` from ``from_ref``'s current tables; writes in either stay apart."""
@@ -173,7 +193,9 @@ class Warehouse:
         """Make ``ref``'s changed tables current in ``into``; returns the tables published.
 
         Refused with :class:`PublishConflict`, leaving ``into`` unchanged, when
-        ``into`` changed any of those tables after ``ref`` was opened.
+        ``into`` changed any of those tables after ``ref`` was opened. An error
+        partway puts back every table and raises :class:`PublishFailed`; the same
+        stage can then be published again.
         """
         changed = {}
         for table in self.tables(ref):
@@ -187,10 +209,13 @@ class Warehouse:
                     f"{into!r} changed table {table!r} after stage {ref!r} was opened; publish refused"
                 )
         self.create_ref(into)
-        for table, st in changed.items():
-            self._define(into, table, st.loads, self.state(into, table).base if self.has_table(into, table) else None)
-        for table, st in changed.items():
-            self._define(ref, table, st.loads, st.loads)
+        bases = {t: self.state(into, t).base if self.has_table(into, t) else None for t in changed}
+        targets = {(into, t): TableState(st.loads, bases[t]) for t, st in changed.items()}
+        targets |= {(ref, t): TableState(st.loads, st.loads) for t, st in changed.items()}
+        try:
+            self._repoint(targets)
+        except Exception as exc:
+            raise PublishFailed(f"publishing {ref!r} into {into!r} failed, nothing published: {exc}") from exc
         return sorted(changed)
 
     # -- data --------------------------------------------------------------
@@ -201,10 +226,18 @@ class Warehouse:
 
     def replace(self, ref: str, table: str, df: DataFrame) -> None:
         """Store ``df`` as ``table`` in ``ref`` in place of its previous contents."""
-        _check_name("table", table)
-        base = self.state(ref, table).base if self.has_table(ref, table) else None
-        load_id = self._write_load(table, df)
-        self._define(ref, table, (load_id,), base)
+        self.replace_all(ref, {table: df})
+
+    def replace_all(self, ref: str, frames: Mapping[str, DataFrame]) -> None:
+        """Store each frame as its table in ``ref``. All are written before the first table
+        changes, so a failed write leaves every table as it was."""
+        targets = {}
+        for table in frames:
+            _check_name("table", table)
+        for table, df in frames.items():
+            base = self.state(ref, table).base if self.has_table(ref, table) else None
+            targets[ref, table] = TableState((self._write_load(table, df),), base)
+        self._repoint(targets)
 
     def create_empty(self, ref: str, table: str, schema: T.StructType) -> None:
         """Create or replace ``table`` with ``schema`` and no rows."""

@@ -13,8 +13,11 @@ load keeps only the last file of each table; an appending load takes them all.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
+import pandas as pd
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -218,6 +221,13 @@ def _with_listing_paths(spark: SparkSession, rows: DataFrame, pairs: list[tuple[
     return rows.join(index, "_file", "left").withColumn(path_column, listed)
 
 
+def compared_names(spark: SparkSession, names: Iterable[str]) -> list[str]:
+    """Column names as headers are compared: exactly, or ignoring case unless
+    ``spark.sql.caseSensitive`` is on, which is also the CSV reader's own rule."""
+    exact = (spark.conf.get("spark.sql.caseSensitive", "false") or "false").lower() == "true"
+    return [n if exact else n.lower() for n in names]
+
+
 def _value_fails(raw: Column, dtype: T.DataType) -> Column:
     """True when a non-null CSV field would not parse as ``dtype`` under the landing options.
 
@@ -235,7 +245,7 @@ def _value_fails(raw: Column, dtype: T.DataType) -> Column:
 def vet_landing_files(
     spark: SparkSession,
     files: DataFrame,
-    schemas: dict[str, T.StructType],
+    schemas: Mapping[str, T.StructType],
 ) -> DataFrame:
     """Check loadable landing files before any table is written.
 
@@ -254,7 +264,6 @@ def vet_landing_files(
     a task); the per-file sums run with map-side partial aggregation, and the
     header's own counts are subtracted, so no file is gathered into one task.
     """
-    case_sensitive = (spark.conf.get("spark.sql.caseSensitive", "false") or "false").lower() == "true"
     reports = []
     for table, schema in schemas.items():
         pairs = file_locations(files.where(F.col("table_name") == table))
@@ -291,9 +300,10 @@ def vet_landing_files(
             F.sum("_bad").alias("_bad_values"),
             F.min_by(F.struct("_fields", "_is_malformed", "_bad"), "_header_order").alias("_head"),
         )
-        expected = F.array(*[F.lit(n if case_sensitive else n.lower()) for n in names])
+        expected = F.array(*[F.lit(n) for n in compared_names(spark, names)])
         header_fields = F.col("_head._fields")
-        compared = header_fields if case_sensitive else F.transform(header_fields, lambda v: F.lower(v))
+        exact = compared_names(spark, ["A"]) == ["A"]
+        compared = header_fields if exact else F.transform(header_fields, lambda v: F.lower(v))
         header_ok = (F.col("_head._is_malformed") == 0) & F.coalesce(compared == expected, F.lit(False))
         report = _with_listing_paths(spark, per_file, pairs, "path").select(
             "path",
@@ -318,6 +328,46 @@ VETTING_REPORT = (
 )
 
 
+def _arrow_type(dtype: T.DataType) -> str:
+    """The name Arrow gives the column type of a Parquet file that holds ``dtype``."""
+    if isinstance(dtype, T.DecimalType):
+        return f"decimal128({dtype.precision}, {dtype.scale})"
+    return {"bigint": "int64", "int": "int32"}.get(dtype.simpleString(), dtype.simpleString())
+
+
+def misfit_parquet_files(spark: SparkSession, files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Parquet files ``(path, location)`` whose columns are not exactly those of ``schema``.
+
+    Returns ``path`` and ``columns`` (names with types, as found). Order does not matter; a
+    missing or extra column or another type does. Tasks read only the files' footers.
+    """
+    wanted = {f.name: _arrow_type(f.dataType) for f in schema.fields}
+
+    def misfits(batches):
+        for batch in batches:
+            found = []
+            for path, location in zip(batch["path"], batch["location"]):
+                system, name = pafs.FileSystem.from_uri(location)
+                columns = [(c.name, str(c.type)) for c in pq.read_schema(name, filesystem=system)]
+                if len(columns) != len(wanted) or dict(columns) != wanted:
+                    found.append((path, ", ".join(f"{n} {t}" for n, t in columns)))
+            yield pd.DataFrame(found, columns=["path", "columns"])
+
+    return files.select("path", _location(files).alias("location")).mapInPandas(misfits, "path string, columns string")
+
+
+def read_parquet_deliveries(
+    spark: SparkSession, files: DataFrame, schema: T.StructType, path_column: str = "source_path"
+) -> DataFrame:
+    """Rows of Parquet deliveries ``(path, location)``, columns matched by name, tagged with their path."""
+    pairs = file_locations(files)
+    if not pairs:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(path_column, T.StringType())]))
+    rows = spark.read.schema(schema).parquet(*sorted({loc for _, loc in pairs}))
+    rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+    return _with_listing_paths(spark, rows, pairs, path_column).select(*schema.fieldNames(), path_column)
+
+
 def read_landing_parquet(spark: SparkSession, locations: Sequence[str] | str) -> DataFrame:
     """Read Parquet landing objects unchanged: every row and column, types as written."""
     return spark.read.parquet(*([locations] if isinstance(locations, str) else list(locations)))

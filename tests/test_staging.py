@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans.staging import MAIN, PublishConflict, StageError, Warehouse
+from tessera.plans.staging import MAIN, PublishConflict, PublishFailed, StageError, Warehouse
 
 
 @pytest.fixture
@@ -103,3 +103,32 @@ def test_refs_lists_main_and_stages(spark, wh):
     wh.replace(MAIN, "t", _df(spark, 1))
     wh.open_stage("dev", MAIN)
     assert wh.refs() == ["dev", MAIN]
+
+
+def test_a_publish_that_breaks_off_leaves_every_table_as_it_was(spark, wh, monkeypatch):
+    wh.replace_all(MAIN, {"a": _df(spark, 3), "c": _df(spark, 3)})
+    wh.open_stage("s", MAIN)
+    wh.replace_all("s", {"a": _df(spark, 5), "b": _df(spark, 5), "c": _df(spark, 5)})
+    define = Warehouse._define
+
+    def failing(self, ref, table, loads, base):
+        if (ref, table) == (MAIN, "c") and not failed:
+            failed.append(table)
+            raise OSError("catalog lost")
+        define(self, ref, table, loads, base)
+
+    failed = []
+    monkeypatch.setattr(Warehouse, "_define", failing)
+    with pytest.raises(PublishFailed, match="catalog lost"):
+        wh.publish("s", MAIN)
+    assert {t: wh.read(MAIN, t).count() for t in wh.tables(MAIN)} == {"a": 3, "c": 3}
+    assert wh.publish("s", MAIN) == ["a", "b", "c"]
+    assert {t: wh.read(MAIN, t).count() for t in wh.tables(MAIN)} == {"a": 5, "b": 5, "c": 5}
+
+
+def test_a_failed_write_changes_no_table(spark, wh):
+    wh.replace_all(MAIN, {"a": _df(spark, 3), "b": _df(spark, 3)})
+    bad = _df(spark, 2).withColumn("v", F.raise_error(F.lit("bad row")).cast("long"))
+    with pytest.raises(Exception, match="bad row"):
+        wh.replace_all(MAIN, {"a": _df(spark, 9), "b": bad})
+    assert (wh.read(MAIN, "a").count(), wh.read(MAIN, "b").count()) == (3, 3)
