@@ -7,10 +7,10 @@ earlier attempt, so a query stopped at any point and restarted from the same
 checkpoint ends as if every file had been read exactly once.
 
 * :func:`start_line_ingest` appends the rows of each new file to a staged table.
-* :func:`start_product_revenue` keeps product units and revenue up to date.
-* :func:`start_supplier_revenue` keeps supplier revenue up to date.
+* :func:`start_key_totals` keeps lines, units and revenue per product key up to date.
+  :func:`product_revenue`, :func:`supplier_revenue` and :func:`orphan_lines` are read from
+  that one table, so no streamed line is ever joined.
 * :func:`start_line_audit` keeps the null-revenue and repeated-id audits up to date.
-* :func:`start_orphan_lines` counts lines whose product key matches no product.
 
 The running totals are streaming aggregations in update mode: state holds one
 row per group in the state store, each micro-batch emits only the groups it
@@ -137,110 +137,53 @@ def _start_updates(
     return _run(query, trigger)
 
 
-PRODUCT_VALUES = ["total_units_sold", "total_revenue"]
+KEY_TOTALS = "line_totals_by_key"
+KEY_VALUES = ["line_count", "order_quantity", "line_total"]
 
 
-def start_product_revenue(
+def start_key_totals(
     lines: DataFrame,
-    products: DataFrame,
     warehouse: Warehouse,
     ref: str,
     checkpoint: str,
-    table: str = "product_revenue_updates",
+    table: str = KEY_TOTALS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Running product totals: streamed lines joined to the fixed product rows, summed per
-    (customer_product_id, product_name, sku, category_name). Read them with
-    :func:`product_revenue`."""
-    attributes = products.select(*models.PRODUCT_GROUP).where(F.col(models.KEY).isNotNull())
-    paired = lines.select(models.KEY, "order_quantity", "line_total").join(attributes, models.KEY, "inner")
-    totals = paired.groupBy(*models.PRODUCT_GROUP).agg(
-        F.sum("order_quantity").alias("total_units_sold"), F.sum("line_total").alias("total_revenue")
-    )
-    return _start_updates(totals, warehouse, ref, table, checkpoint, trigger)
-
-
-def product_revenue(warehouse: Warehouse, ref: str, table: str = "product_revenue_updates") -> DataFrame:
-    """Current product totals kept by :func:`start_product_revenue`."""
-    current = latest_versions(warehouse.read(ref, table), models.PRODUCT_GROUP, PRODUCT_VALUES)
-    return current.select(
-        *models.PRODUCT_GROUP,
-        *[F.col(c).cast(models.UNITS_TYPE).alias(c) for c in PRODUCT_VALUES],
-    )
-
-
-def start_supplier_revenue(
-    lines: DataFrame,
-    products: DataFrame,
-    lookup: DataFrame,
-    warehouse: Warehouse,
-    ref: str,
-    checkpoint: str,
-    table: str = "supplier_revenue_updates",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Running supplier totals: each streamed line's revenue credited to every lookup row of
-    its products' sku, summed per supplier name. Read them with :func:`supplier_revenue`.
+    """Running number of lines, units and revenue per product key (null is one key).
 
-    Supplier totals are linear in the lines, so crediting each batch's lines and
-    summing in state equals the model over the whole table.
+    A key that holds many lines is summed per task first and takes one row of state.
     """
-    attributes = products.select(models.KEY, "sku").where(F.col(models.KEY).isNotNull() & F.col("sku").isNotNull())
-    suppliers = lookup.select("sku", "supplier_name").where(F.col("sku").isNotNull())
-    credited = (
-        lines.select(models.KEY, "line_total")
-        .join(attributes, models.KEY, "inner")
-        .join(suppliers, "sku", "inner")
+    totals = lines.groupBy(models.KEY).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("order_quantity").alias("order_quantity"),
+        F.sum("line_total").alias("line_total"),
     )
-    totals = credited.groupBy("supplier_name").agg(F.sum("line_total").alias("revenue"))
     return _start_updates(totals, warehouse, ref, table, checkpoint, trigger)
 
 
-def supplier_revenue(warehouse: Warehouse, ref: str, table: str = "supplier_revenue_updates") -> DataFrame:
-    """Current supplier totals kept by :func:`start_supplier_revenue` (0 when all revenue is null)."""
-    current = latest_versions(warehouse.read(ref, table), ["supplier_name"], ["revenue"])
-    return current.select(
-        "supplier_name",
-        F.coalesce(F.col("revenue"), F.lit(0)).cast(models.SUPPLIER_REVENUE_TYPE).alias("total_supplier_revenue"),
-    )
+def key_totals(warehouse: Warehouse, ref: str, table: str = KEY_TOTALS) -> DataFrame:
+    """Current totals per product key kept by :func:`start_key_totals`."""
+    return latest_versions(warehouse.read(ref, table), [models.KEY], KEY_VALUES)
 
 
-ORPHAN_VALUES = ["line_count", "revenue"]
+def product_revenue(warehouse: Warehouse, ref: str, products: DataFrame, table: str = KEY_TOTALS) -> DataFrame:
+    """Current product totals: the product model over the lines streamed so far."""
+    return models.product_totals(key_totals(warehouse, ref, table), products)
 
 
-def start_orphan_lines(
-    lines: DataFrame,
-    products: DataFrame,
-    warehouse: Warehouse,
-    ref: str,
-    checkpoint: str,
-    table: str = "orphan_line_updates",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Running counts and revenue per product key of streamed lines that match no product
-    row (null keys included), so catalogue gaps show before the next model run. Read
-    them with :func:`orphan_lines`.
-
-    Each batch's lines are anti-joined to the fixed product keys (broadcast or
-    shuffled as the planner measures them), and state holds one row per orphan
-    key, so a key holding many lines costs one state row.
-    """
-    known = products.select(models.KEY).where(F.col(models.KEY).isNotNull())
-    orphans = lines.select(models.KEY, "line_total").join(known, models.KEY, "left_anti")
-    per_key = orphans.groupBy(models.KEY).agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("line_total").alias("revenue")
-    )
-    return _start_updates(per_key, warehouse, ref, table, checkpoint, trigger)
+def supplier_revenue(
+    warehouse: Warehouse, ref: str, products: DataFrame, lookup: DataFrame, table: str = KEY_TOTALS
+) -> DataFrame:
+    """Current supplier totals: the supplier model over the lines streamed so far."""
+    return models.supplier_totals(product_revenue(warehouse, ref, products, table), lookup)
 
 
-def orphan_lines(warehouse: Warehouse, ref: str, table: str = "orphan_line_updates") -> DataFrame:
-    """Orphan line counts and revenue per key kept by :func:`start_orphan_lines`."""
-    current = latest_versions(warehouse.read(ref, table), [models.KEY], ORPHAN_VALUES)
-    return current.select(
-        models.KEY,
-        F.col("line_count").cast("bigint").alias("line_count"),
-        F.col("revenue").cast(models.UNITS_TYPE).alias("total_revenue"),
-    )
+def orphan_lines(warehouse: Warehouse, ref: str, products: DataFrame, table: str = KEY_TOTALS) -> DataFrame:
+    """Lines and revenue so far per product key that matches no product row (null included),
+    so that catalogue gaps show before the next model run."""
+    known = products.select(models.KEY).where(F.col(models.KEY).isNotNull())
+    orphans = key_totals(warehouse, ref, table).join(known, models.KEY, "left_anti")
+    return orphans.select(models.KEY, "line_count", F.col("line_total").cast(models.UNITS_TYPE).alias("total_revenue"))
 
 
 def start_line_audit(

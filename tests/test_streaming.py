@@ -72,8 +72,8 @@ def test_ingest_survives_restarts_exactly_once(spark, workdir):
 
 def test_running_product_totals_equal_batch_model(spark, workdir):
     products = _products(spark)
-    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_product_revenue(s, products, wh, MAIN, cp))
-    got = rows_of(streams.product_revenue(wh, MAIN))
+    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_key_totals(s, wh, MAIN, cp))
+    got = rows_of(streams.product_revenue(wh, MAIN, products))
     batch_lines = wh.spark.createDataFrame(
         [("P1", Decimal("1"), Decimal("10")), ("P2", Decimal("2"), None), ("P1", Decimal("1"), Decimal("5")),
          ("P2", Decimal("1"), Decimal("7")), ("PX", Decimal("1"), Decimal("1"))],
@@ -89,8 +89,8 @@ def test_running_supplier_totals(spark, workdir):
         [("S1", "Acme", "K1", None), ("S2", "Birch", "K2", None), ("S3", "Birch", "K2", None)],
         "supplier_id string, supplier_name string, sku string, sku_supplier_cost decimal(18,4)",
     )
-    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_supplier_revenue(s, products, lookup, wh, MAIN, cp))
-    got = dict((r["supplier_name"], r["total_supplier_revenue"]) for r in streams.supplier_revenue(wh, MAIN).collect())
+    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_key_totals(s, wh, MAIN, cp))
+    got = dict((r["supplier_name"], r["total_supplier_revenue"]) for r in streams.supplier_revenue(wh, MAIN, products, lookup).collect())
     assert got == {"Acme": Decimal("15"), "Birch": Decimal("28")}
 
 
@@ -113,8 +113,8 @@ def test_running_orphan_lines_equal_batch_report(spark, workdir):
             ],
         },
     ]
-    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_orphan_lines(s, products, wh, MAIN, cp), rounds)
-    got = {r["customer_product_id"]: (r["line_count"], r["total_revenue"]) for r in streams.orphan_lines(wh, MAIN).collect()}
+    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_key_totals(s, wh, MAIN, cp), rounds)
+    got = {r["customer_product_id"]: (r["line_count"], r["total_revenue"]) for r in streams.orphan_lines(wh, MAIN, products).collect()}
     assert got == {"PX": (2, Decimal("4.5")), None: (1, Decimal("2")), "p1": (1, None)}
     batch_lines = spark.createDataFrame(
         [(k, Decimal(t) if t else None) for k, t in
@@ -122,8 +122,8 @@ def test_running_orphan_lines_equal_batch_report(spark, workdir):
         "customer_product_id string, line_total decimal(18,4)",
     )
     batch = models.orphan_line_revenue(batch_lines, products)
-    assert batch.columns == streams.orphan_lines(wh, MAIN).columns
-    assert same_rows(rows_of(streams.orphan_lines(wh, MAIN)), rows_of(batch))
+    assert batch.columns == streams.orphan_lines(wh, MAIN, products).columns
+    assert same_rows(rows_of(streams.orphan_lines(wh, MAIN, products)), rows_of(batch))
 
 
 def test_streams_of_two_refs_and_stages_stay_apart(spark, workdir):
