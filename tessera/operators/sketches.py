@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 # keys cost a few bytes and are counted exactly.
 DISTINCT_LG_K = 14
 
-# Quantile sketch accuracy: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 100_000
+# Size parameter of the quantile sketches. The rank error is about 2.3 / k of all rows, so
+# even the 99th percentile of a long-tailed column stays well within 1% of its value; a
+# sketch takes at most about 1.5 MB.
+QUANTILE_K = 65_535
+
+# Groups whose sketches are merged side by side before the last merge.
+SKETCH_GROUPS = 64
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -35,69 +40,44 @@ def approx_distinct_transactions_per_product(lines: DataFrame) -> DataFrame:
 
 
 def approx_quantiles(
-    df: DataFrame, column: str, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = QUANTILE_ACCURACY
+    df: DataFrame, column: str, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), k: int = QUANTILE_K
 ) -> DataFrame:
     """One row per quantile q: the estimated q-quantile of the non-null values (null if none).
 
-    A single global aggregate of per-task quantile summaries; the summaries are
-    merged once, so the cost is one scan of one column.
+    Tasks sketch their own rows, up to ``SKETCH_GROUPS`` tasks merge the sketches, and the
+    last merge sees one sketch per group, however many tasks read the table.
     """
-    estimates = df.agg(
-        F.percentile_approx(F.col(column).cast("double"), list(quantiles), accuracy).alias("values")
-    )
-    pairs = F.transform(
-        F.array(*[F.lit(float(q)) for q in quantiles]),
-        lambda q, i: F.struct(q.alias("quantile"), F.get(F.col("values"), i).alias("value")),
-    )
-    return estimates.select(F.inline(pairs)).select(
-        F.col("quantile").cast("double").alias("quantile"), F.col("value").cast("double").alias("value")
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("value"))
+    sketches = (
+        values.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part"))
+        .agg(F.kll_sketch_agg_double("value", k).alias("sketch"))
+        .agg(F.count(F.lit(1)).alias("sketches"), F.kll_merge_agg_double("sketch", k).alias("sketch"))
     )
+    rows = F.array(*[
+        F.struct(
+            F.lit(float(q)).alias("quantile"),
+            F.when(F.col("sketches") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(float(q)))).alias("value"),
+        )
+        for q in quantiles
+    ])
+    return sketches.select(F.inline(rows))
 
 
 def approx_line_total_quantiles(lines: DataFrame) -> DataFrame:
     return approx_quantiles(lines, "line_total")
 
 
-# Rows sampled to find heavy-hitter candidates; tables up to this size are counted in full.
-HEAVY_HITTER_SAMPLE_ROWS = 1_000_000
-
-
-def heavy_hitters(
-    df: DataFrame, key: str, support: float = 0.01, sample_rows: int = HEAVY_HITTER_SAMPLE_ROWS, seed: int = 17
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
     """Keys holding at least ``support`` of the rows with a non-null key, with their row counts.
 
-    Two light passes instead of a shuffle of every key:
-
-    1. a Bernoulli sample of about ``sample_rows`` rows is counted per key, and
-       keys holding at least half of ``support`` of the sample become candidates
-       (at most ``2 / support`` of them, so the list is broadcast with a proven
-       bound). A key at the support threshold is expected to hold ``support *
-       sample_rows`` sampled rows (10,000 by default), so missing it would take a
-       shortfall of about 50 standard deviations;
-    2. the rows of candidate keys are counted exactly through a broadcast
-       semi-join, one small partial aggregate per task.
-
-    Counts are exact and only keys at or above the support are returned. Tables
-    with at most ``sample_rows`` keyed rows are counted in full.
+    Rows are counted per key in full at every size. Tasks count their own rows first, so a
+    key crosses the shuffle once per task, however many rows it holds.
     """
-    keyed = df.where(F.col(key).isNotNull()).select(key)
-    n = keyed.count()
-    threshold = F.lit(support) * F.lit(n)
-    if n <= sample_rows:
-        counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-        return counts.where(F.col("lines") >= threshold).select(key, F.col("lines").cast("double").alias("approx_lines"))
-    fraction = sample_rows / n
-    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=seed)
-    sample_n = sample.agg(F.count(F.lit(1))).scalar()
-    candidates = (
-        sample.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("sampled"))
-        .where(F.col("sampled") >= F.lit(support / 2) * sample_n)
-        .select(key)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+    total = df.agg(F.count(key)).scalar()
+    return counts.where(F.col("lines") >= F.lit(support) * total).select(
+        key, F.col("lines").cast("double").alias("approx_lines")
     )
-    counts = keyed.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-    return counts.where(F.col("lines") >= threshold).select(key, F.col("lines").cast("double").alias("approx_lines"))
 
 
 def approx_top_products(lines: DataFrame, support: float = 0.01) -> DataFrame:

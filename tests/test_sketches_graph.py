@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,15 +108,32 @@ def test_components_keep_suppliers_without_skus(spark):
     assert graph.sku_supplier_components(df).where(F.col("component_size") > 1).count() == 0
 
 
-def test_heavy_hitters_through_the_sample(spark):
-    # 20,000 rows: one key with 30%, one with 1.5%, one with 0.9%, the rest spread thin
+def test_heavy_hitters_take_every_key_from_the_support_on(spark):
+    # 20,000 rows: one key with 30%, one with 1.5%, one with exactly 1%, one with 0.9%, the rest spread thin
     df = spark.range(20000).select(
         F.when(F.col("id") < 6000, F.lit("hot"))
         .when(F.col("id") < 6300, F.lit("warm"))
-        .when(F.col("id") < 6480, F.lit("cool"))
+        .when(F.col("id") < 6500, F.lit("edge"))
+        .when(F.col("id") < 6680, F.lit("cool"))
         .otherwise(F.concat(F.lit("k"), (F.col("id") % 5000).cast("string")))
         .alias("k")
-    )
-    sampled = dict(sketches.heavy_hitters(df, "k", support=0.01, sample_rows=5000).collect())
-    full = dict(sketches.heavy_hitters(df, "k", support=0.01, sample_rows=10**9).collect())
-    assert sampled == full == {"hot": 6000.0, "warm": 300.0}
+    ).unionByName(spark.range(3000).select(F.lit(None).cast("string").alias("k")))
+    assert dict(sketches.heavy_hitters(df, "k", support=0.01).collect()) == {"hot": 6000.0, "warm": 300.0, "edge": 200.0}
+
+
+def test_quantiles_of_negative_and_long_tailed_values(spark):
+    # half the values are negative; the positive ones grow with the fourth power
+    values = [-(i + 1) / 7 for i in range(20000)] + [((i + 1) / 100) ** 4 for i in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(6)
+    ordered = sorted(values)
+    for q, value in sketches.approx_quantiles(df, "v", (0.01, 0.25, 0.9, 0.99)).collect():
+        exact = ordered[math.ceil(q * len(ordered)) - 1]
+        assert abs(value - exact) <= 0.01 * abs(exact), (q, value, exact)
+
+
+def test_a_long_chain_of_shuffled_ids_is_one_group(spark):
+    names = [f"s{i:03d}" for i in range(300)]
+    random.Random(5).shuffle(names)
+    pairs = [(a, f"k{i}") for i, a in enumerate(names)] + [(b, f"k{i}") for i, b in enumerate(names[1:])]
+    df = spark.createDataFrame(pairs, "supplier_id string, sku string")
+    assert {tuple(r)[1:] for r in graph.sku_supplier_components(df).collect()} == {("s000", 300)}
