@@ -8,11 +8,13 @@ Each job takes a session and the folder holding ``<table>.parquet`` for
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators import audits, deliveries, graph, models, quality, sketches
-from tessera.sources import landing
+from tessera.operators import audits, deliveries, graph, models, quality, sketches, trends
+from tessera.plans import flows
 from tessera.plans.staging import MAIN, Warehouse
-from tessera.session import shared_folder
+from tessera.session import stored_models_dir
+from tessera.sources import landing
 from tessera.sources.tables import read_table
 
 
@@ -80,11 +82,10 @@ def top_selling_suppliers(spark: SparkSession, tables_dir: str, warehouse: Wareh
     """Revenue per supplier name, highest first, ties by name.
 
     The result is stored as table ``top_selling_suppliers`` in ``main`` of
-    ``warehouse`` (by default the session's model warehouse under the shared
-    checkpoint folder), replacing earlier contents, and returned as read back
-    from storage.
+    ``warehouse`` (by default under the session's warehouse folder), replacing
+    earlier contents, and returned as read back from storage.
     """
-    warehouse = warehouse or Warehouse(spark, shared_folder(spark, "models"), "models")
+    warehouse = warehouse or Warehouse(spark, stored_models_dir(spark, "models"), "models")
     warehouse.create_ref(MAIN)
     warehouse.replace(MAIN, "top_selling_suppliers", _supplier_totals(spark, tables_dir))
     return warehouse.read(MAIN, "top_selling_suppliers").orderBy(*models.supplier_order())
@@ -147,12 +148,29 @@ def orphan_line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.orphan_line_revenue(_lines(spark, tables_dir), _products(spark, tables_dir))
 
 
-# -- audits -----------------------------------------------------------------
 def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line keys that match a product only after trimming blanks and folding case."""
     return models.near_miss_keys(_lines(spark, tables_dir), _products(spark, tables_dir))
 
 
+def daily_supplier_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier revenue per business day, with the sum of the last seven days."""
+    return trends.daily_supplier_revenue(
+        _lines(spark, tables_dir), _products(spark, tables_dir), _lookup(spark, tables_dir)
+    )
+
+
+def product_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost, margin and discount per product key."""
+    return trends.product_margins(_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products found together in at least 0.1% of the orders."""
+    return trends.products_bought_together(_lines(spark, tables_dir))
+
+
+# -- audits -----------------------------------------------------------------
 def audit_key_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load gate: product keys are never null."""
     return audits.not_null(_products(spark, tables_dir), "product_data", "customer_product_id")
@@ -181,7 +199,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, warehouse: Wareho
     default the session's quality warehouse), replacing earlier contents; the
     quarantined rows are returned as read back, without ``source_file``.
     """
-    warehouse = warehouse or Warehouse(spark, shared_folder(spark, "quality"), "quality")
+    warehouse = warehouse or Warehouse(spark, stored_models_dir(spark, "quality"), "quality")
     warehouse.create_ref(MAIN)
     clean, quarantined = audits.quarantine_split(_lines(spark, tables_dir))
     warehouse.replace(MAIN, "clean_lines", clean)
@@ -284,3 +302,31 @@ def reuploaded_line_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_line_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-line files that arrived three or more days after their business date."""
     return deliveries.late_files(_lines(spark, tables_dir), _listing(spark, tables_dir), "transaction_line_item")
+
+
+def upsert_product_deliveries(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The current product catalogue after all deliveries, stored as ``product_catalogue``.
+
+    Rows without a key are stored as ``quarantined_products``. Both lie in ``main`` of
+    ``warehouse`` (by default under the session's warehouse folder).
+    """
+    warehouse = warehouse or Warehouse(spark, stored_models_dir(spark, "catalogue"), "catalogue")
+    warehouse.create_ref(MAIN)
+    products = _products(spark, tables_dir)
+    warehouse.replace_all(
+        MAIN,
+        {
+            "product_catalogue": deliveries.current_rows(products, _listing(spark, tables_dir), "customer_product_id"),
+            "quarantined_products": products.where(F.col("customer_product_id").isNull()),
+        },
+    )
+    return warehouse.read(MAIN, "product_catalogue")
+
+
+def clean_history_flow(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Supplier revenue over all deliveries, each sale credited once per supplier; see
+    :func:`tessera.plans.flows.clean_history_flow`."""
+    warehouse = warehouse or Warehouse(spark, stored_models_dir(spark, "history"), "history")
+    return flows.clean_history_flow(
+        warehouse, _lines(spark, tables_dir), _products(spark, tables_dir), _lookup(spark, tables_dir)
+    )

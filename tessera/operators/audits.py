@@ -70,9 +70,9 @@ def line_audits(lines: DataFrame, table: str = "transaction_line_item") -> DataF
         F.sum("null_totals").alias("null_totals"),
         F.count_if(F.col("transaction_line_item_id").isNotNull() & (F.col("n") > 1)).alias("repeated_ids"),
     )
-    null_check = totals.select(*_audit_row(table, "not_null", "line_total", F.col("null_totals")))
-    unique_check = totals.select(*_audit_row(table, "unique", "transaction_line_item_id", F.col("repeated_ids")))
-    return null_check.unionByName(unique_check)
+    null_check = _audit_row(table, "not_null", "line_total", F.col("null_totals"))
+    unique_check = _audit_row(table, "unique", "transaction_line_item_id", F.col("repeated_ids"))
+    return totals.select(F.inline(F.array(F.struct(*null_check), F.struct(*unique_check))))
 
 
 def audit_report(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -95,12 +95,12 @@ def count_non_null_among_null(products: DataFrame, column: str = "customer_produ
 QUARANTINE_REASONS = ("null_key", "null_total", "duplicate_id")
 
 
-def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_split(lines: DataFrame, need_key: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split order lines into (clean, quarantined).
 
     Each line gets the first reason that applies: ``null_key`` (no product key),
     ``null_total`` (no revenue), ``duplicate_id`` (its id occurs in more than one
-    row). Quarantined rows keep their columns plus ``reason``; clean plus
+    row). Without ``need_key`` a missing product key is no reason. Quarantined rows keep their columns plus ``reason``; clean plus
     quarantined is the input.
 
     Repeated ids are found with a partial aggregate and joined back. Ids holding
@@ -117,7 +117,7 @@ def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     flagged = flag_hot_split(lines, repeated_ids, "transaction_line_item_id").withColumn(
         "reason",
-        F.when(F.col("customer_product_id").isNull(), F.lit("null_key"))
+        F.when(F.lit(need_key) & F.col("customer_product_id").isNull(), F.lit("null_key"))
         .when(F.col("line_total").isNull(), F.lit("null_total"))
         .when(F.col("repeated_id"), F.lit("duplicate_id")),
     )

@@ -46,3 +46,15 @@ SELECT r.path, r.business_date, r.arrived_at,
 FROM routed r LEFT JOIN per_file p ON r.path = p.path
 WHERE date_diff('day', r.business_date, CAST(r.arrived_at AS DATE)) >= 3
 """
+
+PRODUCT_CATALOGUE_SQL = """
+WITH arrived AS (
+    SELECT p.*, RANK() OVER (
+        PARTITION BY customer_product_id ORDER BY modified_at DESC NULLS LAST, source_file DESC
+    ) AS age
+    FROM product_data p LEFT JOIN landing_files f ON f.path = p.source_file
+    WHERE customer_product_id IS NOT NULL
+)
+SELECT DISTINCT customer_product_id, product_name, sku, category_name, source_file AS source_path
+FROM arrived WHERE age = 1
+"""

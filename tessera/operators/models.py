@@ -120,6 +120,21 @@ def supplier_totals(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def supplier_totals_once(lines: DataFrame, products: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Revenue per supplier name with each line credited once to each name it is linked to,
+    however many product and lookup rows link them. Names that no line reaches are left out."""
+    skus = products.select(KEY, "sku").distinct()
+    names = lookup.select("sku", "supplier_name").distinct()
+    links = skus.join(names, "sku").select(KEY, "supplier_name").distinct()
+    return (
+        lines.groupBy(KEY)
+        .agg(F.sum("line_total").alias("key_revenue"))
+        .join(links, KEY)
+        .groupBy("supplier_name")
+        .agg(F.coalesce(F.sum("key_revenue"), F.lit(0)).cast(SUPPLIER_REVENUE_TYPE).alias("total_supplier_revenue"))
+    )
+
+
 def supplier_order() -> list[Column]:
     return [F.col("total_supplier_revenue").desc_nulls_last(), F.col("supplier_name").asc_nulls_first()]
 

@@ -193,3 +193,19 @@ SELECT supplier_name, total_supplier_revenue,
 FROM per_name
 ORDER BY total_supplier_revenue DESC NULLS LAST, supplier_name ASC NULLS FIRST
 """
+
+CLEAN_SUPPLIER_TOTALS_SQL = """
+WITH lines AS (SELECT DISTINCT * EXCLUDE (source_file) FROM transaction_line_item),
+clean AS (
+    SELECT * FROM lines
+    WHERE line_total IS NOT NULL
+      AND transaction_line_item_id NOT IN (
+          SELECT transaction_line_item_id FROM lines GROUP BY transaction_line_item_id HAVING COUNT(*) > 1)
+), links AS (
+    SELECT DISTINCT p.customer_product_id, s.supplier_name
+    FROM product_data p JOIN supplier_sku_lookup s ON p.sku = s.sku
+)
+SELECT supplier_name, SUM(line_total) AS total_supplier_revenue
+FROM clean JOIN links USING (customer_product_id)
+GROUP BY supplier_name
+"""

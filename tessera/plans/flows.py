@@ -9,6 +9,8 @@
 * :func:`sandbox_transform` - open a stage from ``main`` and run the models there,
   leaving ``main`` untouched.
 * :func:`medallion_flow` - the whole flow: gated load, then the sandbox transform.
+* :func:`clean_history_flow` - the flow over all deliveries: bad rows are set aside,
+  clean tables published, and each sale credited once per supplier.
 
 Audits read the stored load folders, not the input files, so what is published
 is exactly what was checked. Only audit counts reach the driver.
@@ -165,3 +167,42 @@ def medallion_flow(warehouse: Warehouse, listing: DataFrame, gate: Callable[[War
         failed = [r.asDict() for r in load.report.collect() if not r["passed"]]
         raise AuditFailed(f"load audit failed, nothing published: {failed}", load.stage, failed)
     return sandbox_transform(warehouse)
+
+
+def clean_history_flow(
+    warehouse: Warehouse, lines: DataFrame, products: DataFrame, lookup: DataFrame, file_column: str = "source_file"
+) -> DataFrame:
+    """Supplier revenue over all deliveries, however often any of them arrived.
+
+    Rows equal in all columns but ``file_column`` count once. Products without a key, and lines
+    without revenue or whose id another line also has, go to the tables ``quarantined_products``
+    and ``quarantined_lines`` of a stage of their own, with the reason. The clean tables are written to an
+    import stage, pass all three load audits there and are published to ``main``. The supplier table
+    is stored in a further stage, which stays unpublished, and returned as read back.
+
+    Raises :class:`AuditFailed`, leaving ``main`` unchanged, if an audit fails.
+    """
+    lines, products, lookup = (df.drop(file_column).distinct() for df in (lines, products, lookup))
+    clean_lines, bad_lines = audits.quarantine_split(lines, need_key=False)
+    keyed = F.col(models.KEY).isNotNull()
+    warehouse.create_ref(MAIN)
+    quarantine = new_ref("quarantine")
+    warehouse.create_ref(quarantine)
+    warehouse.replace_all(
+        quarantine,
+        {
+            "quarantined_lines": bad_lines,
+            "quarantined_products": products.where(~keyed).withColumn("reason", F.lit("null_key")),
+        },
+    )
+    stage = warehouse.open_stage(new_ref("import"), from_ref=MAIN)
+    warehouse.replace_all(stage, {LINES: clean_lines, PRODUCTS: products.where(keyed), LOOKUP: lookup})
+    failed = [r.asDict() for r in full_gate(warehouse, stage).collect() if not r["passed"]]
+    if failed:
+        raise AuditFailed(f"load audit failed, nothing published: {failed}", stage, failed)
+    warehouse.publish(stage, MAIN)
+
+    transform = warehouse.open_stage(new_ref("transform"), from_ref=MAIN)
+    once = models.supplier_totals_once(*(warehouse.read(transform, t) for t in (LINES, PRODUCTS, LOOKUP)))
+    warehouse.replace(transform, "top_selling_suppliers", once)
+    return warehouse.read(transform, "top_selling_suppliers")

@@ -76,7 +76,8 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tessera/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fixed folder under the shared checkpoint folder, the same for every call."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+def stored_models_dir(spark: SparkSession, name: str) -> str:
+    """The folder of the tables that jobs store under ``name``. It lies in the session's
+    warehouse, as the catalog's own tables do, so later sessions find it again."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/tessera/{name}"

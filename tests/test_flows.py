@@ -7,12 +7,14 @@ import os
 import uuid
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import flows, ingest
 from tessera.plans.staging import MAIN, Warehouse
-from tessera.sources.schemas import LANDING_LISTING, TRANSACTION_LINE_ITEM
+from tessera.sources.schemas import LANDING_LISTING, PRODUCT_DATA, TRANSACTION_LINE_ITEM
 
 LINE_HEADER = "transaction_line_item_id,transaction_id,customer_product_id,order_quantity,unit_cost,unit_price,list_price,line_total"
 PRODUCT_HEADER = "customer_product_id,product_name,sku,category_name"
@@ -174,3 +176,84 @@ def test_append_in_slices_loads_every_file_once(spark, workdir, wh):
     assert got == {"product_data": (2, 4), "supplier_sku_lookup": (1, 2), "transaction_line_item": (2, 3)}
     again = {r["table_name"]: r["rows"] for r in ingest.append_landing_files(wh, MAIN, zone.listing(), files_per_load=1).collect()}
     assert again == {"product_data": 4, "supplier_sku_lookup": 2, "transaction_line_item": 3}
+
+
+def test_a_bad_value_in_a_superseded_file_fails_the_load(spark, workdir, wh):
+    zone = _zone(spark, workdir)
+    wh.create_ref(MAIN)
+    ingest.ingest_landing_files(wh, MAIN, zone.listing())
+    before = {t: sorted(map(str, wh.read(MAIN, t).collect())) for t in wh.tables(MAIN)}
+    zone.add("0_demo-data-2025-01-01-transaction_line_item.csv", [LINE_HEADER, "9,T9,P1,many,1,2,3,10.0000"], 1)
+    zone.add("8_demo-data-2025-01-04-product_data.csv", [PRODUCT_HEADER, "P7,Cog,K7,parts"], 9)
+    with pytest.raises(ingest.IngestError, match="0_demo-data"):
+        ingest.ingest_landing_files(wh, MAIN, zone.listing())
+    assert {t: sorted(map(str, wh.read(MAIN, t).collect())) for t in wh.tables(MAIN)} == before
+
+
+def test_vetting_and_loading_judge_header_case_alike(spark, workdir, wh):
+    zone = Zone(spark, f"{workdir}/zone")
+    zone.add("1_demo-data-2025-01-01-product_data.csv", [PRODUCT_HEADER.upper(), "P1,Anvil,K1,tools"], 1)
+    wh.create_ref(MAIN)
+    location = zone.rows[0][3]
+    ingest.create_table_from_file(wh, MAIN, "product_data", location, PRODUCT_DATA)
+    ingest.ingest_landing_files(wh, MAIN, zone.listing(), ["product_data"])
+    assert [tuple(r) for r in wh.read(MAIN, "product_data").collect()] == [("P1", "Anvil", "K1", "tools")]
+
+
+def _parquet(zone, name, columns, day):
+    path = zone.add(name, [], day)
+    pq.write_table(pa.table(columns), f"{zone.root}/{name}")
+    return path
+
+
+def test_deliveries_of_both_formats_load_together(spark, workdir, wh):
+    zone = Zone(spark, f"{workdir}/zone")
+    zone.add("1_demo-data-2025-01-01-product_data.csv", [PRODUCT_HEADER, "P1,Anvil,,tools"], 1)
+    text = pa.string()
+    columns = {
+        "sku": pa.array(["K2", "K2"], text), "customer_product_id": pa.array(["P2", "P2"], text),
+        "category_name": pa.array(["parts", "parts"], text), "product_name": pa.array(["Bolt", None], text),
+    }
+    _parquet(zone, "2_demo-data-2025-01-02-product_data.parquet", columns, 2)
+    wh.create_ref(MAIN)
+    ingest.load_deliveries(wh, MAIN, zone.listing())
+    first, second = (r[0] for r in zone.rows)
+    stored = {tuple(r) for r in wh.read(MAIN, "product_data").collect()}
+    assert stored == {
+        ("P1", "Anvil", None, "tools", first), ("P2", "Bolt", "K2", "parts", second), ("P2", None, "K2", "parts", second),
+    }
+    assert wh.read(MAIN, "transaction_line_item").count() == 0
+
+    extra = {**columns, "note": pa.array(["x", "y"], text)}
+    wrong_type = {**columns, "sku": pa.array([1, 2], pa.int64())}
+    missing = {name: values for name, values in columns.items() if name != "sku"}
+    for i, bad in enumerate((extra, wrong_type, missing)):
+        broken = Zone(spark, f"{workdir}/broken{i}")
+        _parquet(broken, "3_demo-data-2025-01-03-product_data.parquet", bad, 3)
+        with pytest.raises(ingest.IngestError, match="3_demo-data"):
+            ingest.load_deliveries(wh, MAIN, broken.listing())
+    assert {tuple(r) for r in wh.read(MAIN, "product_data").collect()} == stored
+
+
+def test_clean_history_credits_each_sale_once(spark, wh):
+    lines = spark.createDataFrame(
+        [(1, "P1", "10", "a"), (1, "P1", "10", "b"), (2, "P1", None, "a"), (3, "P1", "5", "a"), (3, "P2", "7", "a"),
+         (4, "P2", "4", "a"), (5, None, "9", "a")],
+        "transaction_line_item_id long, customer_product_id string, line_total string, source_file string",
+    ).withColumn("line_total", F.col("line_total").cast("decimal(18,4)"))
+    products = spark.createDataFrame(
+        [("P1", "old", "K1", "a"), ("P1", "new", "K1", "b"), ("P2", "x", "K2", "a"), (None, "y", "K1", "a")],
+        "customer_product_id string, product_name string, sku string, source_file string",
+    )
+    lookup = spark.createDataFrame(
+        [("S1", "Acme", "K1", "a"), ("S2", "Acme", "K1", "a"), ("S3", None, "K2", "a"), ("S4", "Birch", "K2", "a"),
+         ("S5", "Idle", "K9", "a")],
+        "supplier_id string, supplier_name string, sku string, source_file string",
+    )
+    got = {tuple(r) for r in flows.clean_history_flow(wh, lines, products, lookup).collect()}
+    assert got == {("Acme", Decimal(10)), (None, Decimal(4)), ("Birch", Decimal(4))}
+    assert wh.tables(MAIN) == ["product_data", "supplier_sku_lookup", "transaction_line_item"]
+    quarantine = next(r for r in wh.refs() if r.startswith("quarantine"))
+    reasons = sorted((r[0], r["reason"]) for r in wh.read(quarantine, "quarantined_lines").collect())
+    assert reasons == [(2, "null_total"), (3, "duplicate_id"), (3, "duplicate_id")]
+    assert wh.read(quarantine, "quarantined_products").count() == 1
