@@ -202,8 +202,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, warehouse: Wareho
     warehouse = warehouse or Warehouse(spark, stored_models_dir(spark, "quality"), "quality")
     warehouse.create_ref(MAIN)
     clean, quarantined = audits.quarantine_split(_lines(spark, tables_dir))
-    warehouse.replace(MAIN, "clean_lines", clean)
-    warehouse.replace(MAIN, "quarantined_lines", quarantined)
+    warehouse.replace_all(MAIN, {"clean_lines": clean, "quarantined_lines": quarantined})
     stored = warehouse.read(MAIN, "quarantined_lines")
     return stored.select(*[c for c in stored.columns if c != "source_file"])
 
