@@ -39,13 +39,6 @@ from tessera.sources.schemas import LINES, TRANSACTION_LINE_ITEM
 DEFAULT_FILES_PER_BATCH = 8
 
 
-def _file_glob(table: str) -> str:
-    """File-name glob that pre-selects a table's landing files before they are parsed,
-    so files of other tables (with other headers) are never opened."""
-    digits = "[0-9]"
-    return f"*demo-data-{digits * 4}-{digits * 2}-{digits * 2}-{table}.csv*"
-
-
 def line_file_stream(
     spark: SparkSession,
     zone: str,
@@ -58,6 +51,10 @@ def line_file_stream(
 ) -> DataFrame:
     """Rows of landing files under ``zone`` routed to ``table``, as they arrive.
 
+    Files are routed by their whole path, so one may lie in a folder that carries the delivery's
+    name. The filter on the path lets Spark leave files of other tables, with other headers,
+    unopened.
+
     Files are taken oldest first, ``files_per_batch`` at a time; each file's
     header is checked by column name and every value must parse. Empty files
     yield no rows. Rows carry their file as ``source_path``; when ``zone`` is a
@@ -72,7 +69,6 @@ def line_file_stream(
         .schema(schema)
         .options(**CSV_OPTIONS)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", _file_glob(table))
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", max_file_age)
         .option("latestFirst", False)

@@ -51,6 +51,26 @@ def _run_rounds(spark, workdir, start, rounds=ROUNDS):
     return wh
 
 
+def test_files_of_any_age_and_in_routed_folders_are_read_once(spark, workdir):
+    folder = "b_demo-data-2025-01-02-transaction_line_item.csv"
+    rounds = [{"a_demo-data-2025-01-01-transaction_line_item.csv": ["1,T1,P1,1,1,1,1,1"]}, {"late.txt": ["x,y"]}]
+
+    def start(stream, wh, checkpoint):
+        if os.path.exists(f"{workdir}/zone/late.txt"):  # second round
+            os.makedirs(f"{workdir}/zone/{folder}", exist_ok=True)
+            part = f"{workdir}/zone/{folder}/part-0.csv"
+            if not os.path.exists(part):
+                _arrive(f"{workdir}/zone/{folder}", {"part-0.csv": ["2,T2,P1,1,1,1,1,1"]})
+                os.utime(part, (1_000_000_000, 1_000_000_000))
+            with open(f"{workdir}/zone/c_demo-data-2025-01-02-product_data.csv", "w", encoding="utf-8") as fh:
+                fh.write("customer_product_id,product_name,sku,category_name\nP1,One,K1,c\n")
+        return streams.start_line_ingest(stream, wh, MAIN, checkpoint)
+
+    wh = _run_rounds(spark, workdir, start, rounds)
+    stored = wh.read(MAIN, "transaction_line_item").select("transaction_line_item_id").collect()
+    assert sorted(r[0] for r in stored) == [1, 2]
+
+
 def _products(spark):
     return spark.createDataFrame(
         [("P1", "One", "K1", "c"), ("P2", "Two", "K2", "c"), ("P2", "Two", "K2", "c")],
