@@ -10,11 +10,12 @@ the models have not seen, turns the evidence into a score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,10 @@ STRETCH = 48
 DISCOUNT = 0.75
 KINDS_DISCOUNT = 0.75
 STRONG = 0.25  # a ratio that adds up when repeated
-#: Places for runs in the table that every task holds; of runs that share one, the most frequent has it.
-PLACES = 4_194_301
+#: A task holds a part of the model with about so many runs (some 200 MB) at a time.
+PART_RUNS = 8_000_000
+#: So many slices of texts go through one part after another, if there are several.
+PART_SLICES = 16
 #: At most so many labelled texts, chosen by a hash of their id, set the curve.
 MAX_CURVE_ROWS = 20_000
 TOXIC_FROM = 0.3
@@ -39,32 +42,49 @@ HELD_OUT = 2  # of four folds by document id
 
 
 class Table(NamedTuple):
-    """Log-likelihood ratios by place; a key that isn't the one that has its place has none."""
+    """Log-likelihood ratios by key. Those of place ``p`` stand from ``first[p]`` to ``first[p + 1]``."""
 
-    tags: np.ndarray
+    first: np.ndarray
+    keys: np.ndarray
     ratios: np.ndarray
 
-    def get(self, keys: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
-        tag, place = np.divmod(keys, PLACES)
-        return np.where(self.tags[place] == tag, self.ratios[place], missing)
+    def get(self, keys: np.ndarray, missing: float) -> np.ndarray:
+        found = np.full(len(keys), missing, np.float32)
+        place = keys % (len(self.first) - 1)
+        at, end = self.first[place], self.first[place + 1]
+        left = np.flatnonzero(at < end)
+        while len(left):
+            here = at[left]
+            same = self.keys[here] == keys[left]
+            found[left[same]] = self.ratios[here[same]]
+            at[left] += 1
+            left = left[~same & (here + 1 < end[left])]
+        return found
+
+
+def table_of(keys: np.ndarray, ratios: np.ndarray) -> Table:
+    """A table of all ``keys``, which are distinct."""
+    n = 2 * len(keys) + 1
+    place = keys % n
+    order = np.argsort(place, kind="stable")
+    first = np.append(0, np.cumsum(np.bincount(place, minlength=n)))
+    return Table(first, keys[order], ratios[order])
 
 
 class Model(NamedTuple):
-    """Keys and ratios of the runs that have a place, and of contexts for runs that don't; and the curve."""
+    """The ratios of all runs, and of contexts for runs that weren't counted; and the curve.
 
-    runs: tuple[np.ndarray, np.ndarray]
-    contexts: tuple[np.ndarray, np.ndarray]
+    A context stands under its complement, in the same part as the runs that go on from it.
+    """
+
+    parts: Sequence[Broadcast[Table]]
     slope: float = 1.0
     middle: float = 0.0
 
-    def tables(self) -> tuple[Table, Table]:
-        """Both as tables. They are mostly empty, so every task makes its own."""
-        made = []
-        for keys, ratios in (self.runs, self.contexts):
-            table = Table(np.full(PLACES, -1, np.int32), np.zeros(PLACES, np.float32))
-            table.tags[keys % PLACES], table.ratios[keys % PLACES] = keys // PLACES, ratios
-            made.append(table)
-        return made[0], made[1]
+
+def part_of(context, n_parts: int):
+    """The part that has a context, given as a column or an array."""
+    return context % 65_521 % n_parts
 
 
 def fold(doc_id: Column) -> Column:
@@ -106,15 +126,8 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("run", "part").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def _placed(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and ratios of ``key, ratio, n``, at most one for each place."""
-    best = F.max_by(F.struct(key, "ratio"), F.struct("n", key))
-    found = rows.groupBy(F.col(key) % PLACES).agg(best.alias("best")).select(f"best.{key}", "best.ratio").toPandas()
-    return found[key].to_numpy(np.int64), found["ratio"].to_numpy(np.float32)
-
-
-def learn_models(counts: DataFrame) -> Model:
-    """The two models' ratios from ``run, toxic, ordinary``."""
+def learn_models(counts: DataFrame, part_runs: int = PART_RUNS) -> Model:
+    """The two models' ratios from ``run, toxic, ordinary``, in parts of about ``part_runs`` runs."""
     counts = counts.withColumns({"context": F.expr("run >> 8"), "ending": F.expr(f"run & {(1 << 8 * (RUN - 1)) - 1}")})
     contexts = counts.groupBy("context").agg(
         *[F.sum(c).alias(f"{c}_total") for c in ("toxic", "ordinary")],
@@ -137,20 +150,39 @@ def learn_models(counts: DataFrame) -> Model:
         return own + left_over(c) * F.col("shared")
 
     joined = counts.join(contexts, "context").join(shared, "ending")
-    ratio = F.log(likelihood("toxic") / likelihood("ordinary")).cast("float")
-    runs = _placed(joined.select("run", ratio.alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("n")), "run")
-    ratio = F.log(left_over("toxic") / left_over("ordinary")).cast("float")
-    n = F.col("toxic_total") + F.col("ordinary_total")
-    return Model(runs, _placed(contexts.select("context", ratio.alias("ratio"), n.alias("n")), "context"))
-
-
-def evidence(texts: Texts, seen: Table, contexts: Table) -> np.ndarray:
-    """The highest mean ratio over any stretch of each text; 0 for a text shorter than a run."""
-    runs, whole = runs_of(texts)
-    ratios = seen.get(runs, np.float32(np.nan))
-    unseen = np.flatnonzero(np.isnan(ratios))
-    ratios[unseen] = contexts.get(runs[unseen] >> 8, 0)
-    ratios[~whole] = 0
+    ratio = F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("ratio")
+    runs = joined.select("context", F.col("run").alias("key"), ratio)
+    ratio = F.log(left_over("toxic") / left_over("ordinary")).cast("float").alias("ratio")
+    ratios = stored(runs.unionByName(contexts.select("context", F.expr("~context").alias("key"), ratio)), "run-ratios")
+    n_parts = max(1, -(-ratios.where("key >= 0").count() // part_runs))
+    parts = []
+    for k in range(n_parts):
+        found = ratios.where(part_of(F.col("context"), n_parts) == k).select("key", "ratio").toPandas()
+        table = table_of(found["key"].to_numpy(np.int64), found["ratio"].to_numpy(np.float32))
+        parts.append(counts.sparkSession.sparkContext.broadcast(table))
+    return Model(parts)
+
+
+def ratios_of(group: Sequence[Texts], parts: Sequence[Broadcast[Table]]) -> list[np.ndarray]:
+    """For each slice, the ratio of the run that ends at each byte; 0 where a text has no whole one."""
+    out = [np.zeros(len(texts.data), np.float32) for texts in group]
+    for k, part in enumerate(parts):
+        table = part.value
+        for texts, ratios in zip(group, out):
+            runs, whole = runs_of(texts)
+            own = np.flatnonzero(whole & (part_of(runs >> 8, len(parts)) == k) if len(parts) > 1 else whole)
+            found = table.get(runs[own], np.nan)
+            unseen = np.flatnonzero(np.isnan(found))
+            found[unseen] = table.get(~(runs[own[unseen]] >> 8), 0)
+            ratios[own] = found
+        if len(parts) > 1 and getattr(part, "_path", None):
+            vars(part).pop("_value", None)  # or the task would come to hold all parts
+    return out
+
+
+def evidence(texts: Texts, ratios: np.ndarray) -> np.ndarray:
+    """The highest mean of ``ratios`` over any stretch of each text; 0 for a text shorter than a run."""
+    runs, _ = runs_of(texts)
     # Said again within a stretch, a run is no new evidence.
     strong = np.flatnonzero(ratios > STRONG)
     begin = texts.offsets[np.searchsorted(texts.offsets, strong, "right") - 1]
@@ -170,13 +202,15 @@ def evidence(texts: Texts, seen: Table, contexts: Table) -> np.ndarray:
 
 def score_texts(rows: DataFrame, model: Model) -> DataFrame:
     """``row`` of each of ``row, text`` with its ``evidence`` and ``score``, from 0 to 1."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    at_once = PART_SLICES if len(model.parts) > 1 else 1
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        tables = model.tables()
         for batch in batches:
-            found = np.concatenate([evidence(texts, *tables) for texts in slices(batch.column("text"))] or [np.zeros(0)])
+            found, texts = [np.zeros(0)], list(slices(batch.column("text")))
+            for k in range(0, len(texts), at_once):
+                group = texts[k : k + at_once]
+                found += map(evidence, group, ratios_of(group, model.parts))
+            found = np.concatenate(found)
             score = 1 / (1 + np.exp(-np.clip(model.slope * (found - model.middle), -500, 500)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(found), pa.array(score)], names=["row", "evidence", "score"]

@@ -230,6 +230,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([got[k].predicted == toxic for k, _, toxic in rows if got[k].held_out]) > 0.97
 
 
+def test_every_counted_run_keeps_its_ratio(spark):
+    # Runs whose numbers differ by multiples of 4,194,301; only the first is frequent.
+    runs = [int.from_bytes(b"hello") + k * 4_194_301 for k in range(50)]
+    counts = spark.createDataFrame([(r, 0, 1000) if r == runs[0] else (r, 9, 0) for r in runs], "run long, toxic long, ordinary long")
+    whole, cut = toxicity.learn_models(counts), toxicity.learn_models(counts, part_runs=20)
+    found = whole.parts[0].value.get(np.array(runs), np.nan)
+    assert len(whole.parts) == 1 and found[0] < 0 and (found[1:] > 0).all()
+    texts = spark.createDataFrame([(k, word) for k, word in enumerate(["hello there", "jello", "hell", None] * 5)], "row long, text string")
+    assert len(cut.parts) == 3
+    assert rows_of(toxicity.score_texts(texts, whole)) == rows_of(toxicity.score_texts(texts, cut))
+
+
 def test_pieces_equal_the_library(documents):
     model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=model)
