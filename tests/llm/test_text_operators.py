@@ -213,6 +213,25 @@ def test_tagger_learns_shapes_it_was_shown(spark):
     assert np.mean([secrets.tag(tagger, f) == tags for f, tags in examples]) > 0.95
 
 
+def test_tagger_finds_secrets_of_letters_only(spark):
+    # Made-up credentials.
+    rng = random.Random(8)
+    made = ["".join(rng.choices(["Let", "Me", "In", "Correct", "Horse", "Please"], k=3)) for _ in range(200)]
+    texts = [f"we met at noon and {'password=' + m if k % 2 else 'then'} went Home again" for k, m in enumerate(made)]
+    tagger = secrets.learn_tagger(secrets.labelled_stretches(spark.createDataFrame([(t,) for t in texts], "text string")))
+    odd = spark.createDataFrame([(1, "we met and pwd=LetMeInPlease went Home"), (2, "we met and went Home")], "doc_id long, text string")
+    assert {r.doc_id: r.spans for r in secrets.secret_report(odd, tagger).collect()} == {1: "tagged:15:28", 2: ""}
+
+
+def test_tokens_surely_outside_are_outside():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        emit, steps = rng.normal(0, 3, (12, 3)), rng.normal(0, 1, (3, 3))
+        steps[secrets.OUTSIDE, secrets.INSIDE] = -np.inf
+        tags = np.array(secrets.best_tags(emit, steps))
+        assert (tags[secrets.surely_outside(emit, steps)] == secrets.OUTSIDE).all()
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up words stand for insults.
     rng = random.Random(6)
