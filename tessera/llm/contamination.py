@@ -8,10 +8,12 @@ words is known to the benchmark are streamed, which leaves out almost all of a c
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +24,8 @@ from tessera.llm.words import ALPHANUMERIC, Texts, Words, shingles, slices, word
 WINDOW = 13
 #: A document is contaminated if windows cover at least one in so many of its words.
 ONE_WORD_IN = 20
-#: Every task holds the benchmark, so its size is checked. A larger one goes in parts.
-MAX_BENCHMARK_CHARS = 50_000_000
+#: A task holds items of about so many characters at a time. A larger benchmark goes through it in parts.
+PART_CHARS = 5_000_000
 
 
 class SuffixAutomaton:
@@ -126,7 +128,12 @@ class Benchmark:
         self.grams = np.unique(np.concatenate(grams))
         # Items that share an id are told apart by their place while the automaton is built.
         self.ids = [name for name, _ in sequences]
-        self.automaton = SuffixAutomaton([(k, s) for k, (_, s) in enumerate(sequences)], window)
+        self.sequences, self.window = [(k, s) for k, (_, s) in enumerate(sequences)], window
+
+    @cached_property
+    def automaton(self) -> SuffixAutomaton:
+        """Made when a text first has a run of words that an item has."""
+        return SuffixAutomaton(self.sequences, self.window)
 
     def hits(self, found: Words, n_texts: int) -> tuple[np.ndarray, list[set[str]]]:
         """Whether each word is inside a window, and the ids of each text's items."""
@@ -155,7 +162,7 @@ def _cut(texts: Texts, k: int, start: np.ndarray, end: np.ndarray) -> str:
     return texts.data[texts.offsets[k] : texts.offsets[k + 1]][np.cumsum(keep[:-1]) == 0].tobytes().decode()
 
 
-def find_contamination(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contamination(rows: DataFrame, benchmark: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """``row`` of each of ``row, text`` with ``n_words, n_hit, items, contaminated, cleaned``.
 
     Words are runs of digits, letters and other characters beyond ASCII, with A-Z lower-cased.
@@ -163,20 +170,44 @@ def find_contamination(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
     the ids of the items with such windows, sorted as strings. ``cleaned`` is a contaminated
     text without those words and what stands between them, else null. Null and empty texts
     have no words, and items without words never occur; an item without id is named ``None``.
+    A benchmark of more than ``part_chars`` characters is searched for in parts, whose hits are
+    united before words are counted.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"The benchmark has {size} characters; pass parts of at most {MAX_BENCHMARK_CHARS}, one after another")
-    items = [(str(r[0]), r[1]) for r in benchmark.select("item_id", "text").collect()]
-    shared = rows.sparkSession.sparkContext.broadcast(items)
+    n_parts = max(1, -(-size // part_chars))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    shared = []
+    for k in range(n_parts):
+        items = benchmark.where(part == k).select("item_id", "text").collect()
+        shared.append(rows.sparkSession.sparkContext.broadcast([(str(r[0]), r[1]) for r in items]))
+
+    def hits_of(group: list[Texts], tests: Iterable[Benchmark]) -> Iterator[tuple[Texts, Words, np.ndarray, list[set[str]]]]:
+        """Each slice with its words, which of them any test hits, and the ids of each text's items."""
+        out = []
+        for texts in group:
+            found, n = words(texts, ALPHANUMERIC, lower=True), len(texts.offsets) - 1
+            out.append((texts, found, np.zeros(len(found.hash), bool), [set() for _ in range(n)]))
+        for test in tests:
+            for _, found, hit, names in out:
+                new, more = test.hits(found, len(names))
+                hit |= new
+                for own, others in zip(names, more):
+                    own |= others
+        yield from out
+
+    def made(part: Broadcast) -> Benchmark:
+        test = Benchmark(part.value)
+        if getattr(part, "_path", None):
+            vars(part).pop("_value", None)  # or the task would come to hold all parts
+        return test
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        test = Benchmark(shared.value)
+        only = [made(shared[0])] if n_parts == 1 else []
         for batch in batches:
-            for texts in slices(batch.column("text")):
-                n = len(texts.offsets) - 1
-                found = words(texts, ALPHANUMERIC, lower=True)
-                hit, names = test.hits(found, n)
+            texts_ = slices(batch.column("text"))
+            groups = ([texts] for texts in texts_) if only else [list(texts_)]
+            for texts, found, hit, names in (x for group in groups for x in hits_of(group, only or map(made, shared))):
+                n = len(names)
                 n_words = np.bincount(found.text, minlength=n)
                 n_hit = np.bincount(found.text[hit], minlength=n)
                 bad = (n_hit > 0) & (ONE_WORD_IN * n_hit >= n_words)

@@ -195,6 +195,17 @@ def test_contaminated_documents_go_and_others_stay(spark, documents):
     assert Counter(rows_of(left)) == Counter(rows_of(documents))
 
 
+def test_hits_of_all_parts_of_a_benchmark_count_together(spark):
+    items = [(k, " ".join(f"item{k}word{j}" for j in range(13))) for k in range(8)]
+    rest = " ".join(f"other{k}" for k in range(1900))
+    rows = [(1, " and ".join(text for _, text in items) + " " + rest), (2, items[0][1] + " " + rest), (3, None)]
+    table = spark.createDataFrame(rows, "row long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = rows_of(contamination.find_contamination(table, benchmark, part_chars=300))
+    assert [(r[0], r[2], r[4]) for r in sorted(found)] == [(1, 104, True), (2, 13, False), (3, 0, False)]
+    assert sorted(found) == sorted(rows_of(contamination.find_contamination(table, benchmark)))
+
+
 def test_secrets(documents, spark):
     # Made-up credentials.
     texts = ["é password = 'hunter2xyz' and TOKEN:abc", "AKIA" + "Z" * 16 + " " + "0a" * 12, "secret: token: abcdef"]
