@@ -239,9 +239,18 @@ def group_near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
 
 
 def keep_one_of_each(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """``documents`` with one of each group of near copies, with all its columns."""
-    dropped = group_near_copies(documents, size, percent).where("NOT kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each group of near copies, with all its columns.
+
+    Where a ``doc_id`` repeats, each row goes or stays by its own text. Rows without words all stay.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = group_near_copies(documents.select(key.alias("doc_id"), "text"), size, percent)
+    keys = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"))
+    found = keys.agg(F.bool_and("kept").alias("one_stays"), F.count(F.lit(1)).alias("n"))
+    found = stored(found.where("NOT one_stays OR n > 1").select("key", "one_stays"), "near-copies")
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    repeated = rows.join(found.where("one_stays"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(found, "key", "left_anti").unionByName(repeated).select("row.*")
 
 
 def group_stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,6 +151,13 @@ def test_near_copies(documents):
     assert {r.doc_id for r in kept.collect()} == {row[0] for row in want if row[3]} and kept.columns == documents.columns
 
 
+def test_rows_that_share_an_id_stay_by_their_own_texts(spark):
+    one, other = " ".join(f"a{k}" for k in range(50)), " ".join(f"b{k}" for k in range(50))
+    rows = [(1, one), (2, one + " end"), (2, other), (2, other), (3, ""), (3, "")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(rows_of(kept)) == [(1, one), (2, other), (3, ""), (3, "")]
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     sets = {k: list(range(k, k + 20)) for k in range(12)}  # neighbours share 19 of 21
     table = spark.createDataFrame(list(sets.items()), "set_id long, shingles array<long>")
