@@ -1,7 +1,7 @@
 """Groups of nearly equal documents, by a similarity join on their word shingles.
 
 The join follows chosen paths. A document is reduced to the smallest shingle hash in each of a
-fixed number of ranges. From the root of a tree each node picks one or two ranges, and documents
+fixed number of ranges. From the root of a tree each node picks one or more ranges, and documents
 that agree on the hash there go on together; after a few steps only similar documents still share
 a node. Several independent trees let hardly any similar pair slip through. Documents of a node
 are compared on their full sets of shingles: first all with the smallest, which settles groups of
@@ -83,9 +83,11 @@ def chosen_paths(smallest: np.ndarray, branch: float) -> tuple[np.ndarray, np.nd
     row = np.repeat(np.arange(n), TREES)
     node = np.tile(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), n)
     for _ in range(STEPS):
-        twice = (node >> np.uint64(40)).astype(float) / 2**24 < branch - 1
-        row, node = np.append(row, row[twice]), np.append(node, mixed(node[twice] + np.uint64(1)))
-        node = mixed(node)
+        whole = int(branch)
+        more = (node >> np.uint64(40)).astype(float) / 2**24 < branch - whole
+        others = [mixed(node + np.uint64(k)) for k in range(1, whole)]
+        row = np.concatenate([*[row] * whole, row[more]])
+        node = mixed(np.concatenate([node, *others, mixed(node[more] + np.uint64(whole))]))
         node = mixed(node ^ smallest[row, (node % np.uint64(RANGES)).astype(np.int64)])
     return row, node
 

@@ -151,6 +151,18 @@ def test_near_copies(documents):
     assert {r.doc_id for r in kept.collect()} == {row[0] for row in want if row[3]} and kept.columns == documents.columns
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80])
+def test_paths_keep_similar_rows_together(percent):
+    rng = np.random.default_rng(percent)
+    met = 0
+    for _ in range(100):
+        one, other = rng.integers(0, 2**63, (2, near_copies.RANGES)).astype(np.uint64)
+        pair = np.stack([one, np.where(rng.random(near_copies.RANGES) < percent / 100, one, other)])
+        row, node = near_copies.chosen_paths(pair, 100 / percent)
+        met += bool(np.intersect1d(node[row == 0], node[row == 1]).size)
+    assert met >= 95
+
+
 def test_rows_that_share_an_id_stay_by_their_own_texts(spark):
     one, other = " ".join(f"a{k}" for k in range(50)), " ".join(f"b{k}" for k in range(50))
     rows = [(1, one), (2, one + " end"), (2, other), (2, other), (3, ""), (3, "")]
