@@ -10,12 +10,16 @@ Storage is plain Parquet in write-once load folders; the catalog is Spark's own.
   table properties.
 * Replacing a table writes one new load and points the view at it alone;
   appending writes one new load and adds it to the view.
+* A stream adds a folder of numbered batches, which is attached once. A ref records
+  which batches of it belong to a table by their first and last number, so a view's
+  text doesn't grow with the stream.
 * Opening a stage copies the load lists of the source ref, so later writes to
-  either side stay invisible to the other.
+  either side stay invisible to the other. Of a stream it has the batches written so far.
 * Publishing checks that ``main`` still has, for every table the stage changed,
   the loads the stage started from, and only then repoints ``main``'s views.
-  No data is copied. If repointing breaks off partway, the views already changed
-  are put back.
+  Batches that a stream wrote to ``main`` since are no conflict: the stage has not
+  seen them, so they stay, and the stream goes on after them. No data is copied.
+  If repointing breaks off partway, the views already changed are put back.
 
 Limits: a reader may see some tables repointed before others while a publish
 runs; a driver that dies between two views leaves both states; the conflict check
@@ -29,6 +33,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,6 +43,7 @@ _NAME = re.compile(r"^[a-z][a-z0-9_]*$")
 _LOADS = "tessera.loads"
 _BASE = "tessera.base"
 _ROOT = "tessera.root"
+_BATCH_DIGITS = 12
 
 
 class PublishConflict(RuntimeError):
@@ -58,6 +64,56 @@ def _check_name(kind: str, name: str) -> str:
     return name
 
 
+class Batches(NamedTuple):
+    """The batches of ``folder`` from ``first`` to ``last``; without ``last`` all that follow, for ever
+    if a stream writes them."""
+
+    folder: str
+    first: int = 0
+    last: int | None = None
+    streamed: bool = False
+
+    @staticmethod
+    def read(load: str) -> Batches | None:
+        """The batches that a load list names, ``folder/*``, ``folder/3..`` or ``folder/3..8``; None for a plain load."""
+        folder, slash, numbers = load.partition("/")
+        if not slash:
+            return None
+        first, dots, last = numbers.partition("..")
+        return Batches(folder, int(first), int(last) if last else None, True) if dots else Batches(folder)
+
+    def __str__(self) -> str:
+        return f"{self.folder}/{self.first}..{'' if self.last is None else self.last}" if self.streamed else f"{self.folder}/*"
+
+    def globs(self) -> list[str]:
+        """Path patterns of the batches, and of the empty first one that holds the columns."""
+        if not self.streamed:
+            return [f"{self.folder}/*"]
+        last = 10**_BATCH_DIGITS - 1 if self.last is None else self.last
+        numbers = _number_globs(f"{self.first:0{_BATCH_DIGITS}}", f"{last:0{_BATCH_DIGITS}}") if last >= self.first else []
+        return [f"{self.folder}/start", *(f"{self.folder}/batch-{n}" for n in numbers)]
+
+
+def _load_paths(load: str) -> list[str]:
+    batches = Batches.read(load)
+    return batches.globs() if batches else [load]
+
+
+def _number_globs(first: str, last: str) -> list[str]:
+    """Patterns that match the numbers from ``first`` to ``last``, both with the same number of digits."""
+    rest = len(first) - 1
+    if rest < 0 or (set(first), set(last)) == ({"0"}, {"9"}):
+        return ["?" * len(first)]
+    if first[0] == last[0]:
+        return [first[0] + tail for tail in _number_globs(first[1:], last[1:])]
+    between = [f"[{int(first[0]) + 1}-{int(last[0]) - 1}]" + "?" * rest] if int(last[0]) - int(first[0]) > 1 else []
+    return [
+        *(first[0] + tail for tail in _number_globs(first[1:], "9" * rest)),
+        *between,
+        *(last[0] + tail for tail in _number_globs("0" * rest, last[1:])),
+    ]
+
+
 @dataclass(frozen=True)
 class TableState:
     loads: tuple[str, ...]
@@ -141,7 +197,8 @@ class Warehouse:
     def _define(self, ref: str, table: str, loads: tuple[str, ...], base: tuple[str, ...] | None) -> None:
         if not loads:
             raise StageError(f"table {table!r} needs at least one load")
-        source = loads[0] if len(loads) == 1 else "{" + ",".join(loads) + "}"
+        paths = [path for load in loads for path in _load_paths(load)]
+        source = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
         base_text = "-" if base is None else ",".join(base)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(ref, table)} "
@@ -177,41 +234,77 @@ class Warehouse:
         return ref
 
     def _present(self, table: str, loads: tuple[str, ...]) -> tuple[str, ...]:
-        """``loads`` with each folder of batches replaced by the batches that are in it now, so
-        that what a stage sees stays as it was when streams go on."""
-        found: list[str] = []
+        """``loads`` with each open end of a folder of batches closed after the last batch that is in
+        it now, so that what a stage sees stays as it was when streams go on."""
+        found = []
         for load in loads:
-            if not load.endswith("/*"):
-                found.append(load)
-                continue
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir(table)}/{load}")
-            files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-            found += sorted(f"{load[:-2]}/{status.getPath().getName()}" for status in files.globStatus(path))
+            batches = Batches.read(load)
+            if batches and batches.last is None:
+                last = max(self._written(table, batches.folder), default=-1)
+                load = str(batches._replace(last=max(last, batches.first - 1), streamed=True))
+            found.append(load)
         return tuple(found)
 
+    def _following(self, table: str, loads: tuple[str, ...]) -> list[str]:
+        """The batches that streams will add to ``loads``, without those that are there now."""
+        ends = [batches for batches in map(Batches.read, loads) if batches and batches.streamed and batches.last is None]
+        return [str(b._replace(first=Batches.read(self._present(table, (str(b),))[0]).last + 1)) for b in ends]
+
+    def _written(self, table: str, folder: str) -> list[int]:
+        """Numbers of the batches that lie in ``folder`` with all their files."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir(table)}/{folder}/batch-*/part-*")
+        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return [int(status.getPath().getParent().getName().removeprefix("batch-")) for status in files.globStatus(path)]
+
+    def _merged(self, table: str, current: tuple[str, ...], staged: TableState) -> tuple[str, ...] | None:
+        """What a published table consists of: the staged loads, and batches streamed since the stage
+        was opened. None if ``current`` changed in another way."""
+        if staged.base is None or len(current) != len(staged.base):
+            return None
+        loads = list(staged.loads)
+        for now, then in zip(current, staged.base):
+            batches, seen = Batches.read(now), Batches.read(then)
+            if not (batches and batches.last is None and batches.streamed):
+                if self._present(table, (now,)) != (then,):
+                    return None
+            elif not seen or (batches.folder, batches.first) != (seen.folder, seen.first):
+                return None
+            elif then in loads:
+                loads[loads.index(then)] = now
+            else:
+                loads.append(str(batches._replace(first=seen.last + 1)))
+        return tuple(loads)
+
     def publish(self, ref: str, into: str = MAIN) -> list[str]:
         """Make ``ref``'s changed tables current in ``into``; returns the tables published.
 
         Refused with :class:`PublishConflict`, leaving ``into`` unchanged, when
-        ``into`` changed any of those tables after ``ref`` was opened. An error
-        partway puts back every table and raises :class:`PublishFailed`; the same
-        stage can then be published again.
+        ``into`` changed any of those tables after ``ref`` was opened. Rows streamed into
+        ``into`` since then are kept, and the stream goes on; no row that the stage replaced
+        comes back. An error partway puts back every table and raises :class:`PublishFailed`;
+        the same stage can then be published again.
         """
         changed = {}
         for table in self.tables(ref):
             st = self.state(ref, table)
             if st.loads != st.base:
                 changed[table] = st
+        merged = {}
         for table, st in changed.items():
-            current = self._present(table, self.state(into, table).loads) if self.has_table(into, table) else None
-            if current != st.base:
+            if self.has_table(into, table):
+                merged[table] = self._merged(table, self.state(into, table).loads, st)
+            else:
+                merged[table] = st.loads if st.base is None else None
+            if merged[table] is None:
                 raise PublishConflict(
                     f"{into!r} changed table {table!r} after stage {ref!r} was opened; publish refused"
                 )
         self.create_ref(into)
         bases = {t: self.state(into, t).base if self.has_table(into, t) else None for t in changed}
-        targets = {(into, t): TableState(st.loads, bases[t]) for t, st in changed.items()}
-        targets |= {(ref, t): TableState(st.loads, st.loads) for t, st in changed.items()}
+        targets = {(into, t): TableState(merged[t], bases[t]) for t in changed}
+        # The stage goes on from what it published, with the streamed batches that it has seen.
+        seen = {t: self._present(t, merged[t]) for t in changed}
+        targets |= {(ref, t): TableState(seen[t], seen[t]) for t in changed}
         try:
             self._repoint(targets)
         except Exception as exc:
@@ -230,13 +323,15 @@ class Warehouse:
 
     def replace_all(self, ref: str, frames: Mapping[str, DataFrame]) -> None:
         """Store each frame as its table in ``ref``. All are written before the first table
-        changes, so a failed write leaves every table as it was."""
+        changes, so a failed write leaves every table as it was. A stream that appends to the
+        table goes on with what it writes from now on."""
         targets = {}
         for table in frames:
             _check_name("table", table)
         for table, df in frames.items():
-            base = self.state(ref, table).base if self.has_table(ref, table) else None
-            targets[ref, table] = TableState((self._write_load(table, df),), base)
+            before = self.state(ref, table) if self.has_table(ref, table) else TableState((), None)
+            following = self._following(table, before.loads)
+            targets[ref, table] = TableState((self._write_load(table, df), *following), before.base)
         self._repoint(targets)
 
     def create_empty(self, ref: str, table: str, schema: T.StructType) -> None:
@@ -252,7 +347,9 @@ class Warehouse:
         load_id = self._write_load(table, df.select(*[df[c].cast(current.schema[c].dataType) for c in current.columns]))
         self._define(ref, table, st.loads + (load_id,), st.base)
 
-    def attach_batches(self, ref: str, table: str, folder: str, schema: T.StructType, replace: bool = False) -> str:
+    def attach_batches(
+        self, ref: str, table: str, folder: str, schema: T.StructType, replace: bool = False, streamed: bool = False
+    ) -> str:
         """Add a folder of per-batch loads to ``table`` in ``ref`` (creating the table if needed).
 
         The folder holds one sub-folder per batch, each written with
@@ -260,18 +357,21 @@ class Warehouse:
         however many there are, through one glob. An empty first batch gives the
         folder its schema before any data arrives. Used by streaming sinks and by
         loads that append landing files in slices. With ``replace``, a new folder takes the
-        place of all earlier loads. Returns the folder.
+        place of all earlier loads. With ``streamed``, batches go on for as long as a stream
+        runs, and stages that are published keep those they haven't seen; a folder of which
+        the table already has batches stays as it is. Returns the folder.
         """
         _check_name("table", table)
         location = f"{self.table_dir(table)}/{folder}"
-        glob = f"{folder}/*"
+        glob = str(Batches(folder, streamed=streamed))
         if self.has_table(ref, table):
             current = self.read(ref, table)
             if [f.name for f in schema.fields] != current.columns:
                 raise StageError(f"columns {schema.fieldNames()} do not match table {table!r} columns {current.columns}")
             st = self.state(ref, table)
             earlier = () if replace else st.loads
-            loads, base = (st.loads if glob in st.loads else earlier + (glob,)), st.base
+            open_folders = [b.folder for b in map(Batches.read, st.loads) if b and b.last is None]
+            loads, base = (st.loads if folder in open_folders else earlier + (glob,)), st.base
         else:
             loads, base = (glob,), None
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{location}/start")
@@ -281,7 +381,7 @@ class Warehouse:
     def write_batch(self, location: str, batch_id: int, df: DataFrame) -> None:
         """Write one micro-batch's rows to its own sub-folder, replacing any earlier
         attempt of the same batch, so a replayed batch is stored exactly once."""
-        df.write.mode("overwrite").parquet(f"{location}/batch-{batch_id:012d}")
+        df.write.mode("overwrite").parquet(f"{location}/batch-{batch_id:0{_BATCH_DIGITS}}")
 
     def read(self, ref: str, table: str) -> DataFrame:
         """The current rows of ``table`` in ``ref``."""

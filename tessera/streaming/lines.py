@@ -104,9 +104,12 @@ def start_line_ingest(
     table: str = LINES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append streamed line rows (with ``source_path``) to ``table`` in ``ref``, one load per batch."""
+    """Append streamed rows to ``table`` in ``ref``, one load per batch.
+
+    Stages that change the table can be published into ``ref`` while the stream runs.
+    """
     schema = T.StructType(lines.schema.fields)
-    location = warehouse.attach_batches(ref, table, _batch_folder("stream", ref, checkpoint), schema)
+    location = warehouse.attach_batches(ref, table, _batch_folder("stream", ref, checkpoint), schema, streamed=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         warehouse.write_batch(location, batch_id, batch)

@@ -9,7 +9,7 @@ import uuid
 from decimal import Decimal
 
 from tessera.operators import models
-from tessera.plans.staging import MAIN, Warehouse
+from tessera.plans.staging import MAIN, PublishConflict, Warehouse
 from tessera.streaming import lines as streams
 from tests.helpers import rows_of, same_rows
 
@@ -149,7 +149,7 @@ def test_running_orphan_lines_equal_batch_report(spark, workdir):
 def test_streams_of_two_refs_and_stages_stay_apart(spark, workdir):
     from pyspark.sql import types as T
 
-    from tessera.plans.staging import PublishConflict, Warehouse
+    from tessera.plans.staging import Warehouse
     from tessera.streaming.lines import _batch_folder
 
     schema = T.StructType([T.StructField("id", T.LongType())])
@@ -173,3 +173,73 @@ def test_streams_of_two_refs_and_stages_stay_apart(spark, workdir):
     with pytest.raises(PublishConflict):
         warehouse.publish("dev")
     assert ids("main") == [1, 2, 3]
+
+
+def test_stages_are_published_under_a_running_stream(spark, workdir):
+    """Every streamed row shows exactly once after publishing, going on and restarting."""
+    from pyspark.sql import types as T
+
+    from tessera.plans.staging import Warehouse
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    warehouse = Warehouse(spark, f"{workdir}/warehouse", "live")
+    warehouse.create_ref("main")
+    zone = f"{workdir}/zone"
+
+    def arrive(*ids):
+        spark.createDataFrame([(k,) for k in ids], schema).coalesce(1).write.mode("append").parquet(zone)
+
+    def start():
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(zone)
+        return streams.start_line_ingest(rows, warehouse, "main", f"{workdir}/checkpoint", trigger={"processingTime": "0 seconds"})
+
+    def ids(ref="main"):
+        return sorted(r.id for r in warehouse.read(ref, "transaction_line_item").collect())
+
+    arrive(1)
+    arrive(2)
+    query = start()
+    query.processAllAvailable()
+    warehouse.open_stage("more")
+    warehouse.open_stage("less")
+    warehouse.append("more", "transaction_line_item", spark.createDataFrame([(100,)], schema))
+    arrive(3)
+    query.processAllAvailable()
+    assert (ids(), ids("more"), ids("less")) == ([1, 2, 3], [1, 2, 100], [1, 2])
+    warehouse.publish("more")
+    assert ids() == [1, 2, 3, 100]
+    arrive(4)
+    query.processAllAvailable()
+    assert (ids(), ids("more")) == ([1, 2, 3, 4, 100], [1, 2, 3, 100])
+    with pytest.raises(PublishConflict):  # main has another load than when this stage was opened
+        warehouse.replace("less", "transaction_line_item", spark.createDataFrame([(7,)], schema))
+        warehouse.publish("less")
+    warehouse.open_stage("fresh")
+    warehouse.replace("fresh", "transaction_line_item", spark.createDataFrame([(200,)], schema))
+    arrive(5)
+    query.processAllAvailable()
+    warehouse.publish("fresh")
+    assert ids() == [5, 200]
+    query.stop()
+    arrive(6)
+    query = start()
+    query.processAllAvailable()
+    assert ids() == [5, 6, 200]
+    warehouse.replace("main", "transaction_line_item", spark.createDataFrame([(300,)], schema))
+    arrive(7)
+    query.processAllAvailable()
+    query.stop()
+    assert ids() == [7, 300]
+
+
+def test_batch_numbers_as_path_patterns():
+    from fnmatch import fnmatch
+
+    from tessera.plans.staging import Batches
+
+    for first, last in [(0, None), (0, 0), (3, 2), (7, 123), (98, 1002), (1999, None), (0, 999)]:
+        globs = Batches("f", first, last, True).globs()
+        assert globs[0] == "f/start" and len(globs) < 30
+        for n in {*range(0, 2100), 10**12 - 1}:
+            matches = sum(fnmatch(f"f/batch-{n:012}", glob) for glob in globs)
+            assert matches == (first <= n and (last is None or n <= last)), (first, last, n)
