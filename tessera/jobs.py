@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import audits, deliveries, graph, models, quality, sketches, trends
+from tessera.operators import audits, deliveries, graph, models, quality, sketches, sourcing, spelling, trends
 from tessera.plans import flows
 from tessera.plans.staging import MAIN, Warehouse
 from tessera.session import stored_models_dir
@@ -248,6 +248,22 @@ def sku_supplier_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.sku_supplier_components(_lookup(spark, tables_dir))
 
 
+def suggest_product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product keys within two edits of each order-line key that matches none."""
+    return spelling.suggest_keys(_lines(spark, tables_dir), _products(spark, tables_dir))
+
+
+# -- sourcing ---------------------------------------------------------------
+def apportioned_supplier_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier revenue that adds up to sales, shared products being split equally."""
+    return sourcing.apportioned_revenue(_lines(spark, tables_dir), _products(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def sourcing_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buying each sku from its cheapest supplier would have saved."""
+    return sourcing.sourcing_savings(_lines(spark, tables_dir), _products(spark, tables_dir), _lookup(spark, tables_dir))
+
+
 # -- sketches ---------------------------------------------------------------
 def approx_distinct_transactions_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct orders per product key."""

@@ -11,6 +11,8 @@
 * :func:`medallion_flow` - the whole flow: gated load, then the sandbox transform.
 * :func:`clean_history_flow` - the flow over all deliveries: bad rows are set aside,
   clean tables published, and each sale credited once per supplier.
+* :func:`screen_deliveries` - publish order-line deliveries whose numbers look like
+  those before them, and keep the others for review.
 
 Audits read the stored load folders, not the input files, so what is published
 is exactly what was checked. Only audit counts reach the driver.
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.frames import union_all
-from tessera.operators import audits, models
+from tessera.operators import audits, drift, history, models
 from tessera.plans import ingest
 from tessera.plans.staging import MAIN, Warehouse
 from tessera.sources import landing
@@ -206,3 +208,33 @@ def clean_history_flow(
     once = models.supplier_totals_once(*(warehouse.read(transform, t) for t in (LINES, PRODUCTS, LOOKUP)))
     warehouse.replace(transform, "top_selling_suppliers", once)
     return warehouse.read(transform, "top_selling_suppliers")
+
+
+def screen_deliveries(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Publishes the deliveries that have no shifted measure; see :func:`tessera.operators.drift.compare_deliveries`.
+
+    Their lines replace those in ``main``. The others are kept as ``held_back_lines`` of a review
+    stage, together with the comparison, ``delivery_comparison``, which is returned as read back.
+    """
+    warehouse.create_ref(MAIN)
+    review = new_ref("review")
+    warehouse.create_ref(review)
+    warehouse.replace(review, "delivery_comparison", drift.compare_deliveries(lines, listing))
+    compared = warehouse.read(review, "delivery_comparison")
+    shifted = compared.where("shifted").select("source_path").distinct()
+    held_back = F.col("source_file").eqNullSafe(F.col("source_path"))
+    warehouse.replace(review, "held_back_lines", lines.join(shifted, held_back, "left_semi"))
+    stage = warehouse.open_stage(new_ref("import"), from_ref=MAIN)
+    warehouse.replace(stage, LINES, lines.join(shifted, held_back, "left_anti"))
+    warehouse.publish(stage, MAIN)
+    return compared
+
+
+def revenue_by_version(warehouse: Warehouse, lines: DataFrame, products: DataFrame, listing: DataFrame) -> DataFrame:
+    """Sales credited to the product description of their business date.
+
+    The history of descriptions is stored as ``product_versions`` in ``main``; see :mod:`tessera.operators.history`.
+    """
+    warehouse.create_ref(MAIN)
+    warehouse.replace(MAIN, "product_versions", history.product_versions(products, listing))
+    return history.revenue_by_version(lines, warehouse.read(MAIN, "product_versions"))
