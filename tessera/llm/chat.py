@@ -85,7 +85,8 @@ def render(messages: DataFrame) -> DataFrame:
 def parse(rendered: DataFrame) -> DataFrame:
     """Role, text and trained text of each rendered message, read from its formatted form."""
     body = F.col("formatted").substr(F.lit(len(OPEN) + 1), F.length("formatted") - len(OPEN) - len(CLOSE))
-    role = F.regexp_extract(body, r"(?s)^((?:[^\\\n]|\\.)*)\n", 1)
+    # Possessive, so that a role of any length is read in a loop and not by recursion.
+    role = F.regexp_extract(body, r"(?s)^([^\\\n]*+(?:\\.[^\\\n]*+)*+)\n", 1)
     return rendered.select(
         "*",
         unescape(role).alias("role"),

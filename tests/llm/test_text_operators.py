@@ -322,7 +322,6 @@ def test_token_files(spark, documents, tmp_path):
     texts = documents.unionByName(documents.limit(1).withColumn("text", F.lit("a  b  c <|endoftext|>　 d à b")))
     token_files.write_token_files(texts, tokenizer_file, str(tmp_path / "ids"))
     tokenizer = token_files.Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     start, want = 0, []
     for doc_id, text in sorted(texts_of(texts)):
         ids = tokenizer.encode(text, add_special_tokens=False).ids + [token_files.END_ID]
@@ -354,3 +353,22 @@ def test_chat_events_fold_into_messages(spark):
         ("user", log[0][5], ""), ("assistant", "second try", "second try"), ("odd\nrole\\", "", ""), ("assistant", "final", "final"),
     ]
     assert all(r.formatted.count("<|") == 2 for r in rendered.collect())
+
+
+def test_chat_digests_and_roles_of_any_length(spark):
+    """Digests against plain Python; the long role and the control strings are made up for the test."""
+    turns = {
+        1: [("user", "hi"), ("assistant", "yo <|im_end|>"), ("assistant", "again\n\\")],
+        2: [("r" * 1_000_000, "x"), ("a\nb\\" * 20_000, None), ("assistant", "漢😀")],
+        3: [(None, None)],
+    }
+    rows = [(conv, k, role, text) for conv, said in turns.items() for k, (role, text) in enumerate(said)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(3)
+    got = {r.conv_id: r for r in chat.format_conversations(table).collect()}
+    for conv, said in turns.items():
+        whole = "".join(f"{role or ''}\n{text or ''}\n" for role, text in said)
+        loss = "".join(text or "" for role, text in said if role == "assistant")
+        row = got[conv]
+        assert (row.n_turns, row.loss_chars) == (len(said), len(loss))
+        assert row.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
