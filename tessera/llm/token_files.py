@@ -14,6 +14,7 @@ sizes and checksums. Files, and the chunks in them, are in ascending order of do
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -207,11 +208,12 @@ def decompress(blocks: list[bytes], n_ids: int) -> np.ndarray:
     return table.reshape(-1)[:n_ids]
 
 
-def _word_starts(texts: Texts) -> np.ndarray:
+def _word_starts(texts: Texts, markers: re.Pattern[bytes]) -> np.ndarray:
     """First bytes of stretches that the tokenizer splits as it splits the whole text.
 
     It always starts anew at a single blank between two characters that aren't blank, after a
-    single line break, and at a sign after a letter, but for an apostrophe.
+    single line break, and at a sign after a letter, but for an apostrophe. ``markers`` matches the
+    names of special tokens, which have ids of their own and stay whole.
     """
     data = texts.data
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D)) | ((data >= 0x1C) & (data <= 0x1F))
@@ -225,13 +227,15 @@ def _word_starts(texts: Texts) -> np.ndarray:
     solid = ~blank & (data < 0x80)
     cut[2:] |= (data[1:-1] == 0x0A) & solid[:-2] & solid[2:]
     cut[1:] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
+    for marker in markers.finditer(data.tobytes()):
+        cut[marker.start() + 1 : marker.end()] = False
     cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
     return np.flatnonzero(cut)
 
 
-def encode_slice(texts: Texts, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
+def encode_slice(texts: Texts, encoder: Encoder, markers: re.Pattern[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a slice's texts, each with :data:`END_ID` after it, and how many each has."""
-    start = _word_starts(texts)
+    start = _word_starts(texts, markers)
     ids, n = encoder(texts.data, start, np.append(start[1:], len(texts.data)))
     sizes = per_text(np.searchsorted(texts.offsets, start, "right") - 1, n, len(texts.offsets) - 1)
     return np.insert(ids, np.cumsum(sizes), END_ID), sizes + 1
@@ -240,13 +244,15 @@ def encode_slice(texts: Texts, encoder: Encoder) -> tuple[np.ndarray, np.ndarray
 def write_token_files(documents: DataFrame, tokenizer_file: str | Path, path: str) -> None:
     """Writes the ids of ``doc_id, text`` to new files in ``path``, in ascending order of ``doc_id``.
 
-    Null texts are empty and have only the end id. Rows that repeat an id are ordered by text.
+    Null texts are empty and have only the end id. The name of a special token in a text has that
+    token's id, as the tokenizer has it by default. Rows that repeat an id are ordered by text.
     """
     model = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
+        names = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        markers = re.compile(b"|".join(map(re.escape, names)) or b"(?!)")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)])
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
@@ -267,7 +273,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str | Path, path: st
 
         for batch in batches:
             for texts in slices(batch.column("text")):
-                ids, sizes = encode_slice(texts, encoder)
+                ids, sizes = encode_slice(texts, encoder, markers)
                 held.append((batch.column("doc_id").slice(texts.first, len(sizes)), ids, sizes))
                 n_held += len(ids)
                 if n_held >= BLOCK_IDS * CHUNK_BLOCKS:
