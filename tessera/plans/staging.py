@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -321,9 +321,10 @@ class Warehouse:
         """Store ``df`` as ``table`` in ``ref`` in place of its previous contents."""
         self.replace_all(ref, {table: df})
 
-    def replace_all(self, ref: str, frames: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, ref: str, frames: Mapping[str, DataFrame], check: Callable[[], None] | None = None) -> None:
         """Store each frame as its table in ``ref``. All are written before the first table
-        changes, so a failed write leaves every table as it was. A stream that appends to the
+        changes, so a failed write leaves every table as it was, and so does an error in ``check``,
+        which is called in between. A stream that appends to the
         table goes on with what it writes from now on."""
         targets = {}
         for table in frames:
@@ -332,6 +333,8 @@ class Warehouse:
             before = self.state(ref, table) if self.has_table(ref, table) else TableState((), None)
             following = self._following(table, before.loads)
             targets[ref, table] = TableState((self._write_load(table, df), *following), before.base)
+        if check:
+            check()
         self._repoint(targets)
 
     def create_empty(self, ref: str, table: str, schema: T.StructType) -> None:

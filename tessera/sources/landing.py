@@ -18,7 +18,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pandas as pd
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -201,6 +201,26 @@ def read_landing_csv(
     return _with_listing_paths(spark, rows, pairs, path_column).select(*schema.fieldNames(), path_column)
 
 
+def read_checked_csv(
+    spark: SparkSession, locations: Sequence[str], kept: str, schema: T.StructType, checked: Observation
+) -> DataFrame:
+    """The rows of the file at ``kept``, while the rows of all ``locations`` are checked in the same scan.
+
+    Once the rows are written, ``checked`` holds ``bad_records``: those in any of the files with too
+    many or too few fields or a value that does not parse. A wrong header fails the scan.
+    """
+    rows = (
+        spark.read.format("csv")
+        .schema(T.StructType([*schema.fields, T.StructField("_malformed", T.StringType())]))
+        .options(**{**CSV_OPTIONS, "mode": "PERMISSIVE"})
+        .option("columnNameOfCorruptRecord", "_malformed")
+        .load(sorted(set(locations)))
+        .withColumn("_file", F.col("_metadata.file_path"))
+    )
+    counted = rows.observe(checked, F.count_if(F.col("_malformed").isNotNull()).alias("bad_records"))
+    return counted.where(F.col("_file") == kept).select(*schema.fieldNames())
+
+
 def _with_listing_paths(spark: SparkSession, rows: DataFrame, pairs: list[tuple[str, str]], path_column: str) -> DataFrame:
     """Add each scanned row's listing path, matched on the ``_file`` it was read from.
 
