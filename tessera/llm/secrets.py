@@ -9,7 +9,9 @@ them, which their weights show at once; only the stretches between them need a s
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -36,6 +38,11 @@ TAGGED = "tagged"  # the kind of what only the tagger finds
 MAX_SAMPLE = 20_000
 LONG_TOKEN = 20
 
+#: What secrets of other forms are made of, and how long they are; see :func:`with_other_forms`.
+_ALPHABETS = [string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, string.ascii_letters + string.digits,
+              string.ascii_letters + string.digits + "+/_-"]
+_LENGTHS = range(10, 44, 3)
+
 BEGIN, INSIDE, OUTSIDE = range(3)
 _KEYWORDS = re.compile(r"passw|pwd|secret|token|key|auth|credential|bearer|login", re.IGNORECASE)
 _TOKEN = np.zeros(256, bool)
@@ -211,6 +218,26 @@ def labelled_stretches(documents: DataFrame) -> Counter:
     return Counter(dict(sorted(((tuple(map(tuple, r["features"])), tuple(r["tags"])), r["n"]) for r in rows)))
 
 
+def with_other_forms(examples: Mapping[tuple, int], seed: int = 0) -> Counter:
+    """``examples``, and as many more of secrets in forms that the patterns may not know.
+
+    The secrets of a corpus tend to look alike, and a tagger that has seen only those learns their
+    letters and signs instead of what they are. So each found secret counts once more with its
+    characters drawn anew from another alphabet, in another length, and after another sign, but still
+    beside a keyword. Without any found secret nothing is added.
+    """
+    found = sum(n * sum(t == BEGIN for t in tags) for (_, tags), n in examples.items())
+    rng = random.Random(seed)
+    beside = [around for around in AROUND if "keyword before True" in around]
+    forms = [
+        ((*_shape_features("".join(rng.choices(alphabet, k=length))), *around),)
+        for alphabet in _ALPHABETS
+        for length in _LENGTHS
+        for around in beside
+    ]
+    return Counter(examples) + Counter({(form, (BEGIN,)): n for form, n in Counter(rng.choices(forms, k=found)).items()} if found else {})
+
+
 def _values(text: str) -> list[tuple[int, int]]:
     """Start and end of the secrets that the patterns find, without the names they are assigned to."""
     assigned = [(m.start(2), m.end()) for m in PATTERNS["assign"].finditer(text) if len(m[2]) >= MIN_VALUE]
@@ -374,4 +401,4 @@ def secret_report(documents: DataFrame, tagger: Tagger) -> DataFrame:
 def scan_stored_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every stored document."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return secret_report(documents, learn_tagger(labelled_stretches(sample_for_tagger(documents))))
+    return secret_report(documents, learn_tagger(with_other_forms(labelled_stretches(sample_for_tagger(documents)))))

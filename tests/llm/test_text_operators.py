@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -372,3 +373,39 @@ def test_chat_digests_and_roles_of_any_length(spark):
         assert (row.n_turns, row.loss_chars) == (len(said), len(loss))
         assert row.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
         assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_tagger_finds_secrets_in_forms_that_no_pattern_knows(spark):
+    """All passwords and keys here are made up for the test."""
+    rng = random.Random(8)
+    common = ["river", "token", "the", "key", "window", "2024", "walked", "login", "of", "no.", "15", "v2.1", "a1", "Mary", "B-7"]
+
+    def texts(n, forms, alphabet, length):
+        for k in range(n):
+            words = rng.choices(common, k=60)
+            if forms:
+                words.insert(rng.randint(0, 60), forms[k % len(forms)] + "".join(rng.choices(alphabet, k=length)) + ",")
+            yield " ".join(words)
+
+    small, mixed = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHabcdefghijklmnopqrstuvwxyz0123456789"
+    shown = [*texts(600, [], "", 0), *texts(30, ['password: "'], small, 14)]
+    examples = secrets.labelled_stretches(spark.createDataFrame([(t,) for t in shown], "text string"))
+    tagger = secrets.learn_tagger(secrets.with_other_forms(examples))
+    hidden = [*texts(200, ["pwd=", "login: ", "auth_key=", "credential: ", "bearer "], mixed, 20), *texts(300, [], "", 0)]
+    table = spark.createDataFrame(list(enumerate(hidden)), "doc_id long, text string")
+    found = {r.doc_id for r in secrets.secret_report(table, tagger).collect() if "tagged" in r.spans}
+    assert len(found & set(range(200))) >= 170 and len(found - set(range(200))) <= 3
+    assert secrets.with_other_forms({}) == {}
+
+
+def test_best_tags_beat_all_others():
+    rng = np.random.default_rng(4)
+    for n in range(1, 6):
+        emit, steps = rng.normal(size=(n, 3)), rng.normal(size=(3, 3))
+        steps[secrets.OUTSIDE, secrets.INSIDE] = -np.inf
+
+        def weight(tags):
+            path = [secrets.OUTSIDE, *tags, secrets.OUTSIDE]
+            return sum(emit[k, t] for k, t in enumerate(tags)) + sum(steps[a, b] for a, b in zip(path, path[1:]))
+
+        assert secrets.best_tags(emit, steps) == max(itertools.product(range(3), repeat=n), key=weight)
