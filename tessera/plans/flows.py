@@ -13,6 +13,9 @@
   clean tables published, and each sale credited once per supplier.
 * :func:`screen_deliveries` - publish order-line deliveries whose numbers look like
   those before them, and keep the others for review.
+* :func:`load_lines_once` - store each order line once, whatever arrives again.
+* :func:`store_supplier_revenue` and :func:`refresh_supplier_revenue` - keep supplier
+  revenue up to date from added and withdrawn rows.
 
 Audits read the stored load folders, not the input files, so what is published
 is exactly what was checked. Only audit counts reach the driver.
@@ -21,16 +24,17 @@ is exactly what was checked. Only audit counts reach the driver.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.frames import union_all
-from tessera.operators import audits, drift, history, models
+from tessera.operators import audits, drift, history, maintenance, models, single_load
 from tessera.plans import ingest
 from tessera.plans.staging import MAIN, Warehouse
+from tessera.session import shared_work_dir
 from tessera.sources import landing
 from tessera.sources.schemas import FILE_SCHEMAS, LINES, LOOKUP, PRODUCTS, TABLE_NAMES
 
@@ -238,3 +242,70 @@ def revenue_by_version(warehouse: Warehouse, lines: DataFrame, products: DataFra
     warehouse.create_ref(MAIN)
     warehouse.replace(MAIN, "product_versions", history.product_versions(products, listing))
     return history.revenue_by_version(lines, warehouse.read(MAIN, "product_versions"))
+
+
+def load_lines_once(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, ref: str = MAIN) -> DataFrame:
+    """Adds the lines of new deliveries to the stored ones, each line once; see :mod:`tessera.operators.single_load`.
+
+    Ids in the stored table are unique. Lines that don't fit it go to ``set_aside_lines``, with their
+    ``row_count``. Deliveries may come together or one by one, and one that comes again stores nothing
+    new. Returns per delivery how many of its rows were ``stored``, ``repeated`` and ``set_aside``.
+    """
+    spark = warehouse.spark
+    warehouse.create_ref(ref)
+    aside = lines.select("source_file", F.struct(*[c for c in lines.columns if c != "source_file"]).alias("line"), F.lit(0).cast("long").alias("row_count"))
+    for table, schema in ((LINES, lines.schema), ("set_aside_lines", aside.schema)):
+        if not warehouse.has_table(ref, table):
+            warehouse.create_empty(ref, table, schema)
+    stored, set_aside = warehouse.read(ref, LINES), warehouse.read(ref, "set_aside_lines")
+    path = shared_work_dir(spark, "judged-lines")
+    single_load.judge_lines(lines, listing, stored, set_aside).write.parquet(path)
+    judged = spark.read.parquet(path)
+    # The stored lines come first: if the rest breaks off, loading again decides as before.
+    warehouse.append(ref, LINES, judged.where("is_first").select("line.*", "source_file").select(lines.columns))
+    known = set_aside.select("source_file").distinct()
+    warehouse.append(ref, "set_aside_lines", judged.where("NOT is_same").join(known, "source_file", "left_anti").select(aside.columns))
+    first = F.col("is_first").cast("long")
+    return judged.groupBy(F.col("source_file").alias("source_path")).agg(
+        F.sum(first).alias("stored"),
+        F.sum(F.when(F.col("is_same"), F.col("row_count") - first).otherwise(0)).alias("repeated"),
+        F.sum(F.when(F.col("is_same"), 0).otherwise(F.col("row_count"))).alias("set_aside"),
+    )
+
+
+def _sums_table(table: str) -> str:
+    return f"{table}_sums"
+
+
+def store_supplier_revenue(warehouse: Warehouse, rows: Mapping[str, DataFrame], ref: str = MAIN) -> DataFrame:
+    """Stores ``supplier_revenue`` over the rows of the three tables, with the sums that keep it up to date."""
+    warehouse.create_ref(ref)
+    warehouse.replace_all(ref, {_sums_table(t): maintenance.row_sums(t, rows[t]) for t in maintenance.SUMS})
+    sums = {t: warehouse.read(ref, _sums_table(t)) for t in maintenance.SUMS}
+    warehouse.replace(ref, "supplier_revenue", maintenance.supplier_sums(sums))
+    return warehouse.read(ref, "supplier_revenue")
+
+
+def refresh_supplier_revenue(
+    warehouse: Warehouse, added: Mapping[str, DataFrame], withdrawn: Mapping[str, DataFrame], ref: str = MAIN
+) -> DataFrame:
+    """Brings ``supplier_revenue`` up to date after rows of the three tables were added or withdrawn.
+
+    Withdrawn rows must have been counted before. The result equals that of a full run; see
+    :mod:`tessera.operators.maintenance`. The revenue and its sums change together or not at all.
+    """
+    spark = warehouse.spark
+    before, changes, after, paths = {}, {}, {}, shared_work_dir(spark, "changed-sums")
+    for table, (by, sums) in maintenance.SUMS.items():
+        parts = [maintenance.row_sums(table, rows[table], sign) for rows, sign in ((added, 1), (withdrawn, -1)) if table in rows]
+        before[table] = warehouse.read(ref, _sums_table(table))
+        if not parts:
+            parts = [before[table].limit(0)]
+        changed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        changed.write.parquet(f"{paths}/{table}")
+        changes[table] = spark.read.parquet(f"{paths}/{table}")
+        after[table] = maintenance.added_up([before[table], changes[table]], by, sums)
+    parts = [warehouse.read(ref, "supplier_revenue"), *maintenance.supplier_changes(before, changes, after)]
+    revenue = maintenance.added_up(parts, maintenance.NAME, ["pairs", "revenue"])
+    warehouse.replace_all(ref, {"supplier_revenue": revenue, **{_sums_table(t): after[t] for t in after}})
+    return warehouse.read(ref, "supplier_revenue")
