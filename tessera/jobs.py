@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import audits, deliveries, graph, models, quality, sketches, sourcing, spelling, trends
+from tessera.operators import audits, deliveries, graph, models, quality, shifts, sketches, sourcing, spelling, trends
 from tessera.plans import flows
 from tessera.plans.staging import MAIN, Warehouse
 from tessera.session import stored_models_dir
@@ -253,6 +253,11 @@ def suggest_product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.suggest_keys(_lines(spark, tables_dir), _products(spark, tables_dir))
 
 
+def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each product's daily revenue moved most clearly to another level."""
+    return shifts.sales_level_shifts(_lines(spark, tables_dir))
+
+
 # -- sourcing ---------------------------------------------------------------
 def apportioned_supplier_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier revenue that adds up to sales, shared products being split equally."""

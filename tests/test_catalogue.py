@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.operators import drift, history, history_sql, sourcing, sourcing_sql, spelling, spelling_sql
+from tessera.operators import drift, history, history_sql, shifts, shifts_sql, sourcing, sourcing_sql, spelling, spelling_sql
 from tessera.plans import flows
 from tessera.plans.staging import MAIN, Warehouse
 from tests.helpers import duck, rows_of, same_rows, sql_rows
@@ -25,6 +25,7 @@ FILE = "s3://z/{}_demo-data-2025-01-{}-{}.csv"
         (jobs.suggest_product_keys, spelling_sql.SUGGESTED_KEYS_SQL),
         (jobs.apportioned_supplier_revenue, sourcing_sql.APPORTIONED_REVENUE_SQL),
         (jobs.sourcing_savings, sourcing_sql.SOURCING_SAVINGS_SQL),
+        (jobs.sales_level_shifts, shifts_sql.SALES_LEVEL_SHIFTS_SQL),
     ],
 )
 def test_jobs_match_sql(spark, sf01, job, sql):
@@ -130,3 +131,15 @@ def test_shares_of_refunds_and_cents(spark):
     got = {tuple(r) for r in sourcing.apportioned_revenue(lines, products, lookup).collect()}
     # A has three suppliers (2 + 2 + 1), B two (-2 - 3).
     assert got == {(None, 2, Decimal("0.0000")), ("a", 1, Decimal("0.0002")), ("b", 2, Decimal("-0.0002"))}
+
+
+def test_planted_shifts_are_dated(spark):
+    """Made-up sales over 31 days: a rise, a fall, a steady product, and one sold on a single day."""
+    sales = {"up": [1] * 10 + [5] * 21, "down": [9] * 22 + [2] * 9, "steady": [3] * 31, "once": [0] * 15 + [4] + [0] * 15}
+    rows = [(k, Decimal(v), FILE.format(1, f"{day:02}", "lines")) for k, values in sales.items() for day, v in enumerate(values, 1)]
+    rows += [("up", None, FILE.format(1, "01", "lines")), ("up", Decimal(99), "no date"), (None, Decimal(1), FILE.format(1, "01", "lines"))]
+    lines = spark.createDataFrame(rows, "customer_product_id string, line_total decimal(18,4), source_file string")
+    got = {r[0]: (r[1].day, round(r[2], 6), round(r[3], 6), round(r[4], 6)) for r in shifts.sales_level_shifts(lines).collect()}
+    assert got.pop("once")[0] == 16  # as good as the 17th, and earlier
+    assert got == {"up": (11, 1, 5, 1), "down": (23, 9, 2, 1)}
+    assert shifts.sales_level_shifts(lines.where("source_file LIKE '%01-lines%'")).count() == 0
