@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import audits, deliveries, graph, models, quality, shifts, sketches, sourcing, spelling, trends
+from tessera.operators import audits, deliveries, graph, models, quality, restated, shifts, sketches, sourcing, spelling, trends
 from tessera.plans import flows
 from tessera.plans.staging import MAIN, Warehouse
 from tessera.session import stored_models_dir
@@ -258,6 +258,13 @@ def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.sales_level_shifts(_lines(spark, tables_dir))
 
 
+def restated_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier revenue per month as first reported and as known now."""
+    return restated.restated_monthly_revenue(
+        _lines(spark, tables_dir), _products(spark, tables_dir), _lookup(spark, tables_dir), _listing(spark, tables_dir)
+    )
+
+
 # -- sourcing ---------------------------------------------------------------
 def apportioned_supplier_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier revenue that adds up to sales, shared products being split equally."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.operators import drift, history, history_sql, shifts, shifts_sql, sourcing, sourcing_sql, spelling, spelling_sql
+from tessera.operators import drift, history, history_sql, restated_sql, shifts, shifts_sql, sourcing, sourcing_sql, spelling, spelling_sql
 from tessera.plans import flows
 from tessera.plans.staging import MAIN, Warehouse
 from tests.helpers import duck, rows_of, same_rows, sql_rows
@@ -26,6 +26,7 @@ FILE = "s3://z/{}_demo-data-2025-01-{}-{}.csv"
         (jobs.apportioned_supplier_revenue, sourcing_sql.APPORTIONED_REVENUE_SQL),
         (jobs.sourcing_savings, sourcing_sql.SOURCING_SAVINGS_SQL),
         (jobs.sales_level_shifts, shifts_sql.SALES_LEVEL_SHIFTS_SQL),
+        (jobs.restated_monthly_revenue, restated_sql.RESTATED_MONTHLY_REVENUE_SQL),
     ],
 )
 def test_jobs_match_sql(spark, sf01, job, sql):
