@@ -24,7 +24,8 @@ Storage is plain Parquet in write-once load folders; the catalog is Spark's own.
 Limits: a reader may see some tables repointed before others while a publish
 runs; a driver that dies between two views leaves both states; the conflict check
 assumes one publisher at a time; views outlive the application only with a
-persistent metastore; superseded load folders are not reclaimed.
+persistent metastore. :meth:`Warehouse.reclaim` deletes only superseded load folders that the
+same ``Warehouse`` object wrote; those of earlier runs stay.
 """
 
 from __future__ import annotations
@@ -127,6 +128,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = _check_name("namespace", namespace)
+        self._own_loads: set[tuple[str, str]] = set()
+        self._own_stages: set[str] = set()
 
     # -- names -------------------------------------------------------------
     def database(self, ref: str) -> str:
@@ -197,15 +200,18 @@ class Warehouse:
     def _define(self, ref: str, table: str, loads: tuple[str, ...], base: tuple[str, ...] | None) -> None:
         if not loads:
             raise StageError(f"table {table!r} needs at least one load")
-        paths = [path for load in loads for path in _load_paths(load)]
-        source = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
         base_text = "-" if base is None else ",".join(base)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(ref, table)} "
             f"TBLPROPERTIES ('{_LOADS}' = '{','.join(loads)}', '{_BASE}' = '{base_text}') "
-            f"AS SELECT * FROM parquet.`{self.table_dir(table)}/{source}`"
+            f"AS SELECT * FROM parquet.`{self._source(table, loads)}`"
         )
 
+    def _source(self, table: str, loads: tuple[str, ...]) -> str:
+        """One path pattern for all of ``loads``."""
+        paths = [path for load in loads for path in _load_paths(load)]
+        return f"{self.table_dir(table)}/" + (paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}")
+
     def _repoint(self, targets: Mapping[tuple[str, str], TableState]) -> None:
         """Give each ``(ref, table)`` its new state; if one fails, all get back what they had."""
         before: dict[tuple[str, str], TableState | None] = {}
@@ -229,10 +235,20 @@ class Warehouse:
         self._check_root(from_ref)
         sources = {t: self._present(t, self.state(from_ref, t).loads) for t in self.tables(from_ref)}
         self.create_ref(ref)
+        self._own_stages.add(ref)
         for table, loads in sources.items():
             self._define(ref, table, loads, loads)
         return ref
 
+    def drop_stage(self, ref: str) -> None:
+        """Drop a stage that this object opened, with all its tables; their rows stay wherever else they show."""
+        if ref not in self._own_stages:
+            raise StageError(f"stage {ref!r} was not opened here and is left alone")
+        for table in self.tables(ref):
+            self.spark.sql(f"DROP VIEW {self.qualified(ref, table)}")
+        self.spark.sql(f"DROP DATABASE `{self.database(ref)}`")
+        self._own_stages.remove(ref)
+
     def _present(self, table: str, loads: tuple[str, ...]) -> tuple[str, ...]:
         """``loads`` with each open end of a folder of batches closed after the last batch that is in
         it now, so that what a stage sees stays as it was when streams go on."""
@@ -252,9 +268,17 @@ class Warehouse:
 
     def _written(self, table: str, folder: str) -> list[int]:
         """Numbers of the batches that lie in ``folder`` with all their files."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir(table)}/{folder}/batch-*/part-*")
-        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        return [int(status.getPath().getParent().getName().removeprefix("batch-")) for status in files.globStatus(path)]
+        files = self._files(f"{self.table_dir(table)}/{folder}/batch-*/part-*")
+        return [int(status.getPath().getParent().getName().removeprefix("batch-")) for status in files]
+
+    def _path(self, path: str):
+        """``path`` and its file system."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _files(self, pattern: str):
+        path, system = self._path(pattern)
+        return system.globStatus(path)
 
     def _merged(self, table: str, current: tuple[str, ...], staged: TableState) -> tuple[str, ...] | None:
         """What a published table consists of: the staged loads, and batches streamed since the stage
@@ -314,6 +338,7 @@ class Warehouse:
     # -- data --------------------------------------------------------------
     def _write_load(self, table: str, df: DataFrame) -> str:
         load_id = uuid.uuid4().hex
+        self._own_loads.add((table, load_id))
         df.write.mode("errorifexists").parquet(f"{self.table_dir(table)}/{load_id}")
         return load_id
 
@@ -337,6 +362,46 @@ class Warehouse:
             check()
         self._repoint(targets)
 
+    def rewrite(self, ref: str, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what ``change`` makes of the rows that ``table`` has now in their place, as one load.
+
+        Batches that a stream adds meanwhile follow it. Stages that are open keep the earlier loads.
+        """
+        before = self.state(ref, table)
+        seen = self._present(table, before.loads)
+        following = [
+            str(now._replace(first=Batches.read(then).last + 1))
+            for now, then in zip(map(Batches.read, before.loads), seen)
+            if now and now.streamed and now.last is None
+        ]
+        load = self._write_load(table, change(self.spark.read.parquet(self._source(table, seen))))
+        if self.state(ref, table) != before:
+            raise PublishConflict(f"{ref!r} changed table {table!r} while it was rewritten; nothing replaced")
+        self._define(ref, table, (load, *following), before.base)
+
+    def count_files(self, table: str, ref: str | None = None) -> int:
+        """The data files that ``table`` consists of in ``ref``, or all that are stored for it."""
+        if ref:
+            return len(self._files(f"{self._source(table, self.state(ref, table).loads)}/part-*"))
+        return sum(len(self._files(f"{self.table_dir(table)}/{depth}/part-*")) for depth in ("*", "*/*"))
+
+    def reclaim(self, table: str) -> int:
+        """Delete the loads of ``table`` that this object wrote and no ref reads any more; returns their number.
+
+        Call it when no query still reads them. Loads of other runs and streamed batches stay.
+        """
+        read = set()
+        for ref in self.refs():
+            if self.has_table(ref, table):
+                state = self.state(ref, table)
+                read |= {*state.loads, *(state.base or ())}
+        unread = [own for own in self._own_loads if own[0] == table and own[1] not in read]
+        for own in unread:
+            path, system = self._path(f"{self.table_dir(table)}/{own[1]}")
+            system.delete(path, True)
+            self._own_loads.remove(own)
+        return len(unread)
+
     def create_empty(self, ref: str, table: str, schema: T.StructType) -> None:
         """Create or replace ``table`` with ``schema`` and no rows."""
         self.replace(ref, table, self.spark.createDataFrame([], schema))

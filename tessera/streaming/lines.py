@@ -15,8 +15,9 @@ checkpoint ends as if every file had been read exactly once.
 The running totals are streaming aggregations in update mode: state holds one
 row per group in the state store, each micro-batch emits only the groups it
 changed, and readers take the latest version of each group
-(:func:`latest_versions`). A group's history is therefore never rewritten, and
-one batch costs in proportion to what arrived, not to the table.
+(:func:`latest_versions`). One batch costs in proportion to what arrived, not to the
+table. Now and then the history is folded to one row per group (:func:`fold_updates`),
+so reading it doesn't get slower with every batch.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from tessera.sources.landing import CSV_OPTIONS
 from tessera.sources.schemas import LINES, TRANSACTION_LINE_ITEM
 
 DEFAULT_FILES_PER_BATCH = 8
+#: After so many batches of a running total its history is folded.
+FOLD_EVERY = 50
 
 
 def line_file_stream(
@@ -123,14 +126,33 @@ def latest_versions(history: DataFrame, keys: Sequence[str], values: Sequence[st
     return history.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def fold_updates(warehouse: Warehouse, ref: str, table: str, keys: Sequence[str]) -> None:
+    """Store the update history ``table`` again with only the latest row of each group. Its stream may go on."""
+
+    def folded(history: DataFrame) -> DataFrame:
+        return latest_versions(history, keys, [c for c in history.columns if c not in keys]).select(history.columns)
+
+    warehouse.rewrite(ref, table, folded)
+
+
 def _start_updates(
-    updates: DataFrame, warehouse: Warehouse, ref: str, table: str, checkpoint: str, trigger: dict | None
+    updates: DataFrame,
+    keys: Sequence[str],
+    warehouse: Warehouse,
+    ref: str,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None,
+    fold_every: int,
 ) -> StreamingQuery:
     schema = T.StructType(updates.schema.fields + [T.StructField("batch_id", T.LongType())])
-    location = warehouse.attach_batches(ref, table, _batch_folder("updates", ref, checkpoint), schema, replace=True)
+    folder = _batch_folder("updates", ref, checkpoint)
+    location = warehouse.attach_batches(ref, table, folder, schema, replace=True, streamed=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         warehouse.write_batch(location, batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        if (batch_id + 1) % fold_every == 0:
+            fold_updates(warehouse, ref, table, keys)
 
     query = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(query, trigger)
@@ -147,6 +169,7 @@ def start_key_totals(
     checkpoint: str,
     table: str = KEY_TOTALS,
     trigger: dict | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Running number of lines, units and revenue per product key (null is one key).
 
@@ -157,7 +180,7 @@ def start_key_totals(
         F.sum("order_quantity").alias("order_quantity"),
         F.sum("line_total").alias("line_total"),
     )
-    return _start_updates(totals, warehouse, ref, table, checkpoint, trigger)
+    return _start_updates(totals, [models.KEY], warehouse, ref, table, checkpoint, trigger, fold_every)
 
 
 def key_totals(warehouse: Warehouse, ref: str, table: str = KEY_TOTALS) -> DataFrame:
@@ -192,6 +215,7 @@ def start_line_audit(
     checkpoint: str,
     table: str = "line_audit_updates",
     trigger: dict | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Running order-line audits: rows and null revenues per line id, across all batches and
     restarts. Only ids that matter to an audit (seen twice, or with a null revenue) are
@@ -200,7 +224,8 @@ def start_line_audit(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("line_total").isNull()).alias("null_totals")
     )
     notable = per_id.where((F.col("rows") > 1) | (F.col("null_totals") > 0))
-    return _start_updates(notable, warehouse, ref, table, checkpoint, trigger)
+    keys = ["transaction_line_item_id"]
+    return _start_updates(notable, keys, warehouse, ref, table, checkpoint, trigger, fold_every)
 
 
 def line_audit(warehouse: Warehouse, ref: str, table: str = "line_audit_updates") -> DataFrame:

@@ -90,9 +90,12 @@ def test_ingest_survives_restarts_exactly_once(spark, workdir):
     }
 
 
-def test_running_product_totals_equal_batch_model(spark, workdir):
+@pytest.mark.parametrize("fold_every", [1, 2, 50])
+def test_running_product_totals_equal_batch_model(spark, workdir, fold_every):
     products = _products(spark)
-    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_key_totals(s, wh, MAIN, cp))
+    wh = _run_rounds(spark, workdir, lambda s, wh, cp: streams.start_key_totals(s, wh, MAIN, cp, fold_every=fold_every))
+    if fold_every == 1:  # one row for each of P1, P2 and PX
+        assert wh.read(MAIN, streams.KEY_TOTALS).count() == 3
     got = rows_of(streams.product_revenue(wh, MAIN, products))
     batch_lines = wh.spark.createDataFrame(
         [("P1", Decimal("1"), Decimal("10")), ("P2", Decimal("2"), None), ("P1", Decimal("1"), Decimal("5")),
