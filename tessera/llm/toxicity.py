@@ -1,11 +1,12 @@
-"""Toxicity scores from two Kneser-Ney language models of short character runs.
+"""Toxicity scores from two Kneser-Ney language models of the characters in words.
 
 One model is of toxic texts, one of ordinary ones. Both discount what they counted and back off
 to the same shorter runs, weighted by how many different characters these follow. So a rare
-expression counts for what it shows, not for the size of either class. A text's evidence is the
-highest log-likelihood ratio per character over any stretch of fixed length: a single insult
-shows in a long text as well as in a short one. A logistic curve, fitted on labelled texts that
-the models have not seen, turns the evidence into a score.
+expression counts for what it shows, not for the size of either class. Runs start no earlier than
+their word, so a word's log-likelihood ratio tells how much more often toxic texts use it, or
+words that begin like it. A text's evidence is the sum over its words that clearly speak for
+toxicity, by the length of the text. A logistic curve, fitted on labelled texts that the models
+have not seen, turns the evidence into a score.
 """
 
 from __future__ import annotations
@@ -20,14 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.scratch import stored
-from tessera.llm.words import ASCII_LOWER, Texts, slices
+from tessera.llm.words import ASCII_LOWER, NOT_BLANK, Texts, slices
 
-#: Bytes in a run (of UTF-8, A-Z lower-cased), bytes in a stretch, and the part taken off each count.
-RUN = 5
-STRETCH = 48
-DISCOUNT = 0.75
+#: Bytes in a run (of UTF-8, A-Z lower-cased), and what is taken off each count. Runs seen no more
+#: often than that in either class say no more than the runs they continue.
+RUN = 7
+DISCOUNT = 3.0
 KINDS_DISCOUNT = 0.75
-STRONG = 0.25  # a ratio that adds up when repeated
+#: A word counts from this log-likelihood ratio on. Longer words, as of scripts without blanks, are cut.
+CLEAR = 3.0
+WORD_BYTES = 32
+#: Shorter texts count as having so many words.
+LEAST_WORDS = 50
+BLANK = 0x20
 #: A task holds a part of the model with about so many runs (some 200 MB) at a time.
 PART_RUNS = 8_000_000
 #: So many slices of texts go through one part after another, if there are several.
@@ -92,17 +98,24 @@ def fold(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4))
 
 
-def runs_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The run that ends at each byte as a number, its last byte lowest; and where a text has a whole one."""
-    data = ASCII_LOWER[texts.data].astype(np.int64)
-    runs = data.copy()
+def spaced(texts: Texts) -> Texts:
+    """The texts in lower case, with every blank character a space and one more space before each text."""
+    data = np.where(NOT_BLANK[texts.data], ASCII_LOWER[texts.data], BLANK)
+    return Texts(texts.first, np.insert(data, texts.offsets[:-1], BLANK), texts.offsets + np.arange(len(texts.offsets)))
+
+
+def runs_of(texts: Texts) -> np.ndarray:
+    """The run that ends at each byte of :func:`spaced` texts as a number, its last byte lowest.
+
+    It goes back to the space before its word at most; that of a space holds the word before.
+    """
+    data = texts.data.astype(np.int64)
+    runs, goes_on = data.copy(), np.ones(len(data), bool)
+    goes_on[texts.offsets[:-1]] = False
     for back in range(1, RUN):
-        runs[back:] |= data[:-back] << 8 * back
-    whole = np.ones(len(data), bool)
-    for k in range(RUN - 1):
-        short = texts.offsets[:-1] + k
-        whole[short[short < texts.offsets[1:]]] = False
-    return runs, whole
+        runs[back:] |= np.where(goes_on[back:], data[:-back], 0) << 8 * back
+        goes_on[back:] &= data[:-back] != BLANK
+    return runs
 
 
 def count_runs(labelled: DataFrame) -> DataFrame:
@@ -114,10 +127,10 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = 2 * batch.column("part").to_numpy() + (batch.column("toxic").to_numpy() == 1)
-            for texts in slices(batch.column("text")):
-                runs, whole = runs_of(texts)
+            for texts in map(spaced, slices(batch.column("text"))):
+                runs = runs_of(texts)
                 kind = np.repeat(kinds[texts.first : texts.first + len(texts.offsets) - 1], np.diff(texts.offsets))
-                found, n = np.unique(runs[whole] << 2 | kind[whole], return_counts=True)
+                found, n = np.unique(runs << 2 | kind, return_counts=True)
                 columns = [found >> 2, found >> 1 & 1, np.where(found & 1, n, 0), np.where(found & 1, 0, n)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
 
@@ -151,9 +164,11 @@ def learn_models(counts: DataFrame, part_runs: int = PART_RUNS) -> Model:
 
     joined = counts.join(contexts, "context").join(shared, "ending")
     ratio = F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("ratio")
-    runs = joined.select("context", F.col("run").alias("key"), ratio)
+    # Other runs have the ratio of their context, and other contexts that of unseen ones, which is 0.
+    runs = joined.where(F.greatest("toxic", "ordinary") > DISCOUNT).select("context", F.col("run").alias("key"), ratio)
     ratio = F.log(left_over("toxic") / left_over("ordinary")).cast("float").alias("ratio")
-    ratios = stored(runs.unionByName(contexts.select("context", F.expr("~context").alias("key"), ratio)), "run-ratios")
+    backed_off = contexts.select("context", F.expr("~context").alias("key"), ratio).where("ratio <> 0")
+    ratios = stored(runs.unionByName(backed_off), "run-ratios")
     n_parts = max(1, -(-ratios.where("key >= 0").count() // part_runs))
     parts = []
     for k in range(n_parts):
@@ -164,13 +179,13 @@ def learn_models(counts: DataFrame, part_runs: int = PART_RUNS) -> Model:
 
 
 def ratios_of(group: Sequence[Texts], parts: Sequence[Broadcast[Table]]) -> list[np.ndarray]:
-    """For each slice, the ratio of the run that ends at each byte; 0 where a text has no whole one."""
+    """For each slice, the ratio of the run that ends at each byte."""
     out = [np.zeros(len(texts.data), np.float32) for texts in group]
     for k, part in enumerate(parts):
         table = part.value
         for texts, ratios in zip(group, out):
-            runs, whole = runs_of(texts)
-            own = np.flatnonzero(whole & (part_of(runs >> 8, len(parts)) == k) if len(parts) > 1 else whole)
+            runs = runs_of(texts)
+            own = np.flatnonzero(part_of(runs >> 8, len(parts)) == k) if len(parts) > 1 else np.arange(len(runs))
             found = table.get(runs[own], np.nan)
             unseen = np.flatnonzero(np.isnan(found))
             found[unseen] = table.get(~(runs[own[unseen]] >> 8), 0)
@@ -181,23 +196,17 @@ def ratios_of(group: Sequence[Texts], parts: Sequence[Broadcast[Table]]) -> list
 
 
 def evidence(texts: Texts, ratios: np.ndarray) -> np.ndarray:
-    """The highest mean of ``ratios`` over any stretch of each text; 0 for a text shorter than a run."""
-    runs, _ = runs_of(texts)
-    # Said again within a stretch, a run is no new evidence.
-    strong = np.flatnonzero(ratios > STRONG)
-    begin = texts.offsets[np.searchsorted(texts.offsets, strong, "right") - 1]
-    again = np.zeros(len(strong), bool)
-    for back in range(1, STRETCH):
-        before = strong - back
-        again |= (runs[before] == runs[strong]) & (before >= begin)
-    ratios[strong[again]] = 0
-    total = np.append(0, np.cumsum(ratios, dtype=np.float64))
-    filled = np.flatnonzero(np.diff(texts.offsets))
-    end = np.minimum(np.arange(len(runs)) + STRETCH, np.repeat(texts.offsets[1:], np.diff(texts.offsets)))
-    out = np.zeros(len(texts.offsets) - 1)
-    if len(filled):
-        out[filled] = np.maximum.reduceat((total[end] - total[:-1]) / STRETCH, texts.offsets[filled])
-    return out
+    """Each text's sum of the clear ratios of its words, by the number of its words; on a logarithmic
+    scale, so that one text that repeats a word without end doesn't bend the curve."""
+    blank = texts.data == BLANK
+    starts = blank & ~np.append(blank[1:], True)
+    starts[texts.offsets[:-1]] = True
+    place = np.arange(len(blank))
+    words = np.flatnonzero((place - np.maximum.accumulate(np.where(starts, place, 0))) % WORD_BYTES == 0)
+    ratio = np.add.reduceat(ratios, words, dtype=np.float64)
+    first = np.searchsorted(words, texts.offsets[:-1])
+    n_words = np.diff(np.append(first, len(words)))
+    return np.log1p(10 * np.add.reduceat(np.where(ratio > CLEAR, ratio, 0), first) / np.maximum(n_words, LEAST_WORDS))
 
 
 def score_texts(rows: DataFrame, model: Model) -> DataFrame:
@@ -206,7 +215,7 @@ def score_texts(rows: DataFrame, model: Model) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, texts = [np.zeros(0)], list(slices(batch.column("text")))
+            found, texts = [np.zeros(0)], list(map(spaced, slices(batch.column("text"))))
             for k in range(0, len(texts), at_once):
                 group = texts[k : k + at_once]
                 found += map(evidence, group, ratios_of(group, model.parts))

@@ -280,6 +280,37 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([got[k].predicted == toxic for k, _, toxic in rows if got[k].held_out]) > 0.97
 
 
+def test_run_ratios_equal_plain_likelihoods(spark):
+    texts = [("aab aac", 1), ("aab aab aa", 1), ("aac ab b", 0), ("aac  AAC\tba", 0), ("", 0), (None, 1)] * 3
+    counts = {0: Counter(), 1: Counter()}
+    for text, toxic in texts:
+        line = " " + re.sub(r"\s", " ", (text or "").lower())
+        for end in range(len(line)):
+            begin = max(line.rfind(" ", 0, end), 0, end - toxicity.RUN + 1)
+            counts[toxic][line[begin : end + 1]] += 1
+    runs = set(counts[0]) | set(counts[1])
+
+    def likelihood(run, toxic):
+        after = [n for r, n in counts[toxic].items() if r[:-1] == run[:-1]]
+        taken = sum(min(n, toxicity.DISCOUNT) for n in after)
+        # Short runs have one longer form each, so only the kinds of their endings count.
+        kinds = sum(r[:-1] == run[:-1] for r in runs)
+        shared = (1 - toxicity.KINDS_DISCOUNT + toxicity.KINDS_DISCOUNT * kinds / 256) / kinds
+        left = taken / sum(after) if after else 1
+        return max(counts[toxic][run] - toxicity.DISCOUNT, 0) / max(sum(after), 1) + left * shared
+
+    table = spark.createDataFrame([(t, y, 0) for t, y in texts], "text string, toxic int, part int")
+    model = toxicity.learn_models(toxicity.count_runs(table))
+    part = next(slices(pa.array(["aab aac ab b ba aa"])))
+    line = toxicity.spaced(part)
+    found = toxicity.ratios_of([line], model.parts)[0]
+    text = line.data.tobytes().decode()
+    for end in range(len(text)):
+        run = text[max(text.rfind(" ", 0, end), 0, end - toxicity.RUN + 1) : end + 1]
+        if run in runs:
+            assert found[end] == pytest.approx(np.log(likelihood(run, 1) / likelihood(run, 0)), abs=1e-5), run
+
+
 def test_every_counted_run_keeps_its_ratio(spark):
     # Runs whose numbers differ by multiples of 4,194,301; only the first is frequent.
     runs = [int.from_bytes(b"hello") + k * 4_194_301 for k in range(50)]
