@@ -5,7 +5,8 @@ fixed number of ranges. From the root of a tree each node picks one or more rang
 that agree on the hash there go on together; after a few steps only similar documents still share
 a node. Several independent trees let hardly any similar pair slip through. Documents of a node
 are compared on their full sets of shingles: first all with the smallest, which settles groups of
-thousands of copies in as many comparisons, then those that are still apart with each other.
+thousands of copies in as many comparisons, then those that are still apart with each other. Where
+many are still apart, as pages that share a template, paths first go on until few meet.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ MIN_PERCENT = 80
 RANGES = 256
 TREES = 16
 STEPS = 4
+#: A node with more sets than that outside its largest group of near copies is branched further.
+CROWDED = 200
+MORE_STEPS = 12
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -73,17 +77,16 @@ def smallest_in_ranges(sets: list[np.ndarray], orders: np.ndarray) -> np.ndarray
     return taken.reshape(-1, RANGES)
 
 
-def chosen_paths(smallest: np.ndarray, branch: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row and node for each node, over all trees, that a row of ``smallest`` comes to.
+def follow_paths(
+    row: np.ndarray, node: np.ndarray, smallest: np.ndarray, branch: float, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row of ``smallest`` and node of each path after so many ``steps`` from the given nodes.
 
     Where rows agree on any range with a chance of ``1 / branch``, one of the ``branch`` ranges
     that a node picks on average keeps them together.
     """
-    n = len(smallest)
-    row = np.repeat(np.arange(n), TREES)
-    node = np.tile(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), n)
-    for _ in range(STEPS):
-        whole = int(branch)
+    whole = int(branch)
+    for _ in range(steps):
         more = (node >> np.uint64(40)).astype(float) / 2**24 < branch - whole
         others = [mixed(node + np.uint64(k)) for k in range(1, whole)]
         row = np.concatenate([*[row] * whole, row[more]])
@@ -92,6 +95,13 @@ def chosen_paths(smallest: np.ndarray, branch: float) -> tuple[np.ndarray, np.nd
     return row, node
 
 
+def chosen_paths(smallest: np.ndarray, branch: float, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
+    """Row and node for each node, over all trees, that a row of ``smallest`` comes to."""
+    n = len(smallest)
+    roots = np.tile(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), n)
+    return follow_paths(np.repeat(np.arange(n), TREES), roots, smallest, branch, steps)
+
+
 def sketch(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id, nodes`` of each document; the last two are null without words."""
 
@@ -204,6 +214,47 @@ def links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame,
     return full.groupBy("node", "blocks", "queries").applyInArrow(ordered, "group long, other long").distinct()
 
 
+def meetings(nodes: DataFrame) -> DataFrame:
+    """``node, n, who`` of each node of ``node, set_id`` with two or more sets; equal ``n, who`` mean equal sets."""
+    alike = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who"))
+    return alike.where("n > 1")
+
+
+def members_once(nodes: DataFrame) -> DataFrame:
+    """``nodes`` where sets meet. Trees often put the same sets together; once is enough."""
+    met = meetings(nodes).groupBy("n", "who").agg(F.min("node").alias("node")).select("node")
+    return stored(nodes.join(met, "node"), "nodes")
+
+
+def crowded_nodes(members: DataFrame, groups: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """``node`` of those with more than ``crowded`` sets outside their largest group."""
+    large = members.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("node")
+    placed = members.join(large, "node").join(groups, "set_id", "left")
+    shares = placed.groupBy("node", F.coalesce("group", "set_id").alias("group")).agg(F.count(F.lit(1)).alias("n"))
+    return shares.groupBy("node").agg((F.sum("n") - F.max("n")).alias("apart")).where(F.col("apart") > crowded).select("node")
+
+
+def branched_further(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node, set_id`` where the paths of all sets in ``nodes`` lead after more steps."""
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = _orders()
+        for whole in batches:
+            for batch in (whole.slice(k, 1000) for k in range(0, whole.num_rows, 1000)):
+                own = [np.asarray(x.values).view(np.uint64) for x in batch.column("shingles")]
+                starts = [np.asarray(x.values).view(np.uint64) for x in batch.column("nodes")]
+                row = np.repeat(np.arange(len(own)), [len(x) for x in starts])
+                row, node = follow_paths(
+                    row, np.concatenate(starts), smallest_in_ranges(own, orders), 100 / percent, MORE_STEPS
+                )
+                ids = batch.column("set_id").to_numpy()[row]
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(ids)], names=["node", "set_id"])
+
+    # A set has at most as many nodes as its paths through all trees.
+    asked = nodes.groupBy("set_id").agg(F.collect_list("node").alias("nodes")).join(sets, "set_id")
+    return asked.select("set_id", "nodes", "shingles").mapInArrow(followed, "node long, set_id long").distinct()
+
+
 def group_near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -218,16 +269,23 @@ def group_near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
         F.min("doc_id").alias("doc_id"), F.min_by("nodes", "doc_id").alias("nodes")
     )
     nodes = distinct.select("set_id", F.explode("nodes").alias("node"))
-    # Trees often put the same documents together; once is enough.
-    alike = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who"))
-    met = alike.where("n > 1").groupBy("n", "who").agg(F.min("node").alias("node")).select("node")
-    members = stored(nodes.join(met, "node"), "nodes")
+    members = members_once(nodes)
     compared = members.select("set_id").distinct().join(distinct.select("set_id", "doc_id"), "set_id")
     texts = documents.select("doc_id", "text").join(compared.select("doc_id").distinct(), "doc_id")
     sets = stored(full_sets(texts, size), "shingle-sets")
 
-    groups = components(links_to_smallest(members, sets, percent)).toDF("set_id", "group")
-    bridges = components(links_between_groups(members, groups, sets, percent)).toDF("group", "joined")
+    near = stored(links_to_smallest(members, sets, percent), "near-copies")
+    groups = components(near).toDF("set_id", "group")
+    crowded = stored(crowded_nodes(members, groups), "crowded-nodes")
+    apart = members
+    if not crowded.isEmpty():
+        # Every tree that has these sets in one node goes on from there.
+        met = meetings(nodes).where(F.col("n") > CROWDED)
+        same = met.join(met.join(crowded, "node").select("n", "who").distinct(), ["n", "who"]).select("node")
+        deeper = members_once(stored(branched_further(nodes.join(same, "node"), sets, percent), "deeper-nodes"))
+        groups = components(near.unionByName(links_to_smallest(deeper, sets, percent))).toDF("set_id", "group")
+        apart = members.join(crowded, "node", "left_anti").unionByName(deeper)
+    bridges = components(links_between_groups(apart, groups, sets, percent)).toDF("group", "joined")
     linked = members.select("set_id").distinct().join(groups, "set_id", "left")
     linked = linked.withColumn("group", F.coalesce("group", "set_id")).join(bridges, "group", "left")
     linked = linked.select("set_id", F.coalesce("joined", "group").alias("group")).join(compared, "set_id")

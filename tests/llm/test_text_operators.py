@@ -152,14 +152,14 @@ def test_near_copies(documents):
     assert {r.doc_id for r in kept.collect()} == {row[0] for row in want if row[3]} and kept.columns == documents.columns
 
 
-@pytest.mark.parametrize("percent", [30, 50, 80])
-def test_paths_keep_similar_rows_together(percent):
+@pytest.mark.parametrize("percent, more", [(30, 0), (50, 0), (80, 0), (80, near_copies.MORE_STEPS)])
+def test_paths_keep_similar_rows_together(percent, more):
     rng = np.random.default_rng(percent)
     met = 0
     for _ in range(100):
         one, other = rng.integers(0, 2**63, (2, near_copies.RANGES)).astype(np.uint64)
         pair = np.stack([one, np.where(rng.random(near_copies.RANGES) < percent / 100, one, other)])
-        row, node = near_copies.chosen_paths(pair, 100 / percent)
+        row, node = near_copies.chosen_paths(pair, 100 / percent, near_copies.STEPS + more)
         met += bool(np.intersect1d(node[row == 0], node[row == 1]).size)
     assert met >= 95
 
@@ -171,6 +171,29 @@ def test_rows_that_share_an_id_stay_by_their_own_texts(spark):
     assert sorted(rows_of(kept)) == [(1, one), (2, other), (3, ""), (3, "")]
 
 
+def test_pages_that_share_a_template(spark):
+    # Made-up pages: half of each is the same, and every tenth repeats the page before but for a few words.
+    rng = random.Random(9)
+    frame, pages, own = [f"t{k}" for k in range(40)], [], []
+    for k in range(500):
+        changed = k % 10 == 9
+        own = own[: -rng.randint(1, 12)] + [f"c{k}"] if changed else [f"w{rng.randrange(10**6)}" for _ in range(40)]
+        pages.append((k, " ".join(frame[:20] + own + frame[20:])))
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)} for _, text in pages]
+    first = list(range(len(pages)))
+    for k, one in enumerate(sets):
+        for other in range(k):
+            shared = len(one & sets[other])
+            if 100 * shared >= 80 * (len(one) + len(sets[other]) - shared):
+                first[k] = min(first[k], first[other])
+    table = spark.createDataFrame(pages, "doc_id long, text string")
+    found = near_copies.group_near_copies(table)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(first))
+    nodes = spark.createDataFrame([(k, k % 2) for k in range(20)], "set_id long, node long")
+    groups = spark.createDataFrame([(k, 0) for k in range(0, 16, 2)], "set_id long, group long")
+    assert rows_of(near_copies.crowded_nodes(nodes, groups, crowded=5)) == [(1,)]
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     sets = {k: list(range(k, k + 20)) for k in range(12)}  # neighbours share 19 of 21
     table = spark.createDataFrame(list(sets.items()), "set_id long, shingles array<long>")
