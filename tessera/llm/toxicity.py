@@ -34,8 +34,10 @@ WORD_BYTES = 32
 #: Shorter texts count as having so many words.
 LEAST_WORDS = 50
 BLANK = 0x20
-#: A task holds a part of the model with about so many runs (some 200 MB) at a time.
-PART_RUNS = 8_000_000
+#: A task adds up the counts of about so many runs before they are shuffled.
+MERGED_RUNS = 3_000_000
+#: A task holds a part of the model with about so many runs (some 100 MB) at a time.
+PART_RUNS = 4_000_000
 #: So many slices of texts go through one part after another, if there are several.
 PART_SLICES = 16
 #: At most so many labelled texts, chosen by a hash of their id, set the curve.
@@ -124,15 +126,25 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     ``labelled`` has ``text, toxic, part``; counts are kept apart by ``part``, 0 or 1.
     """
 
+    def merged(found: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
+        kinds, place = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(place, np.concatenate(times)).astype(np.int64)
+        columns = [kinds >> 2, kinds >> 1 & 1, np.where(kinds & 1, n, 0), np.where(kinds & 1, 0, n)]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, times = [], []
         for batch in batches:
-            kinds = 2 * batch.column("part").to_numpy() + (batch.column("toxic").to_numpy() == 1)
+            classes = 2 * batch.column("part").to_numpy() + (batch.column("toxic").to_numpy() == 1)
             for texts in map(spaced, slices(batch.column("text"))):
-                runs = runs_of(texts)
-                kind = np.repeat(kinds[texts.first : texts.first + len(texts.offsets) - 1], np.diff(texts.offsets))
-                found, n = np.unique(runs << 2 | kind, return_counts=True)
-                columns = [found >> 2, found >> 1 & 1, np.where(found & 1, n, 0), np.where(found & 1, 0, n)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
+                own = np.repeat(classes[texts.first : texts.first + len(texts.offsets) - 1], np.diff(texts.offsets))
+                for kept, new in zip((found, times), np.unique(runs_of(texts) << 2 | own, return_counts=True)):
+                    kept.append(new)
+                if sum(map(len, found)) > MERGED_RUNS:
+                    yield merged(found, times)
+                    found, times = [], []
+        if found:
+            yield merged(found, times)
 
     names = ["run", "part", "toxic", "ordinary"]
     counts = labelled.select("text", "toxic", "part").mapInArrow(counted, ", ".join(f"{name} long" for name in names))
@@ -172,8 +184,8 @@ def learn_models(counts: DataFrame, part_runs: int = PART_RUNS) -> Model:
     n_parts = max(1, -(-ratios.where("key >= 0").count() // part_runs))
     parts = []
     for k in range(n_parts):
-        found = ratios.where(part_of(F.col("context"), n_parts) == k).select("key", "ratio").toPandas()
-        table = table_of(found["key"].to_numpy(np.int64), found["ratio"].to_numpy(np.float32))
+        found = ratios.where(part_of(F.col("context"), n_parts) == k).select("key", "ratio").toArrow()
+        table = table_of(found["key"].to_numpy(), found["ratio"].to_numpy())
         parts.append(counts.sparkSession.sparkContext.broadcast(table))
     return Model(parts)
 
