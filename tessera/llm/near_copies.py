@@ -30,8 +30,9 @@ MIN_PERCENT = 80
 RANGES = 256
 TREES = 16
 STEPS = 4
-#: A node with more sets than that outside its largest group of near copies is branched further.
-CROWDED = 200
+#: A node with more sets than that outside its largest group of near copies is branched further,
+#: unless that group is the larger part: its members would all go on together.
+CROWDED = 1000
 MORE_STEPS = 12
 
 
@@ -227,11 +228,12 @@ def members_once(nodes: DataFrame) -> DataFrame:
 
 
 def crowded_nodes(members: DataFrame, groups: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """``node`` of those with more than ``crowded`` sets outside their largest group."""
+    """``node`` of those with more than ``crowded`` sets outside their largest group, and most of all their sets."""
     large = members.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("node")
     placed = members.join(large, "node").join(groups, "set_id", "left")
     shares = placed.groupBy("node", F.coalesce("group", "set_id").alias("group")).agg(F.count(F.lit(1)).alias("n"))
-    return shares.groupBy("node").agg((F.sum("n") - F.max("n")).alias("apart")).where(F.col("apart") > crowded).select("node")
+    sizes = shares.groupBy("node").agg(F.sum("n").alias("n"), F.max("n").alias("largest"))
+    return sizes.where((F.col("n") - F.col("largest") > crowded) & (F.col("n") > 2 * F.col("largest"))).select("node")
 
 
 def branched_further(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -255,7 +257,9 @@ def branched_further(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return asked.select("set_id", "nodes", "shingles").mapInArrow(followed, "node long, set_id long").distinct()
 
 
-def group_near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+def group_near_copies(
+    documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, crowded: int = CROWDED
+) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, kept``.
 
     A document's shingles are its distinct runs of ``size`` words (A-Z lower-cased, split at
@@ -276,15 +280,15 @@ def group_near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
 
     near = stored(links_to_smallest(members, sets, percent), "near-copies")
     groups = components(near).toDF("set_id", "group")
-    crowded = stored(crowded_nodes(members, groups), "crowded-nodes")
+    full = stored(crowded_nodes(members, groups, crowded), "crowded-nodes")
     apart = members
-    if not crowded.isEmpty():
+    if not full.isEmpty():
         # Every tree that has these sets in one node goes on from there.
-        met = meetings(nodes).where(F.col("n") > CROWDED)
-        same = met.join(met.join(crowded, "node").select("n", "who").distinct(), ["n", "who"]).select("node")
+        met = meetings(nodes).where(F.col("n") > crowded)
+        same = met.join(met.join(full, "node").select("n", "who").distinct(), ["n", "who"]).select("node")
         deeper = members_once(stored(branched_further(nodes.join(same, "node"), sets, percent), "deeper-nodes"))
         groups = components(near.unionByName(links_to_smallest(deeper, sets, percent))).toDF("set_id", "group")
-        apart = members.join(crowded, "node", "left_anti").unionByName(deeper)
+        apart = members.join(full, "node", "left_anti").unionByName(deeper)
     bridges = components(links_between_groups(apart, groups, sets, percent)).toDF("group", "joined")
     linked = members.select("set_id").distinct().join(groups, "set_id", "left")
     linked = linked.withColumn("group", F.coalesce("group", "set_id")).join(bridges, "group", "left")

@@ -187,7 +187,7 @@ def test_pages_that_share_a_template(spark):
             if 100 * shared >= 80 * (len(one) + len(sets[other]) - shared):
                 first[k] = min(first[k], first[other])
     table = spark.createDataFrame(pages, "doc_id long, text string")
-    found = near_copies.group_near_copies(table)
+    found = near_copies.group_near_copies(table, crowded=100)
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(first))
     nodes = spark.createDataFrame([(k, k % 2) for k in range(20)], "set_id long, node long")
     groups = spark.createDataFrame([(k, 0) for k in range(0, 16, 2)], "set_id long, group long")
