@@ -4,6 +4,9 @@ Two keys at most two edits apart share a spelling that is left when up to two ch
 deleted from each. Long keys have too many such spellings, but two edits leave one third of a long
 key as it is, at most two places away. So only keys with a signature in common are compared, and
 no pair within two edits is missed.
+
+A key has about a hundred signatures, which Spark doesn't count when it estimates the size of the
+index. The index is therefore always shuffled, never broadcast.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def suggest_keys(lines: DataFrame, products: DataFrame) -> DataFrame:
     wanted = orphans.select("orphan_key", F.explode(_signatures("orphan_key", True)).alias("signature"))
     index = known.select("product_key", F.explode(_signatures("product_key", False)).alias("signature"))
     return (
-        wanted.join(index, "signature")
+        wanted.join(index.hint("merge"), "signature")
         .select("orphan_key", "product_key", F.levenshtein("orphan_key", "product_key", MOST_EDITS).alias("edits"))
         .where(F.col("edits") > 0)
         .distinct()

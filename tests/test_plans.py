@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tessera import jobs
-from tessera.operators import models, models_sql
+from tessera.operators import models, models_sql, spelling
 from tessera.plans.staging import MAIN, Warehouse
 from tests.helpers import rows_of, same_rows
 
@@ -58,3 +58,9 @@ def test_sql_model_runs_on_stage_tables(spark, sf01, workdir):
     via_sql = wh.sql(MAIN, models_sql.TOP_SELLING_SUPPLIERS_SQL)
     assert rows_of(via_sql) == rows_of(jobs.top_selling_suppliers(spark, sf01))
     assert same_rows(rows_of(wh.sql(MAIN, models_sql.PRODUCT_TOTALS_SQL)), rows_of(jobs.sum_by_product(spark, sf01)))
+
+
+def test_spelling_index_is_never_broadcast(spark, sf01):
+    lines, products, _ = _tables(spark, sf01)
+    plan = _plan(spelling.suggest_keys(lines, products))
+    assert "SortMergeJoin [signature" in plan and "BroadcastHashJoin [signature" not in plan
