@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+import glob
 import os
 import uuid
 from decimal import Decimal
@@ -71,6 +72,20 @@ def test_files_of_any_age_and_in_routed_folders_are_read_once(spark, workdir):
     assert sorted(r[0] for r in stored) == [1, 2]
 
 
+def test_batches_are_bounded_by_size_not_by_number_of_files(spark, workdir):
+    files = {f"{k}_demo-data-2025-01-01-transaction_line_item.csv": [f"{k},T1,P1,1,1,1,1,1"] for k in range(12)}
+    _arrive(f"{workdir}/zone", files)
+    size = os.path.getsize(f"{workdir}/zone/0_demo-data-2025-01-01-transaction_line_item.csv")
+    for name, limit, batches in (("whole", {}, 1), ("cut", {"bytes_per_batch": 5 * size}, 3)):
+        wh = Warehouse(spark, f"{workdir}/{name}", f"s_{uuid.uuid4().hex[:8]}")
+        wh.create_ref(MAIN)
+        stream = streams.line_file_stream(spark, f"{workdir}/zone", **limit)
+        streams.start_line_ingest(stream, wh, MAIN, f"{workdir}/{name}-checkpoint").awaitTermination()
+        stored = wh.read(MAIN, "transaction_line_item").select("transaction_line_item_id").collect()
+        assert sorted(r[0] for r in stored) == list(range(12))
+        assert len(glob.glob(f"{workdir}/{name}/*/transaction_line_item/*/batch-*")) == batches
+
+
 def _products(spark):
     return spark.createDataFrame(
         [("P1", "One", "K1", "c"), ("P2", "Two", "K2", "c"), ("P2", "Two", "K2", "c")],
