@@ -10,6 +10,8 @@ Storage is plain Parquet in write-once load folders; the catalog is Spark's own.
   table properties.
 * Replacing a table writes one new load and points the view at it alone;
   appending writes one new load and adds it to the view.
+* Many small appends can be stored together: each has a folder of its own in one load, and the
+  view names them all by one pattern.
 * A stream adds a folder of numbered batches, which is attached once. A ref records
   which batches of it belong to a table by their first and last number, so a view's
   text doesn't grow with the stream.
@@ -37,6 +39,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAIN = "main"
@@ -45,6 +48,8 @@ _LOADS = "tessera.loads"
 _BASE = "tessera.base"
 _ROOT = "tessera.root"
 _BATCH_DIGITS = 12
+#: Folders of a load that was stored in parts, each holding the rows of one value.
+_PARTS = "tessera_part=*"
 
 
 class PublishConflict(RuntimeError):
@@ -78,7 +83,7 @@ class Batches(NamedTuple):
     def read(load: str) -> Batches | None:
         """The batches that a load list names, ``folder/*``, ``folder/3..`` or ``folder/3..8``; None for a plain load."""
         folder, slash, numbers = load.partition("/")
-        if not slash:
+        if not slash or numbers == _PARTS:
             return None
         first, dots, last = numbers.partition("..")
         return Batches(folder, int(first), int(last) if last else None, True) if dots else Batches(folder)
@@ -336,11 +341,19 @@ class Warehouse:
         return sorted(changed)
 
     # -- data --------------------------------------------------------------
-    def _write_load(self, table: str, df: DataFrame) -> str:
+    def _write_load(self, table: str, df: DataFrame, each: str | None = None) -> str:
         load_id = uuid.uuid4().hex
-        self._own_loads.add((table, load_id))
-        df.write.mode("errorifexists").parquet(f"{self.table_dir(table)}/{load_id}")
-        return load_id
+        folder = f"{self.table_dir(table)}/{load_id}"
+        load = f"{load_id}/{_PARTS}" if each else load_id
+        self._own_loads.add((table, load))
+        if each:
+            # Rows of one value come together, but a value with very many of them is split over tasks.
+            part = F.sha2(F.coalesce(F.concat(F.lit("="), F.col(each).cast("string")), F.lit("")), 256)
+            parts = df.withColumn("tessera_part", part).hint("rebalance", "tessera_part")
+            parts.write.mode("errorifexists").partitionBy("tessera_part").parquet(folder)
+        else:
+            df.write.mode("errorifexists").parquet(folder)
+        return load
 
     def replace(self, ref: str, table: str, df: DataFrame) -> None:
         """Store ``df`` as ``table`` in ``ref`` in place of its previous contents."""
@@ -397,7 +410,7 @@ class Warehouse:
                 read |= {*state.loads, *(state.base or ())}
         unread = [own for own in self._own_loads if own[0] == table and own[1] not in read]
         for own in unread:
-            path, system = self._path(f"{self.table_dir(table)}/{own[1]}")
+            path, system = self._path(f"{self.table_dir(table)}/{own[1].removesuffix(f'/{_PARTS}')}")
             system.delete(path, True)
             self._own_loads.remove(own)
         return len(unread)
@@ -406,14 +419,20 @@ class Warehouse:
         """Create or replace ``table`` with ``schema`` and no rows."""
         self.replace(ref, table, self.spark.createDataFrame([], schema))
 
-    def append(self, ref: str, table: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to ``table`` in ``ref``; existing rows are kept."""
+    def append(self, ref: str, table: str, df: DataFrame, each: str | None = None) -> None:
+        """Add the rows of ``df`` to ``table`` in ``ref``; existing rows are kept.
+
+        With ``each``, the rows of every value of that column are stored apart, in files of their own,
+        as if each value had been appended alone. One job writes them all, however many there are.
+        """
         st = self.state(ref, table)
         current = self.read(ref, table)
         if [f.name for f in df.schema.fields] != current.columns:
             raise StageError(f"columns {df.columns} do not match table {table!r} columns {current.columns}")
-        load_id = self._write_load(table, df.select(*[df[c].cast(current.schema[c].dataType) for c in current.columns]))
-        self._define(ref, table, st.loads + (load_id,), st.base)
+        rows = df.select(*[df[c].cast(current.schema[c].dataType).alias(c) for c in current.columns])
+        if each and rows.isEmpty():
+            return
+        self._define(ref, table, st.loads + (self._write_load(table, rows, each),), st.base)
 
     def attach_batches(
         self, ref: str, table: str, folder: str, schema: T.StructType, replace: bool = False, streamed: bool = False

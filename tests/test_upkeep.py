@@ -71,6 +71,28 @@ def test_compacting_keeps_rows_and_open_stages(spark, workdir):
     assert Counter(wh.read(MAIN, "t").collect()) == before
 
 
+def test_many_appends_are_stored_apart_by_one_job(spark, workdir):
+    wh = Warehouse(spark, f"{workdir}/warehouse", "many")
+    wh.create_ref(MAIN)
+    rows = _lines(spark, 300).withColumn("day", F.when(F.col("id") % 31 > 0, F.concat(F.lit("d/"), F.col("id") % 31)))
+    wh.replace(MAIN, "t", rows.limit(0))
+    wh.append(MAIN, "t", rows.limit(0), each="day")
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    wh.append(MAIN, "t", rows, each="day")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+    assert jobs < 31 <= wh.count_files("t", MAIN) - 1
+    assert wh.read(MAIN, "t").columns == rows.columns and Counter(wh.read(MAIN, "t").collect()) == Counter(rows.collect())
+    for file in glob.glob(f"{workdir}/warehouse/many/t/*/*/part-*"):
+        days = pq.ParquetFile(file).read(columns=["day"])["day"]
+        assert len(set(days.to_pylist())) == 1
+    wh.open_stage("reader")
+    compact_table(wh, "t", KEYS)
+    assert wh.reclaim("t") == 0 and wh.read("reader", "t").count() == 600
+    wh.drop_stage("reader")
+    assert wh.reclaim("t") == 2 and wh.count_files("t") == wh.count_files("t", MAIN) == 1
+    assert Counter(wh.read(MAIN, "t").collect()) == Counter(rows.collect())
+
+
 def test_only_own_stages_and_loads_are_removed(spark, workdir):
     earlier = Warehouse(spark, f"{workdir}/warehouse", "earlier")
     earlier.create_ref(MAIN)
