@@ -189,6 +189,10 @@ def clean_history_flow(
     Raises :class:`AuditFailed`, leaving ``main`` unchanged, if an audit fails.
     """
     lines, products, lookup = (df.drop(file_column).distinct() for df in (lines, products, lookup))
+    # The steps below read the lines several times; stored, they are made distinct only once.
+    path = shared_work_dir(warehouse.spark, "distinct-lines")
+    lines.write.parquet(path)
+    lines = warehouse.spark.read.parquet(path)
     clean_lines, bad_lines = audits.quarantine_split(lines, need_key=False)
     keyed = F.col(models.KEY).isNotNull()
     warehouse.create_ref(MAIN)
