@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import hot_key_values
+
 ID = "transaction_line_item_id"
 
 
@@ -20,8 +22,13 @@ def judge_lines(lines: DataFrame, listing: DataFrame, stored: DataFrame, set_asi
     brings that line. Deliveries come in order of arrival, files missing from ``listing`` first,
     then of path. An id whose first delivery has different lines for it is never stored; it is known
     from ``set_aside`` later.
+
+    Lines are shuffled once, by id, and all steps go on from there. Only if an id has so many rows
+    that they would burden one task does each step shuffle for itself.
     """
     columns = [c for c in lines.columns if c != "source_file"]
+    if not hot_key_values(lines, ID):
+        lines = lines.repartition(ID)
     arrivals = listing.select(F.col("path").alias("source_file"), "modified_at")
     distinct = (
         lines.groupBy(F.col(ID).alias("id"), "source_file", F.struct(*columns).alias("line")).agg(F.count(F.lit(1)).alias("row_count"))

@@ -45,6 +45,32 @@ def test_each_line_is_stored_once(spark, wh):
     assert {tuple(r) for r in aside.collect()} == {("a", 3), ("b", 2)}
 
 
+def _counting(lines, column):
+    """``lines``, and a counter of how many of its rows were computed."""
+    computed = lines.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    return lines.withColumn(column, counted(column)), computed
+
+
+def test_lines_are_read_and_shuffled_once(spark, wh):
+    rows = [("a" if k % 3 else "b", k // 2, f"t{k % 5}", f"p{k % 7}", Decimal(k)) for k in range(40)]
+    schema = f"source_file string, transaction_line_item_id long, transaction_id string, {KEY} string, line_total decimal(18,4)"
+    listing = spark.createDataFrame([("a", dt.datetime(2025, 1, 1))], "path string, modified_at timestamp")
+    lines, computed = _counting(spark.createDataFrame(rows, schema), "transaction_id")
+    flows.load_lines_once(wh, lines, listing)
+    assert computed.value == 40
+    lines, computed = _counting(spark.createDataFrame(rows, schema), "transaction_id")
+    products = spark.createDataFrame([("p1", "K", "a")], f"{KEY} string, sku string, source_file string")
+    lookup = spark.createDataFrame([("K", "ann", "a")], "sku string, supplier_name string, source_file string")
+    flows.clean_history_flow(Warehouse(spark, wh.root, f"{wh.namespace}_clean"), lines, products, lookup)
+    assert computed.value == 40
+
+
 def test_refreshed_revenue_equals_a_full_run(spark, wh):
     line = f"{KEY} string, line_total decimal(18,4)"
     product, listed = f"{KEY} string, sku string", "sku string, supplier_name string"
