@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from tessera.operators import models
 from tessera.plans.staging import MAIN, PublishConflict, Warehouse
+from tessera.session import session_settings
 from tessera.streaming import lines as streams
 from tests.helpers import rows_of, same_rows
 
@@ -261,3 +262,23 @@ def test_batch_numbers_as_path_patterns():
         for n in {*range(0, 2100), 10**12 - 1}:
             matches = sum(fnmatch(f"f/batch-{n:012}", glob) for glob in globs)
             assert matches == (first <= n and (last is None or n <= last)), (first, last, n)
+
+
+def test_running_totals_keep_few_parts_of_state_however_wide_shuffles_are(spark, workdir):
+    _arrive(f"{workdir}/zone", ROUNDS[0])
+    own = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", *streams.STATE_STORE)}
+    default_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session = {"spark.sql.shuffle.partitions": "200", "spark.sql.streaming.stateStore.providerClass": default_store}
+    wh = Warehouse(spark, f"{workdir}/wh", f"s_{uuid.uuid4().hex[:8]}")
+    wh.create_ref(MAIN)
+    for start in (streams.start_key_totals, streams.start_line_audit):
+        checkpoint = f"{workdir}/{start.__name__}"
+        with session_settings(spark, session):
+            start(streams.line_file_stream(spark, f"{workdir}/zone"), wh, MAIN, checkpoint).awaitTermination()
+            assert {key: spark.conf.get(key) for key in session} == session
+        parts = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+        assert len(parts) == streams.STATE_PARTS
+        with open(f"{checkpoint}/offsets/0", encoding="utf-8") as fh:
+            assert "RocksDBStateStoreProvider" in fh.read()
+    assert {key: spark.conf.get(key) for key in own} == own
+    assert {r["customer_product_id"]: r["line_count"] for r in streams.key_totals(wh, MAIN).collect()} == {"P1": 2, "P2": 1}
