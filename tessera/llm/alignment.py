@@ -38,6 +38,10 @@ from tessera.llm.words import Encoder, Texts, gathered, per_text, slices
 MARK = "▁"
 #: Counts of at most so many pairs are sent to every task.
 COMMON_PAIRS = 1_000_000
+#: Texts are matched in slices of about so many bytes: ids, ends, names and links take some hundred times as much.
+MATCHED_BYTES = 500_000
+#: Rows of which a task holds copies at once.
+MATCHED_ROWS = 1000
 
 
 class Ids(NamedTuple):
@@ -121,7 +125,7 @@ class Matcher:
         byte_of = _byte_characters()
         names = [first.id_to_token(k) or "" for k in range(first.get_vocab_size())]
         surface = [bytes(byte_of[c] for c in name) if set(name) <= byte_of.keys() else name.encode() for name in names]
-        self.a = Vocabulary(surface, lambda new: [e.ids for e in first.encode_batch(new, add_special_tokens=False)], "|")
+        self.a = Vocabulary(surface, lambda new: [e.ids for e in first.encode_batch_fast(new, add_special_tokens=False)], "|")
         names = second.id_to_piece(list(range(second.vocab_size())))
         surface = [bytes([int(name[3:5], 16)]) if second.is_byte(k) else name.replace(MARK, " ").encode() for k, name in enumerate(names)]
         # The second tokenizer adds the blank before a text itself.
@@ -182,10 +186,10 @@ def match_texts(documents: DataFrame, tokenizer_file: str | Path, model_file: st
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(*files.value)
-        for batch in batches:
+        for batch in (whole.slice(k, MATCHED_ROWS) for whole in batches for k in range(0, len(whole), MATCHED_ROWS)):
             text = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
             blank = pc.if_else(pc.equal(text, ""), "", " ").cast(pa.large_string())
-            for texts in slices(pc.binary_join_element_wise(blank, text, pa.scalar("", pa.large_string()))):
+            for texts in slices(pc.binary_join_element_wise(blank, text, pa.scalar("", pa.large_string())), MATCHED_BYTES):
                 a, b, found = matcher(texts)
                 spans = [found.names[i:j].tobytes().translate(None, b"\0")[:-1] for i, j in zip(found.name_ends, found.name_ends[1:])]
                 pairs = [np.unique(found.links[i:j], return_counts=True) for i, j in zip(found.link_ends, found.link_ends[1:])]

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+#: Spans given to a tokenizer at once, as it holds far more of each than its ids.
+ENCODED_SPANS = 4096
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -153,10 +155,12 @@ class Encoder:
         new = [k for k, key in enumerate(keys) if key not in self.known]
         if new:
             begins, ends = start[first[new]].tolist(), end[first[new]].tolist()
-            made = self.encode([raw[a:b].decode() for a, b in zip(begins, ends)])
-            flat = np.fromiter(chain.from_iterable(made), np.uint32).tobytes()
-            ends = [0, *accumulate(4 * len(ids) for ids in made)]
-            self.known.update((keys[k], flat[a:b]) for k, a, b in zip(new, ends, ends[1:]))
+            for at in range(0, len(new), ENCODED_SPANS):
+                part = slice(at, at + ENCODED_SPANS)
+                made = self.encode([raw[a:b].decode() for a, b in zip(begins[part], ends[part])])
+                flat = np.fromiter(chain.from_iterable(made), np.uint32).tobytes()
+                places = [0, *accumulate(4 * len(ids) for ids in made)]
+                self.known.update((keys[k], flat[a:b]) for k, a, b in zip(new[part], places, places[1:]))
         parts = [self.known[key] for key in keys]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         return gathered(np.frombuffer(b"".join(parts), np.uint32), sizes, place)

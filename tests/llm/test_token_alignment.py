@@ -6,11 +6,13 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from tessera.llm import alignment
+from tessera.llm.words import Encoder
 
 # Made up: odd, repeated, empty, null and long texts, and texts that one tokenizer can't give back.
 TEXTS = [
@@ -84,3 +86,19 @@ def test_digests_repeated_rows_and_an_empty_table(spark, files):
     want = hashlib.sha256(expected(["some text"], files)[0][4].encode()).hexdigest()
     assert Counter((r.doc_id, r.groups_sha256) for r in rows.collect()) == {(1, want): 2, (None, ""): 1}
     assert alignment.align_tokenizers(documents.limit(0), *files).count() == 0
+
+
+def test_a_tokenizer_gets_few_new_spans_at_once():
+    words = [f"w{k}" for k in range(10_000)]
+    given = []
+
+    def encode(new):
+        given.append(len(new))
+        return [[int(word[1:])] * (int(word[1:]) % 3) for word in new]
+
+    ends = np.cumsum([len(word) for word in words])
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ids, sizes = Encoder(encode)(data, np.append(0, ends[:-1]), ends)
+    assert ids.tolist() == [k for k in range(10_000) for _ in range(k % 3)]
+    assert sizes.tolist() == [k % 3 for k in range(10_000)]
+    assert sum(given) == 10_000 and max(given) <= 5000
