@@ -53,6 +53,12 @@ def _run_rounds(spark, workdir, start, rounds=ROUNDS):
     return wh
 
 
+def test_a_row_is_searched_by_pattern_once(spark, workdir):
+    os.makedirs(f"{workdir}/zone")
+    stream = streams.line_file_stream(spark, f"{workdir}/zone", mirror=(f"file:{workdir}/zone/", "s3://z/"))
+    assert stream._jdf.queryExecution().analyzed().toString().count("regexp_") == 1
+
+
 def test_files_of_any_age_and_in_routed_folders_are_read_once(spark, workdir):
     folder = "b_demo-data-2025-01-02-transaction_line_item.csv"
     rounds = [{"a_demo-data-2025-01-01-transaction_line_item.csv": ["1,T1,P1,1,1,1,1,1"]}, {"late.txt": ["x,y"]}]
