@@ -457,11 +457,14 @@ class Warehouse:
                 raise StageError(f"columns {schema.fieldNames()} do not match table {table!r} columns {current.columns}")
             st = self.state(ref, table)
             earlier = () if replace else st.loads
-            open_folders = [b.folder for b in map(Batches.read, st.loads) if b and b.last is None]
-            loads, base = (st.loads if folder in open_folders else earlier + (glob,)), st.base
+            if folder in [b.folder for b in map(Batches.read, st.loads) if b and b.last is None]:
+                return location
+            loads, base = earlier + (glob,), st.base
         else:
             loads, base = (glob,), None
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{location}/start")
+        # Not ``createDataFrame``, which would start a Python process for each of its empty parts.
+        empty = self.spark.range(0, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        empty.write.mode("overwrite").parquet(f"{location}/start")
         self._define(ref, table, loads, base)
         return location
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +134,18 @@ def test_a_failed_write_changes_no_table(spark, wh):
     with pytest.raises(Exception, match="bad row"):
         wh.replace_all(MAIN, {"a": _df(spark, 9), "b": bad})
     assert (wh.read(MAIN, "a").count(), wh.read(MAIN, "b").count()) == (3, 3)
+
+
+def test_going_on_with_a_batch_folder_leaves_it_as_it_is(spark, wh, workdir):
+    schema = _df(spark, 1).schema
+
+    def start_files():
+        return sorted(str(p) for p in pathlib.Path(workdir).rglob("start/*.parquet"))
+
+    folder = wh.attach_batches(MAIN, "t", "stream", schema, streamed=True)
+    wh.write_batch(folder, 0, _df(spark, 3))
+    files = start_files()
+    assert len(files) == 1
+    assert wh.attach_batches(MAIN, "t", "stream", schema, streamed=True) == folder
+    assert start_files() == files
+    assert wh.read(MAIN, "t").dtypes == _df(spark, 1).dtypes and wh.read(MAIN, "t").count() == 3
