@@ -17,7 +17,9 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,11 @@ from tessera.session import shared_work_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 8192
-CHUNK_BLOCKS = 512
+CHUNK_BLOCKS = 1024
 _COUNTED = 1024  # ids between two recounts of what the block has seen
 _SLOTS = 4096  # for what followed one id, and as many for two
+_RUN_SPANS = 200  # tokenized as one text at most
+_LOOKED_UP = 16  # blocks whose ids are looked up together
 _NONE = 0xFFFF  # no id
 _ID_BITS = np.uint64(16)
 _LOW = np.uint64((1 << 32) - 1)
@@ -67,12 +71,13 @@ class _Coder:
             self.at += 1
 
     def place(self, blocks: np.ndarray | slice, total: np.ndarray) -> np.ndarray:
-        """Where in ``total`` the next symbol of each block lies."""
-        return np.minimum(self.value[blocks] // (self.range[blocks] // total), total - np.uint64(1))
+        """Where in ``total`` the next symbol of each block lies; :meth:`code` must follow for the same blocks."""
+        self.part = self.range[blocks] // total
+        return np.minimum(self.value[blocks] // self.part, total - np.uint64(1))
 
     def code(self, blocks: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
         """Narrows each block's range to ``size`` parts of ``total`` from ``start`` on."""
-        part = self.range[blocks] // total
+        part = self.part if self.reads else self.range[blocks] // total
         value, width = self.value[blocks], part * size
         if self.reads:
             value = value - start * part
@@ -107,78 +112,109 @@ class _Coder:
         return [row[:n].astype("<u2").tobytes() for row, n in zip(self.words, self.at)]
 
 
+class _Seen(NamedTuple):
+    """The first ids of each block in ascending order, side by side; each place has its id's first place and number."""
+
+    ids: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+
+def _count_seen(ids: np.ndarray) -> _Seen:
+    """Counts ``ids``, a column for each block."""
+    ordered = np.array(ids.T, order="C")
+    ordered.sort(axis=1)
+    new = np.ones(ordered.shape, bool)
+    np.not_equal(ordered[:, 1:], ordered[:, :-1], out=new[:, 1:])
+    begin = np.flatnonzero(new)
+    size = np.diff(begin, append=ordered.size)
+    start = np.repeat((begin % len(ids)).astype(np.uint16), size)
+    return _Seen(ordered.reshape(-1), start, np.repeat(size.astype(np.uint16), size))
+
+
+def _find_seen(ids: np.ndarray, seen: _Seen, n_seen: int) -> tuple[np.ndarray, np.ndarray]:
+    """First place and number in ``seen`` of each of ``ids``, a column for each block; the number is 0 if it isn't there."""
+    start, size = np.empty(ids.shape, np.uint16), np.empty(ids.shape, np.uint16)
+    known = np.zeros(_LOOKED_UP * _NONE, np.uint16)  # few blocks at a time, so that it stays in the processor's cache
+    for first in range(0, ids.shape[1], _LOOKED_UP):
+        own = np.ascontiguousarray(ids[:, first : first + _LOOKED_UP].T)
+        row = np.arange(len(own))[:, None]
+        there = slice(first * n_seen, (first + len(own)) * n_seen)
+        seen_ids, seen_start, seen_size = (x[there] for x in seen)
+        known[(row * _NONE + seen_ids.reshape(len(own), n_seen)).reshape(-1)] = seen_start
+        begin = known.take(row * _NONE + own)
+        at = row * n_seen + begin
+        start[:, first : first + _LOOKED_UP] = begin.T
+        size[:, first : first + _LOOKED_UP] = np.where(seen_ids.take(at) == own, seen_size.take(at), 0).T
+    return start, size
+
+
 def _run(coder: _Coder, ids: np.ndarray, sizes: np.ndarray) -> None:
-    """Codes ``ids``, a row for each block, or fills them in; longer blocks come first."""
-    blocks = len(sizes)
+    """Codes ``ids``, a column for each block, or fills them in; longer blocks come first."""
+    blocks, longest = len(sizes), int(sizes.max(initial=0))
     # Tables lie flat, a stretch for each block, as single places are found faster so.
     after_one = np.full(blocks * _SLOTS, _NONE, np.int32)
     after_two = np.full(blocks * _SLOTS, _NONE, np.int32)  # and, from bit 16 on, how often it was right, up to 3
     weights = np.tile(np.array([6, 3, 6, 3]), blocks * 5)
-    first_seen = np.zeros(blocks * _NONE, np.uint16)  # where an id's run begins in ``seen``
-    seen = run_end = np.zeros(0, np.uint16)
-    n_seen = 0
+    counted = [0, *(at for at in (64, 256, *range(_COUNTED, longest, _COUNTED)) if at < longest), longest]
     block = np.arange(blocks)
     one, two = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-    for at in range(int(sizes.max(initial=0))):
-        n = int(np.searchsorted(-sizes, -at, "left"))
-        every = slice(0, n)
-        if at and (at % _COUNTED == 0 or at in (64, 256)):
-            ordered, n_seen = np.sort(ids[:, :at], axis=1), at
-            new = np.ones(ordered.shape, bool)
-            new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-            seen, begin = ordered.reshape(-1), np.flatnonzero(new)
-            first_seen[begin // at * _NONE + seen[begin]] = begin % at
-            run_end = np.zeros(len(seen), np.uint16)
-            run_end[begin] = (np.append(begin[1:], len(seen)) - 1) % at + 1
-        if n < len(block):
-            block, one, two = block[:n], one[:n], two[:n]
-        slot_one = block * _SLOTS + one % _SLOTS
-        slot_two = block * _SLOTS + (one * 40503 + two * 30011 >> 4) % _SLOTS
-        guess_one, known_two = after_one.take(slot_one), after_two.take(slot_two)
-        guess_two, trust = known_two & _NONE, known_two >> 16
-        state = np.where(guess_two == _NONE, 4, trust)
-        weight = (block * 5 + state) * 4
-        first = weights.take(weight)
-        second = first + weights.take(weight + 1)
-        third = second + weights.take(weight + 2)
-        total = third + weights.take(weight + 3)
-        if coder.reads:
-            place = coder.place(every, total.view(np.uint64)).view(np.int64)
-            way = (place >= first).astype(np.int64) + (place >= second) + (place >= third)
-            now = np.where(way == FIRST, guess_two, guess_one)
-        else:
-            now = ids[:n, at].astype(np.int32)
-            way = np.full(n, NEW)
-            if n_seen:
-                begin = first_seen.take(block * _NONE + now)
-                way[seen.take(block * n_seen + np.minimum(begin, n_seen - 1)) == now] = SEEN
-            way[guess_one == now] = SECOND
-            way[guess_two == now] = FIRST
-        size = weights.take(weight + way)
-        start = np.choose(way, (first, second, third, total)) - size
-        coder.code(every, start.view(np.uint64), size.view(np.uint64), total.view(np.uint64))
-        for kind in (SEEN, NEW):
-            own = np.flatnonzero(way == kind)
-            if not len(own):
-                continue
-            whole = np.uint64(n_seen if kind == SEEN else _NONE)
+    for n_seen, until in zip(counted, counted[1:]):
+        seen = _count_seen(ids[:n_seen]) if n_seen else None
+        if not coder.reads:
+            coming = ids[n_seen:until]
+            starts, numbers = _find_seen(coming, seen, n_seen) if seen else (coming, np.zeros(coming.shape, np.uint16))
+        for at in range(n_seen, until):
+            n = int(np.searchsorted(-sizes, -at, "left"))
+            every = slice(0, n)
+            if n < len(block):
+                block, one, two = block[:n], one[:n], two[:n]
+            slot_one = block * _SLOTS + (one & _SLOTS - 1)
+            slot_two = block * _SLOTS + (one * 40503 + two * 30011 >> 4 & _SLOTS - 1)
+            guess_one, known_two = after_one.take(slot_one), after_two.take(slot_two)
+            guess_two, trust = known_two & _NONE, known_two >> 16
+            state = np.where(guess_two == _NONE, 4, trust)
+            weight = (block * 5 + state) * 4
+            ends = np.empty((5, n), np.int64)  # where each way begins, and the last one ends
+            ends[0] = 0
+            for way in range(4):
+                np.add(ends[way], weights.take(weight + way), out=ends[way + 1])
+            total = ends[4].view(np.uint64)
             if coder.reads:
-                place = coder.place(own, whole).view(np.int64)
-                now[own] = seen.take(own * n_seen + place) if kind == SEEN else place
-            start, size = now[own].astype(np.int64), np.uint64(1)
-            if kind == SEEN:
-                start = first_seen.take(own * _NONE + start).astype(np.int64)
-                size = (run_end.take(own * n_seen + start) - start).view(np.uint64)
-            coder.code(own, start.view(np.uint64), size, whole)
-        if coder.reads:
-            ids[:n, at] = now
-        grown = weights.take(weight + way) + 24
-        weights[weight + way] = grown
-        for full in weight[grown > 6000]:
-            weights[full : full + 4] = weights[full : full + 4] // 2 + 1
-        after_two[slot_two] = np.where(guess_two == now, now | np.minimum(trust + 1, 3) << 16, now)
-        after_one[slot_one] = now
-        one, two = now.astype(np.int64), one
+                place = coder.place(every, total).view(np.int64)
+                way = (place >= ends[1]).astype(np.int64) + (place >= ends[2]) + (place >= ends[3])
+                now = np.where(way == FIRST, guess_two, guess_one)
+            else:
+                now, number = ids[at, :n].astype(np.int32), numbers[at - n_seen, :n]
+                way = np.where(guess_one == now, SECOND, np.where(number > 0, SEEN, NEW))
+                way[guess_two == now] = FIRST
+            start = ends.take(way * n + block)
+            size = ends.take(way * n + (block + n)) - start
+            coder.code(every, start.view(np.uint64), size.view(np.uint64), total)
+            own = np.flatnonzero(way >= SEEN)
+            if len(own):
+                new = way.take(own) == NEW
+                whole = np.where(new, _NONE, n_seen).view(np.uint64)
+                if coder.reads:
+                    place = coder.place(own, whole).view(np.int64)
+                    begin, count, found = place, 1, place
+                    if seen:
+                        there = own * n_seen + np.where(new, 0, place)
+                        begin, count, found = (np.where(new, x, y.take(there)) for x, y in ((place, seen.start), (1, seen.size), (place, seen.ids)))
+                    now[own] = found
+                else:
+                    begin = np.where(new, now.take(own), starts[at - n_seen].take(own))
+                    count = np.where(new, 1, number.take(own))
+                coder.code(own, np.asarray(begin, np.uint64), np.asarray(count, np.uint64), whole)
+            if coder.reads:
+                ids[at, :n] = now
+            grown = size + 24
+            weights[weight + way] = grown
+            for full in weight[grown > 6000]:
+                weights[full : full + 4] = weights[full : full + 4] // 2 + 1
+            after_two[slot_two] = np.where(guess_two == now, now | np.minimum(trust + 1, 3) << 16, now)
+            after_one[slot_one] = now
+            one, two = now.astype(np.int64), one
 
 
 def compress(ids: np.ndarray) -> list[bytes]:
@@ -193,7 +229,7 @@ def compress(ids: np.ndarray) -> list[bytes]:
     table = np.zeros((blocks, BLOCK_IDS), np.uint16)
     table.reshape(-1)[: len(ids)] = ids
     coder = _Coder(blocks)
-    _run(coder, table, sizes)
+    _run(coder, np.ascontiguousarray(table.T), sizes)
     return coder.finished()
 
 
@@ -203,9 +239,9 @@ def decompress(blocks: list[bytes], n_ids: int) -> np.ndarray:
         return np.zeros(0, np.uint16)
     sizes = np.full(len(blocks), BLOCK_IDS)
     sizes[-1] = n_ids - BLOCK_IDS * (len(blocks) - 1)
-    table = np.zeros((len(blocks), BLOCK_IDS), np.uint16)
+    table = np.zeros((BLOCK_IDS, len(blocks)), np.uint16)
     _run(_Coder(len(blocks), [np.frombuffer(b, "<u2") for b in blocks]), table, sizes)
-    return table.reshape(-1)[:n_ids]
+    return table.T.reshape(-1)[:n_ids]
 
 
 def _word_starts(texts: Texts, markers: re.Pattern[bytes]) -> np.ndarray:
@@ -233,6 +269,38 @@ def _word_starts(texts: Texts, markers: re.Pattern[bytes]) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _SpanTokenizer:
+    """Ids of single spans. Words after a blank are tokenized in runs, as each text given to the tokenizer has its cost."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character stands for a byte
+        for special, token in tokenizer.get_added_tokens_decoder().items():
+            self.n_bytes[special] = len(token.content.encode())
+
+    def __call__(self, spans: list[str]) -> list[list[int]]:
+        runs, open_ended = [], False
+        for span in spans:
+            # The tokenizer always starts anew at a single blank between two characters that aren't blank.
+            if open_ended and span[0] == " " and not span[1:2].isspace() and len(runs[-1]) < _RUN_SPANS:
+                runs[-1].append(span)
+            else:
+                runs.append([span])
+            open_ended = not span[-1].isspace()
+        ids = list(chain.from_iterable(self._encoded(["".join(run) for run in runs])))
+        span_ends, id_ends = np.cumsum([len(span.encode()) for span in spans]), np.cumsum(self.n_bytes[ids])
+        ends = np.searchsorted(id_ends, span_ends, "right")
+        if not ids or not (ends.all() and (id_ends[ends - 1] == span_ends).all()):
+            return self._encoded(spans)  # this tokenizer adds bytes to its texts, or leaves some out
+        ends = ends.tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def encode_slice(texts: Texts, encoder: Encoder, markers: re.Pattern[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a slice's texts, each with :data:`END_ID` after it, and how many each has."""
     start = _word_starts(texts, markers)
@@ -254,7 +322,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str | Path, path: st
         names = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         markers = re.compile(b"|".join(map(re.escape, names)) or b"(?!)")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)])
+        encoder = Encoder(_SpanTokenizer(tokenizer))
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         chunk = n_held = 0
 

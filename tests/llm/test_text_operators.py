@@ -372,6 +372,24 @@ def test_compressed_ids_come_back(kind):
     assert (token_files.decompress(token_files.compress(ids), len(ids)) == ids).all()
 
 
+def test_new_words_are_tokenized_in_runs_as_they_are_alone():
+    tokenizer = token_files.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    spans = [" one", " two,", "'s", " \u00e9t\u00e9", " a\n", "b", " ", "  y", " \u00a0z\u3000", " 12", "-x<|endoftext|>", " \u4e2d\u6587", " \x1c", " end"]
+    spans += [f" word{n}" for n in range(1000)]
+    given = []
+
+    class Counted:
+        get_vocab, get_added_tokens_decoder = tokenizer.get_vocab, tokenizer.get_added_tokens_decoder
+
+        def encode_batch(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch(texts, **options)
+
+    alone = [tokenizer.encode(span, add_special_tokens=False).ids for span in spans]
+    assert token_files._SpanTokenizer(Counted())(spans) == alone
+    assert len(given) < 30
+
+
 def test_token_files(spark, documents, tmp_path):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     texts = documents.unionByName(documents.limit(1).withColumn("text", F.lit("a  b  c <|endoftext|>　 d à b")))
